@@ -94,7 +94,10 @@ def header_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable workbooks with reason, missing columns and the ticket's audit agent."""
-    p = pipeline(spark, tables_dir)
+    return issue_log_of(pipeline(spark, tables_dir))
+
+
+def issue_log_of(p: AuditPipeline) -> DataFrame:
     agents = p.latest_tickets.select(
         F.col("id").alias("ticket_id"),
         tickets.custom_field(F.col("custom_fields"), "audit_agent").alias("audit_agent"))
@@ -217,7 +220,11 @@ def audit_id() -> list:
 
 def line_audit(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
     """Every claim line with its price and cost truth side by side."""
-    return pipeline(spark, tables_dir, params).line_audit.select(
+    return line_audit_of(pipeline(spark, tables_dir, params))
+
+
+def line_audit_of(p: AuditPipeline) -> DataFrame:
+    return p.line_audit.select(
         *audit_id(), "sql_fashion_style_number", "sql_skn_no", "cs_fashion_style_no", "cs_item_id", "sql_shape_orig",
         "cs_sql_shape_orig", "attach_shape", "fs_count", "ticket_shape")
 
@@ -306,3 +313,216 @@ def no_data_tickets(spark: SparkSession, tables_dir: str, params: AuditParams |
 def exploded_summary(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
     """Exception table: one row per failed check, worksheet, vendor and style."""
     return pipeline(spark, tables_dir, params).exploded_summary
+
+
+# ---- search and records ------------------------------------------------------------------
+DEFAULT_SEARCH_TERM = "markdown"
+DEFAULT_NUMBER_TERM = "$1,000"
+DEFAULT_JSON_KEY = "id"
+
+
+def search_cells(spark: SparkSession, tables_dir: str, term: str = DEFAULT_SEARCH_TERM,
+                 case_sensitive: bool = False) -> DataFrame:
+    """Cells containing ``term``."""
+    from claimcheck.operators import search
+    return search.search_cells(TableSource(spark, tables_dir).sheet_cells(), term, case_sensitive)
+
+
+def search_rows(spark: SparkSession, tables_dir: str, term: str = DEFAULT_SEARCH_TERM,
+                case_sensitive: bool = False) -> DataFrame:
+    """Rows with a cell containing ``term``."""
+    from claimcheck.operators import search
+    return search.search_rows(TableSource(spark, tables_dir).sheet_cells(), term, case_sensitive)
+
+
+def search_dirty_numbers(spark: SparkSession, tables_dir: str, term: str = DEFAULT_NUMBER_TERM) -> DataFrame:
+    """Cells holding the number of ``term`` despite currency signs or commas."""
+    from claimcheck.operators import search
+    return search.search_dirty_numbers(TableSource(spark, tables_dir).sheet_cells(), term)
+
+
+def replace_substring(spark: SparkSession, tables_dir: str, old: str = "N/A", new: str = "") -> DataFrame:
+    """Cells with every occurrence of ``old`` replaced by ``new``."""
+    from claimcheck.operators import search
+    return search.replace_substring(TableSource(spark, tables_dir).sheet_cells(), old, new)
+
+
+def flatten_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path and value pairs of every ticket record."""
+    from claimcheck.operators import records
+    return records.flatten_ticket(pipeline(spark, tables_dir).latest_tickets)
+
+
+def json_key_scan(spark: SparkSession, tables_dir: str, key: str = DEFAULT_JSON_KEY,
+                  return_all: bool = True) -> DataFrame:
+    """Every value of ``key`` anywhere in the ticket records, with its path."""
+    from claimcheck.operators import records
+    return records.json_key_scan(pipeline(spark, tables_dir).latest_tickets, key, return_all)
+
+
+def sanitize_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket records with HTML cleaned out of every text."""
+    from claimcheck.operators import records
+    return records.sanitize_record(pipeline(spark, tables_dir).latest_tickets)
+
+
+# ---- quality and older rules -------------------------------------------------------------
+def truth_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicated rows of the truth detail tables."""
+    from claimcheck.operators import quality
+    src = TableSource(spark, tables_dir)
+    return quality.truth_duplicates({"price_worksheet_lines": src.price_worksheet_lines(),
+                                     "cost_change_lines": src.cost_change_lines()})
+
+
+def stale_truth_worksheets(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Claimed worksheets outside the look-back ('stale') or not in the warehouse ('absent')."""
+    from claimcheck.operators import quality
+    p = pipeline(spark, tables_dir, params)
+    return quality.stale_truth_worksheets(p.worksheet_set, p.projection, p.source.price_worksheets(),
+                                          p.source.cost_changes(), p.params.truth_since)
+
+
+def ticket_worksheet_reconcile(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Per ticket row, the claimed worksheets that found no truth, in ticket order."""
+    from claimcheck.operators import quality
+    p = pipeline(spark, tables_dir, params)
+    return quality.ticket_worksheet_reconcile(p.projection, p.price_truth, p.cost_truth)
+
+
+def _all_ticket_projection(p: AuditPipeline) -> DataFrame:
+    table = p.stage(tickets.build_ticket_table(p.latest_tickets, p.params.run_prefix))
+    return tickets.ticket_projection(table)
+
+
+def worksheet_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worksheet numbers claimed by two or more tickets (all latest tickets)."""
+    from claimcheck.operators import quality
+    return quality.worksheet_reuse(_all_ticket_projection(pipeline(spark, tables_dir)))
+
+
+def shared_worksheet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets connected through shared worksheet numbers, with group id and size."""
+    from claimcheck.operators import quality
+    p = pipeline(spark, tables_dir)
+    return quality.shared_worksheet_groups(_all_ticket_projection(p), p.stage)
+
+
+def truth_latency(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Hours from ticket creation to the first insert of its claimed price worksheets."""
+    from claimcheck.operators import quality
+    p = pipeline(spark, tables_dir, params)
+    return quality.truth_latency(p.projection, p.latest_tickets, p.source.price_worksheets())
+
+
+def join_contains_price(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Older rule: lines matched to truth whose key contains the line's key, with price equality."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return legacy.join_contains_price(p.attach_lines, p.price_truth)
+
+
+def join_clean_key(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Older rule: lines matched to truth through one normalised text key."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return legacy.join_clean_key(p.attach_lines, p.price_truth)
+
+
+def ticket_sql_metrics(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Older per-ticket truth metrics."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return legacy.ticket_sql_metrics(p.price_truth, p.ticket_attributes)
+
+
+def price_diff_top3(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Penny markdown tickets: top three truth price differences and the all-penny test."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return legacy.price_diff_top3(p.price_truth, p.ticket_attributes)
+
+
+def perc_match_counts(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Older percent check counts for perm markdown tickets."""
+    from claimcheck.operators import legacy
+    return legacy.perc_match_counts(pipeline(spark, tables_dir, params).price_matches)
+
+
+def ticket_pct_fallback(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Claimed percent per line, from the ticket when no line has one."""
+    from claimcheck.operators import legacy
+    return legacy.ticket_pct_fallback(pipeline(spark, tables_dir, params).claims)
+
+
+def audit_value_lists(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Readable truth value lists of every audited ticket."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return legacy.audit_value_lists(p.line_audit, p.full_audit)
+
+
+# ---- reports -----------------------------------------------------------------------------
+def agent_scorecard(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Scorecard per purchase-order agent."""
+    from claimcheck.operators import insight
+    p = pipeline(spark, tables_dir, params)
+    return insight.agent_scorecard(p.full_audit, p.no_data_tickets)
+
+
+def check_failure_rates(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Failure rate of each check per price-change type."""
+    from claimcheck.operators import insight
+    return insight.check_failure_rates(pipeline(spark, tables_dir, params).full_audit)
+
+
+def vendor_exceptions(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Departments and vendors ranked by exception rows."""
+    from claimcheck.operators import insight
+    return insight.vendor_exceptions(pipeline(spark, tables_dir, params).exploded_summary)
+
+
+def daily_audit_trend(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Audit outcomes per ticket creation day."""
+    from claimcheck.operators import insight
+    p = pipeline(spark, tables_dir, params)
+    return insight.daily_audit_trend(p.full_audit, p.no_data_tickets)
+
+
+def conflicting_claims(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Items claimed by several tickets at different new retail prices."""
+    from claimcheck.operators import insight
+    return insight.conflicting_claims(pipeline(spark, tables_dir, params).claims)
+
+
+def markdown_depth_by_dept(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Claimed permanent markdown depth per department."""
+    from claimcheck.operators import insight
+    return insight.markdown_depth_by_dept(pipeline(spark, tables_dir, params).claims)
+
+
+def largest_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten tickets by claim lines."""
+    from claimcheck.operators import insight
+    return insight.largest_tickets(pipeline(spark, tables_dir).attach_lines)
+
+
+def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products claimed per ticket."""
+    from claimcheck.operators import insight
+    return insight.approx_distinct_products(pipeline(spark, tables_dir).attach_lines)
+
+
+def approx_top_price_diffs(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Most frequent truth price differences within the look-back."""
+    from claimcheck.operators import insight
+    p = pipeline(spark, tables_dir, params)
+    return insight.top_price_diffs(p.source.price_worksheets(), p.source.price_worksheet_lines(),
+                                   p.params.truth_since)
+
+
+def data_health_score(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """One overall data health score for the run."""
+    from claimcheck.operators import insight
+    p = pipeline(spark, tables_dir, params)
+    return insight.data_health_score(p.file_status, p.attach_lines, p.line_audit, p.full_audit, p.no_data_tickets)

@@ -9,22 +9,60 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.operators import checks, headers, matching, tickets, truth, verdict
 from claimcheck.params import AuditParams
+from claimcheck.session import checkpoint_dir
 from claimcheck.sources.tables import TableSource
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a stage once and cut the plan there.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the stage is
+    checkpointed reliably, so lost executors never force a recompute from the inputs;
+    without one it is persisted to memory and disk. Either way later stages plan against
+    a leaf instead of repeating the stage's plan for every join that reads it.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder:
+        sc = df.sparkSession.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 class AuditPipeline:
     """Stages of one audit run over the tables of ``source`` with ``params``."""
 
-    def __init__(self, spark: SparkSession, source: TableSource | str, params: AuditParams | None = None):
+    def __init__(self, spark: SparkSession, source: TableSource | str, params: AuditParams | None = None,
+                 materialize_stages: bool = True):
         self.spark = spark
         self.source = source if isinstance(source, TableSource) else TableSource(spark, source)
         self.params = params or AuditParams()
+        self.materialize_stages = materialize_stages
+        self._staged: list[DataFrame] = []
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Materialise a stage of this run (see ``materialize``)."""
+        if not self.materialize_stages:
+            return df
+        out = materialize(df)
+        self._staged.append(out)
+        return out
+
+    def release(self) -> None:
+        """Drop the cached stages of this run."""
+        for df in self._staged:
+            df.unpersist()
+        self._staged.clear()
 
     # ---- tickets -------------------------------------------------------------------
     @cached_property
@@ -38,7 +76,7 @@ class AuditPipeline:
 
     @cached_property
     def ticket_table(self) -> DataFrame:
-        return tickets.build_ticket_table(self.selected_tickets, self.params.run_prefix)
+        return self.stage(tickets.build_ticket_table(self.selected_tickets, self.params.run_prefix))
 
     @cached_property
     def projection(self) -> DataFrame:
@@ -67,21 +105,25 @@ class AuditPipeline:
 
     @cached_property
     def file_status(self) -> DataFrame:
-        return headers.file_status(self.header_discovery)
+        return self.stage(headers.file_status(self.header_discovery))
 
     @cached_property
     def ready_files(self) -> DataFrame:
         return self.file_status.where(F.col("ready"))
 
     @cached_property
-    def raw_claim_rows(self) -> DataFrame:
+    def column_map(self) -> DataFrame:
         found = self.file_status.where(F.col("found"))
-        return headers.raw_claim_rows(self.source.sheet_cells(), self.source.header_synonyms(), found)
+        return self.stage(headers.column_map(self.source.sheet_cells(), self.source.header_synonyms(), found))
+
+    @cached_property
+    def raw_claim_rows(self) -> DataFrame:
+        return headers.raw_claim_rows(self.source.sheet_cells(), self.column_map)
 
     @cached_property
     def attach_lines(self) -> DataFrame:
         ready_rows = self.raw_claim_rows.where(F.col("ticket_id").isNotNull())
-        return headers.normalize_claim_rows(ready_rows)
+        return self.stage(headers.normalize_claim_rows(ready_rows))
 
     @cached_property
     def issue_files(self) -> DataFrame:
@@ -90,18 +132,18 @@ class AuditPipeline:
     # ---- truth ---------------------------------------------------------------------
     @cached_property
     def price_truth(self) -> DataFrame:
-        return truth.price_truth(self.source.price_worksheets(), self.source.price_worksheet_lines(),
-                                 self.worksheet_set, self.bridge, self.params.truth_since)
+        return self.stage(truth.price_truth(self.source.price_worksheets(), self.source.price_worksheet_lines(),
+                                 self.worksheet_set, self.bridge, self.params.truth_since))
 
     @cached_property
     def cost_truth(self) -> DataFrame:
-        return truth.cost_truth(self.source.cost_changes(), self.source.cost_change_lines(),
-                                self.source.item_master(), self.worksheet_set, self.bridge, self.params.truth_since)
+        return self.stage(truth.cost_truth(self.source.cost_changes(), self.source.cost_change_lines(),
+                                self.source.item_master(), self.worksheet_set, self.bridge, self.params.truth_since))
 
     # ---- matching and checks -------------------------------------------------------
     @cached_property
     def claims(self) -> DataFrame:
-        return matching.claim_rows(self.projection, self.ready_files, self.attach_lines)
+        return self.stage(matching.claim_rows(self.projection, self.ready_files, self.attach_lines))
 
     @cached_property
     def price_matches(self) -> DataFrame:
@@ -113,7 +155,7 @@ class AuditPipeline:
 
     @cached_property
     def line_audit(self) -> DataFrame:
-        return matching.line_audit(self.claims, self.price_truth, self.cost_truth)
+        return self.stage(matching.line_audit(self.claims, self.price_truth, self.cost_truth))
 
     @cached_property
     def checked_lines(self) -> DataFrame:
@@ -121,7 +163,7 @@ class AuditPipeline:
 
     @cached_property
     def ticket_counts(self) -> DataFrame:
-        return checks.ticket_check_counts(self.checked_lines)
+        return self.stage(checks.ticket_check_counts(self.checked_lines))
 
     @cached_property
     def gated_counts(self) -> DataFrame:
