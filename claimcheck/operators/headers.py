@@ -175,3 +175,41 @@ def file_sku_counts(raw: DataFrame, ready: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), F.count_distinct(triple).alias("skus"))
     return ready.select("file").join(counts, "file", "left").select(
         "file", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.coalesce("skus", F.lit(0)).alias("skus"))
+
+
+# DuckDB statements of the header queries, used as independent checks.
+_NORMALISED_CELL = r"regexp_replace(regexp_replace(lower(cell_value), '^\s+|\s+$', '', 'g'), '[ _#\-.()]', '', 'g')"
+
+HEADER_CELLS_SQL = f"""
+select c.file, c.sheet_no, c.row_no, c.col_no, s.canonical
+from sheet_cells c join header_synonyms s on {_NORMALISED_CELL} = s.synonym
+where {_NORMALISED_CELL} <> ''
+"""
+
+HEADER_ROWS_SQL = f"""
+with heads as (
+  select c.file, c.sheet_no, c.row_no as h, list(distinct s.canonical) as names
+  from sheet_cells c join header_synonyms s on {_NORMALISED_CELL} = s.synonym
+  where c.row_no <= 20 and {_NORMALISED_CELL} <> ''
+  group by 1, 2, 3),
+data_rows as (select distinct file, sheet_no, row_no from sheet_cells where row_no between 1 and 25),
+cands as (
+  select distinct file, sheet_no, h
+  from data_rows, unnest(generate_series(greatest(row_no - 5, 0), least(row_no - 1, 20))) as t(h)),
+scored as (
+  select c.file, c.sheet_no, c.h,
+         list_sort(list_filter(['department_number', 'manufacturer_number', 'fashion_style_number', 'static_skn',
+                                'upc', 'change_perc', 'new_retail_price', 'new_cost_price'],
+                               lambda x: not list_contains(coalesce(hd.names, []), x))) as missing
+  from cands c left join heads hd using (file, sheet_no, h)),
+best as (
+  select file,
+         min(case when len(missing) = 0 then sheet_no * 1000 + h end) as chosen,
+         arg_min(missing, len(missing) * 1000000 + sheet_no * 1000 + h) as closest
+  from scored group by file),
+files as (select distinct file from sheet_cells)
+select f.file, b.chosen is not null as found,
+       cast(b.chosen // 1000 as integer) as sheet_no, cast(b.chosen % 1000 as integer) as header_row,
+       case when b.chosen is not null then []::varchar[] else coalesce(b.closest, []::varchar[]) end as missing
+from files f left join best b using (file)
+"""

@@ -130,3 +130,19 @@ def truth_latency(projection: DataFrame, latest: DataFrame, worksheets: DataFram
         F.col("fs_ticketid").alias("ticket_id"), "created_at", "first_insert_ts",
         ((F.unix_micros("first_insert_ts") - F.unix_micros("created_at")) / F.lit(3.6e9)).alias("latency_hours"),
         "found", "claimed")
+
+
+# DuckDB statement of truth_duplicates, used as an independent check.
+REPLICATED_TRUTH_ROWS_SQL = """
+select 'price_worksheet_lines' as table_name, sum(n)::bigint as row_count, count(*)::bigint as distinct_rows,
+       (sum(n) - count(*))::bigint as repeated, count(*) filter (where n > 1)::bigint as repeated_keys
+from (select count(*) as n from price_worksheet_lines
+      group by worksheet_no, dept_no, mfg_no, class_no, fashion_style_no, skn_no, change_pct, current_ticket_dol,
+               new_ticket_dol, original_tkt_dol)
+union all
+select 'cost_change_lines', sum(n)::bigint, count(*)::bigint, (sum(n) - count(*))::bigint,
+       count(*) filter (where n > 1)::bigint
+from (select count(*) as n from cost_change_lines
+      group by cost_change, dept_no, mfg_no, class_no, fashion_style_no, cost_at_req, cost_amount_dol2,
+               po_update_ind, sync_id)
+"""

@@ -48,3 +48,33 @@ def replace_substring(cells: DataFrame, old: str, new: str) -> DataFrame:
         raise ValueError("the text to replace must not be empty")
     return cells.select("file", "sheet_no", "row_no", "col_no",
                         F.replace(F.col("cell_value"), F.lit(old), F.lit(new)).alias("cell_value"))
+
+
+# DuckDB statements giving the results of the default searches, used as independent checks.
+CELLS_CONTAINING_MARKDOWN_SQL = """
+select file, sheet_no, row_no, col_no, cell_value
+from sheet_cells
+where contains(lower(cell_value), 'markdown')
+"""
+
+ROWS_CONTAINING_MARKDOWN_SQL = """
+select file, sheet_no, row_no,
+       count(*) filter (where contains(lower(cell_value), 'markdown')) as matches,
+       count(*) as cells
+from sheet_cells
+group by file, sheet_no, row_no
+having count(*) filter (where contains(lower(cell_value), 'markdown')) > 0
+"""
+
+CELLS_HOLDING_1000_SQL = """
+select file, sheet_no, row_no, col_no, cell_value,
+       regexp_replace(cell_value, '[^0-9.]', '', 'g') as cleaned
+from sheet_cells
+where regexp_replace(cell_value, '[^0-9.]', '', 'g') <> ''
+  and contains(regexp_replace(cell_value, '[^0-9.]', '', 'g'), '1000')
+"""
+
+CELLS_WITHOUT_NA_SQL = """
+select file, sheet_no, row_no, col_no, replace(cell_value, 'N/A', '') as cell_value
+from sheet_cells
+"""

@@ -205,3 +205,39 @@ def custom_fields_by_prefix(latest: DataFrame, prefix: str) -> DataFrame:
 
 def description_text(latest: DataFrame) -> DataFrame:
     return latest.select("id", clean_html(F.col("description_html")).alias("description_text"))
+
+
+# DuckDB statements of the ticket queries, used as independent checks.
+LATEST_TICKETS_SQL = """
+select * from tickets
+qualify row_number() over (
+  partition by id
+  order by try_strptime(updated_at, '%Y-%m-%dT%H:%M:%SZ') desc nulls last, fetched_at desc) = 1
+"""
+
+REPEATED_TICKETS_SQL = """
+select id, count(*) as copies, count(distinct updated_at) as versions
+from tickets group by id having count(*) > 1
+"""
+
+BUYER_FIELDS_SQL = f"""
+with latest as ({LATEST_TICKETS_SQL})
+select id, i as field_position, custom_fields[i].name as name, custom_fields[i].value as field_value
+from latest, unnest(generate_series(1, len(custom_fields))) as t(i)
+where starts_with(custom_fields[i].name, 'buyer_') and custom_fields[i].value is not null
+"""
+
+NEW_PRICE_CHANGE_TICKETS_SQL = f"""
+with latest as ({LATEST_TICKETS_SQL})
+select id from latest
+where contains(lower(regexp_replace(subject, '\\s+', '', 'g')), 'pricechange')
+  and not contains(lower(regexp_replace(subject, '\\s+', '', 'g')), 'external')
+  and lower(regexp_replace(list_filter(custom_fields, lambda f: f.name = 'audit_status_1')[1].value,
+                           '^\\s+|\\s+$', '', 'g')) = 'new'
+"""
+
+TICKETS_CREATED_SINCE_2026_SQL = f"""
+with latest as ({LATEST_TICKETS_SQL})
+select id, try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') as created_at from latest
+where try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') > timestamp '2026-01-01 00:00:00'
+"""
