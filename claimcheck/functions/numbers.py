@@ -28,6 +28,13 @@ def money_to_float(col: Column) -> Column:
     return to_float(kept)
 
 
+def integer_text_of(d: Column) -> Column:
+    """Integer part of a finite double as text (``d`` should be a plain column)."""
+    small = F.when(F.abs(d) < _EXACT_LONG, d.cast("long").cast("string"))
+    large = d.try_cast("decimal(38,0)").cast("string")
+    return F.when(d.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(small, large))
+
+
 def int_text(col: Column) -> Column:
     """Integer text of a number written as text ('123.0' -> '123', '1.9E+11' -> '190000000000').
 

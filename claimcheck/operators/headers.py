@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck import config
-from claimcheck.functions.numbers import int_text, money_to_float, normalize_pct, round_half_even, to_float
-from claimcheck.functions.text import blank_to_null, normalize_header
+from claimcheck.functions.numbers import DECIMAL_PATTERN, integer_text_of, round_half_even, scale_pct
+from claimcheck.functions.text import blank_to_null, normalize_header, strip_ws
 from claimcheck.operators.ordering import broadcast_if_small
 
 # The synonym table is a fixed vocabulary; it is broadcast only under this proven bound.
@@ -154,14 +154,40 @@ def product_key(style: Column, skn: Column) -> Column:
 
 
 def normalize_claim_rows(raw: DataFrame) -> DataFrame:
-    """Raw claim rows in the canonical typed form; all-nines placeholder styles dropped."""
-    typed = raw.select(
+    """Raw claim rows in the canonical typed form; all-nines placeholder styles dropped.
+
+    Parsing runs in successive projections (text, then number, then finished value) so
+    each regular expression is evaluated once per cell; the optimiser keeps projections
+    apart when merging them would repeat expensive expressions.
+    """
+    ints = config.INTEGER_COLUMNS
+    keep = ["ticket_id", "attachment_id", "file", "sheet_no", "row_no", "filled_cols"]
+    texts = raw.select(
+        *keep,
+        *[strip_ws(F.col(c)).alias(c) for c in ints],
+        F.regexp_extract(F.col("change_perc"), r"(\d+(?:\.\d+)?)", 1).alias("_pct_text"),
+        F.col("change_perc").isNull().alias("_pct_null"),
+        F.regexp_replace(F.col("new_retail_price"), r"[^0-9.\-]", "").alias("new_retail_price"),
+        strip_ws(F.col("new_cost_price")).alias("new_cost_price"),
+    )
+    numbers = [*ints, "new_retail_price", "new_cost_price"]
+    parsed = texts.select(
+        *keep, "_pct_text", "_pct_null",
+        *[F.when(F.regexp_like(F.col(c), F.lit(DECIMAL_PATTERN)), F.col(c).try_cast("double")).alias(c)
+          for c in numbers],
+    )
+    finite = parsed.select(
+        *keep,
+        F.when(F.col("_pct_null"), F.lit(None).cast("double")).when(F.col("_pct_text") == "", F.lit(0.0))
+        .otherwise(F.col("_pct_text").try_cast("double")).alias("_pct"),
+        *[F.when(F.isnan(F.col(c)) | (F.abs(F.col(c)) == float("inf")), F.lit(None).cast("double"))
+          .otherwise(F.col(c)).alias(c) for c in numbers],
+    )
+    typed = finite.select(
         "ticket_id", "attachment_id", F.col("file").alias("source_file"), "sheet_no", "row_no",
-        *[int_text(F.col(c)).alias(c) for c in config.INTEGER_COLUMNS],
-        round_half_even(normalize_pct(F.col("change_perc"))).alias("change_perc"),
-        money_to_float(F.col("new_retail_price")).alias("new_retail_price"),
-        to_float(F.col("new_cost_price")).alias("new_cost_price"),
-        "filled_cols",
+        *[integer_text_of(F.col(c)).alias(c) for c in ints],
+        round_half_even(scale_pct(F.col("_pct"))).alias("change_perc"),
+        "new_retail_price", "new_cost_price", "filled_cols",
     )
     kept = typed.where(~F.coalesce(F.regexp_like(F.col("fashion_style_number"), F.lit(r"^9+(?:\.0+)?$")), F.lit(False)))
     return kept.withColumn("self_prod_id2", product_key(F.col("fashion_style_number"), F.col("static_skn")))

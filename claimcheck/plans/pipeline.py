@@ -33,7 +33,12 @@ def materialize(df: DataFrame) -> DataFrame:
         sc = df.sparkSession.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        # Persist first so writing the checkpoint does not compute the stage a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached
