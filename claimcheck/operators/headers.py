@@ -55,23 +55,39 @@ def header_candidates(cells: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def header_discovery(cells: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Per file: the first valid (sheet, row) carrying all required columns, or what is missing.
-
-    Only rows 0..25 of the cells are read. Candidates are ranked by (sheet_no, h); when none
-    is complete, the report gives the missing set of the first candidate with the fewest
-    missing names.
-    """
+def _best_candidates(cells: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Per file with a candidate: ``chosen`` (first complete (sheet_no, h)) and ``closest``
+    (first candidate with the fewest missing names, with that missing set)."""
     names = canonical_headers(cells, synonyms, config.MAX_HEADER_ROW).groupBy(
         "file", "sheet_no", F.col("row_no").alias("h")).agg(F.collect_set("canonical").alias("names"))
     cands = header_candidates(cells).join(names, ["file", "sheet_no", "h"], "left").select(
         "file", "sheet_no", "h",
         F.array_sort(F.array_except(_required(), F.coalesce(F.col("names"), _empty()))).alias("missing"),
     ).withColumn("n_missing", F.size("missing"))
-    best = cands.groupBy("file").agg(
+    return cands.groupBy("file").agg(
         F.min(F.when(F.col("n_missing") == 0, F.struct("sheet_no", "h"))).alias("chosen"),
         F.min(F.struct("n_missing", "sheet_no", "h", "missing")).alias("closest"),
     )
+
+
+def header_rows(cells: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Per file with a candidate: its header row, the chosen one when complete (``found``),
+    else the closest candidate. Columns: file, sheet_no, header_row, found."""
+    best = _best_candidates(cells, synonyms)
+    row = F.coalesce(F.col("chosen"), F.struct(F.col("closest.sheet_no"), F.col("closest.h")))
+    return best.select(
+        "file", row.getField("sheet_no").alias("sheet_no"), row.getField("h").alias("header_row"),
+        F.col("chosen").isNotNull().alias("found"))
+
+
+def header_discovery(cells: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Per file: the first valid (sheet, row) carrying all required columns, or what is missing.
+
+    Only rows 0..25 of the cells are read. Candidates are ranked by (sheet_no, h); when none
+    is complete, the report gives the missing set of the first candidate with the fewest
+    missing names.
+    """
+    best = _best_candidates(cells, synonyms)
     files = cells.select("file").distinct()
     return files.join(best, "file", "left").select(
         "file",

@@ -155,6 +155,13 @@ def file_sku_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headers.file_sku_counts(p.raw_claim_rows, p.file_status.where(F.col("found")))
 
 
+def header_column_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested canonical names, with confidence, for header cells no synonym maps."""
+    from claimcheck.operators import classifier
+    source = TableSource(spark, tables_dir)
+    return classifier.classify_unmapped_headers(source.sheet_cells(), source.header_synonyms())
+
+
 # ---- truth ---------------------------------------------------------------------------
 PRICE_TRUTH_COLUMNS = [
     "sql_ticketid", "fs_uk", "worksheet_no", "department_number", "manufacturer_number", "fashion_style_number",
