@@ -255,3 +255,77 @@ select f.file, b.chosen is not null as found,
        case when b.chosen is not null then []::varchar[] else coalesce(b.closest, []::varchar[]) end as missing
 from files f left join best b using (file)
 """
+
+# A finite decimal number, exponent allowed, in DuckDB's regular expression dialect.
+_SQL_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _sql_number(text: str) -> str:
+    parsed = f"(case when regexp_full_match({text}, '{_SQL_DECIMAL}') then try_cast({text} as double) end)"
+    return f"(case when isfinite({parsed}) then {parsed} end)"
+
+
+def _sql_int_text(value: str) -> str:
+    number = _sql_number(f"regexp_replace({value}, '^\\s+|\\s+$', '', 'g')")
+    return f"(case when {number} is not null then cast(cast(trunc({number}) as hugeint) as varchar) end)"
+
+
+_PCT_TEXT = r"regexp_extract(pct, '(\d+(?:\.\d+)?)', 1)"
+
+CLAIM_LINES_SQL = f"""
+with disc as ({HEADER_ROWS_SQL}),
+ready as (
+  select file, sheet_no, header_row,
+    try_cast(split_part(regexp_replace(file, 'fixed_', '', 'gi'), '_', 2) as bigint) as ticket_id,
+    try_cast(regexp_replace(split_part(regexp_replace(file, 'fixed_', '', 'gi'), '_', 3), '\\.xlsx$', '', 'i')
+             as bigint) as attachment_id
+  from disc where found),
+colmap as (
+  select r.file, r.sheet_no, r.header_row, r.ticket_id, r.attachment_id, s.canonical, min(c.col_no) as col_no
+  from ready r
+  join sheet_cells c on c.file = r.file and c.sheet_no = r.sheet_no and c.row_no = r.header_row
+  join header_synonyms s on s.synonym = {_NORMALISED_CELL}
+  where r.ticket_id is not null
+    and s.canonical in ('department_number', 'manufacturer_number', 'fashion_style_number', 'static_skn', 'upc',
+                        'change_perc', 'new_retail_price', 'new_cost_price')
+  group by all),
+cells as (
+  select m.ticket_id, m.attachment_id, c.file, c.sheet_no, c.row_no, m.canonical,
+    case when regexp_full_match(c.cell_value, '\\s*') then null else c.cell_value end as v
+  from colmap m join sheet_cells c on c.file = m.file and c.sheet_no = m.sheet_no and c.col_no = m.col_no
+  where c.row_no > m.header_row),
+raw as (
+  select ticket_id, attachment_id, file, sheet_no, row_no,
+    max(case when canonical = 'department_number' then v end) as dept,
+    max(case when canonical = 'manufacturer_number' then v end) as mfg,
+    max(case when canonical = 'fashion_style_number' then v end) as style,
+    max(case when canonical = 'static_skn' then v end) as skn,
+    max(case when canonical = 'upc' then v end) as upc,
+    max(case when canonical = 'change_perc' then v end) as pct,
+    max(case when canonical = 'new_retail_price' then v end) as retail,
+    max(case when canonical = 'new_cost_price' then v end) as cost
+  from cells group by all),
+filled as (
+  select *, (dept is not null)::int + (mfg is not null)::int + (style is not null)::int + (skn is not null)::int
+     + (upc is not null)::int + (pct is not null)::int + (retail is not null)::int + (cost is not null)::int
+     as filled_cols
+  from raw),
+typed as (
+  select ticket_id, attachment_id, file as source_file, sheet_no, row_no,
+    {_sql_int_text('dept')} as department_number, {_sql_int_text('mfg')} as manufacturer_number,
+    {_sql_int_text('style')} as fashion_style_number, {_sql_int_text('skn')} as static_skn,
+    {_sql_int_text('upc')} as upc,
+    case when pct is null then null when {_PCT_TEXT} = '' then 0.0 else cast({_PCT_TEXT} as double) end as p0,
+    {_sql_number("regexp_replace(retail, '[^0-9.\\-]', '', 'g')")} as new_retail_price,
+    {_sql_number("regexp_replace(cost, '^\\s+|\\s+$', '', 'g')")} as new_cost_price,
+    filled_cols
+  from filled where filled_cols >= 3)
+select ticket_id, attachment_id, source_file, sheet_no, row_no, department_number, manufacturer_number,
+  fashion_style_number, static_skn, upc,
+  round_even((case when abs(p0) >= 1 then p0 / 100 else p0 end) * 100, 0) / 100 as change_perc,
+  new_retail_price, new_cost_price, filled_cols,
+  case when fashion_style_number is null then '_' || coalesce(static_skn, 'nan') || '_'
+       else '_' || fashion_style_number || '_' || coalesce(static_skn, 'nan') || '_' end as self_prod_id2
+from typed
+where not coalesce(regexp_full_match(fashion_style_number, '9+(\\.0+)?'), false)
+"""

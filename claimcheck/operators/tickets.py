@@ -241,3 +241,61 @@ with latest as ({LATEST_TICKETS_SQL})
 select id, try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') as created_at from latest
 where try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') > timestamp '2026-01-01 00:00:00'
 """
+
+
+def _sql_field(name: str) -> str:
+    return f"list_filter(custom_fields, lambda f: f.name = '{name}')[1].value"
+
+
+def _sql_trim(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+_SQL_PCT_DIGITS = f"regexp_extract({_sql_field('percent_off')}, '(\\d+)', 1)"
+
+# Audit fields of every ticket row of the default run (tickets created after 2026-01-01,
+# key prefix 'run').
+TICKET_PROJECTION_SQL = f"""
+with latest as ({LATEST_TICKETS_SQL}),
+selected as (
+  select * from latest
+  where contains(lower(regexp_replace(subject, '\\s+', '', 'g')), 'pricechange')
+    and not contains(lower(regexp_replace(subject, '\\s+', '', 'g')), 'external')
+    and lower({_sql_trim(_sql_field('audit_status_1'))}) = 'new'
+    and try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') > timestamp '2026-01-01 00:00:00'),
+with_urls as (
+  select *,
+    case when len(attachments) > 0 then list_transform(attachments, lambda a: a.canonical_url)
+         else list_transform(coalesce(conversation_attachment_ids, []),
+                             lambda i: '{config.ATTACHMENT_URL_BASE}' || i) end as urls
+  from selected),
+exploded as (
+  select id, custom_fields, pos, urls[pos] as url
+  from with_urls, unnest(generate_series(1, greatest(len(urls), 1))) as t(pos)),
+keyed as (
+  select *, coalesce(regexp_extract(url, '[^/]*$'), 'None') as last_part,
+    row_number() over (order by id, pos) as rn
+  from exploded),
+projected as (
+  select 'run_' || id || '_' || last_part || '_' || lpad(rn::varchar, 8, '0') as fs_uk, id as fs_ticketid,
+    {_sql_field('po_agent_details')} as fs_po_agent, {_sql_field('audit_status_1')} as fs_audit_status,
+    {_sql_field('cost_updates')} as fs_cost_updates,
+    lower({_sql_trim(_sql_field('price_change_type'))}) as fs_price_change_type_cleaned,
+    case {_sql_field('markdown')} when 'Regular' then 21 when '1st Markdown' then 22 when '2nd Markdown' then 23
+      when 'Final (Used for Penny Markdowns)' then 24 else 99 end as fs_markdown_code,
+    coalesce(try_strptime({_sql_trim(_sql_field('effective_due_date_mmddyyyy'))}, '%Y-%m-%d'),
+             try_strptime({_sql_trim(_sql_field('effective_due_date_mmddyyyy'))}, '%m/%d/%Y'))::date
+      as fs_effective_date,
+    coalesce(starts_with(lower({_sql_trim(_sql_field('cost_updates'))}), 'yes'), false) as fs_cost_updates_req_flag,
+    case when {_SQL_PCT_DIGITS} <> '' then
+      (case when cast({_SQL_PCT_DIGITS} as double) >= 1 then cast({_SQL_PCT_DIGITS} as double) / 100
+            else cast({_SQL_PCT_DIGITS} as double) end) end as fs_percent_off2,
+    coalesce(list_filter(list_transform(string_split({_sql_field('pcw_worksheet_details')}, chr(10)),
+                                        lambda s: {_sql_trim('s')}),
+                         lambda s: regexp_full_match(s, '[0-9]+') and length(s) > 3), []) as ws_all
+  from keyed)
+select *, list_filter(ws_all, lambda w: cast(w as double) < {config.COST_CHANGE_FLOOR}) as ws_pcw,
+  case when fs_cost_updates_req_flag then list_filter(ws_all, lambda w: cast(w as double) >= {config.COST_CHANGE_FLOOR})
+       else [] end as ws_cs
+from projected
+"""
