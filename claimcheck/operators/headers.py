@@ -146,17 +146,16 @@ def raw_claim_rows(cells: DataFrame, cmap: DataFrame) -> DataFrame:
     """Data rows of the mapped files pivoted to the required columns (raw text, blanks
     nulled), kept when at least three required values are present.
 
-    ``cmap`` is ``column_map`` output. Each data row gathers its (column, value) pairs with
-    an object-hash aggregate that combines map-side, then reads the eight columns by name.
+    ``cmap`` is ``column_map`` output, which gives each required column exactly one source
+    column, so a data row holds at most one cell per canonical name and a conditional
+    ``max`` per column reads it (partial aggregation map-side, no object buffers).
     """
     small = broadcast_if_small(cmap, MAX_BROADCAST_MAP_ROWS)
     data = cells.select("file", "sheet_no", "row_no", "col_no", "cell_value").join(
         small, ["file", "sheet_no", "col_no"]).where(F.col("row_no") > F.col("header_row"))
-    pairs = data.groupBy("file", "sheet_no", "row_no", "ticket_id", "attachment_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("canonical", blank_to_null(F.col("cell_value"))))).alias("m"))
-    pivot = pairs.select(
-        "file", "sheet_no", "row_no", "ticket_id", "attachment_id",
-        *[F.element_at(F.col("m"), F.lit(c)).alias(c) for c in config.REQUIRED_COLUMNS])
+    value = blank_to_null(F.col("cell_value"))
+    pivot = data.groupBy("file", "sheet_no", "row_no", "ticket_id", "attachment_id").agg(
+        *[F.max(F.when(F.col("canonical") == c, value)).alias(c) for c in config.REQUIRED_COLUMNS])
     filled = sum((F.col(c).isNotNull().cast("int") for c in config.REQUIRED_COLUMNS), F.lit(0))
     return pivot.withColumn("filled_cols", filled.cast("int")).where(
         F.col("filled_cols") >= config.MIN_FILLED_COLUMNS)

@@ -91,6 +91,14 @@ def truth_probes(style: Column, skn: Column) -> Column:
 
 def match_price(claims: DataFrame, price: DataFrame) -> DataFrame:
     """Claim rows left-joined to price truth: one row per matching pair, unmatched once."""
+    joined = _price_pairs(claims, price)
+    per_ticket = joined.groupBy("fs_ticketid").agg(
+        F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"))
+    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
+        "sql_exists", F.col("sql_shape_orig") > 0).drop("_probe")
+
+
+def _price_pairs(claims: DataFrame, price: DataFrame) -> DataFrame:
     truth = price.select(
         F.col("sql_ticketid").alias("fs_ticketid"), "fs_uk",
         F.col("department_number").alias("_dept"), F.col("manufacturer_number").alias("_mfg"),
@@ -103,15 +111,19 @@ def match_price(claims: DataFrame, price: DataFrame) -> DataFrame:
         "_dept", F.col("department_number").try_cast("bigint")).withColumn(
         "_mfg", F.col("manufacturer_number").try_cast("bigint"))
     joined = probes.join(truth, ["fs_ticketid", "fs_uk", "_dept", "_mfg", "_probe"], "left")
-    joined = joined.withColumn("sql_not_missing", F.col("sql_worksheet_no").isNotNull())
-    per_ticket = joined.groupBy("fs_ticketid").agg(
-        F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"))
-    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
-        "sql_exists", F.col("sql_shape_orig") > 0).drop("_probe")
+    return joined.withColumn("sql_not_missing", F.col("sql_worksheet_no").isNotNull())
 
 
 def match_cost(rows: DataFrame, cost: DataFrame) -> DataFrame:
     """Rows left-joined to cost truth (only for tickets needing cost updates)."""
+    joined = _cost_pairs(rows, cost)
+    per_ticket = joined.groupBy("fs_ticketid").agg(
+        F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"))
+    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
+        "cs_sql_exists", F.col("cs_sql_shape_orig") > 0).drop("_cprobe")
+
+
+def _cost_pairs(rows: DataFrame, cost: DataFrame) -> DataFrame:
     truth = cost.select(
         F.col("cs_sql_ticketid").alias("fs_ticketid"), "fs_uk",
         F.col("cs_dept_no").alias("_dept"), F.col("cs_mfg_no").alias("_mfg"),
@@ -123,17 +135,22 @@ def match_cost(rows: DataFrame, cost: DataFrame) -> DataFrame:
         probes = probes.withColumn("_dept", F.col("department_number").try_cast("bigint")).withColumn(
             "_mfg", F.col("manufacturer_number").try_cast("bigint"))
     joined = probes.join(truth, ["fs_ticketid", "fs_uk", "_dept", "_mfg", "_cprobe"], "left")
-    joined = joined.withColumn("cs_sql_not_missing", F.col("cost_change").isNotNull())
-    per_ticket = joined.groupBy("fs_ticketid").agg(
-        F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"))
-    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
-        "cs_sql_exists", F.col("cs_sql_shape_orig") > 0).drop("_cprobe")
+    return joined.withColumn("cs_sql_not_missing", F.col("cost_change").isNotNull()).drop("_cprobe")
 
 
 def line_audit(claims: DataFrame, price: DataFrame, cost: DataFrame) -> DataFrame:
-    """Every claim line with its price matches and, for each, its cost matches."""
-    pcw = match_price(claims, price).withColumn("_dept", F.col("department_number").try_cast("bigint")).withColumn(
-        "_mfg", F.col("manufacturer_number").try_cast("bigint"))
-    full = match_cost(pcw, cost).drop("_dept", "_mfg")
-    shape = full.groupBy("fs_ticketid").agg(F.count(F.lit(1)).alias("ticket_shape"))
-    return full.join(shape, "fs_ticketid", "left")
+    """Every claim line with its price matches and, for each, its cost matches.
+
+    The cost join multiplies price rows without dropping any, so the per-ticket largest
+    price and cost truth shapes and the row count all come from one grouped aggregate
+    over the joined rows (partial aggregation map-side), joined back once.
+    """
+    pcw = _price_pairs(claims, price).drop("_probe")
+    full = _cost_pairs(pcw, cost).drop("_dept", "_mfg")
+    per_ticket = full.groupBy("fs_ticketid").agg(
+        F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"),
+        F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"),
+        F.count(F.lit(1)).alias("ticket_shape"),
+    )
+    return full.join(per_ticket, "fs_ticketid", "left").withColumn(
+        "sql_exists", F.col("sql_shape_orig") > 0).withColumn("cs_sql_exists", F.col("cs_sql_shape_orig") > 0)
