@@ -90,24 +90,30 @@ def worksheet_reuse(projection: DataFrame) -> DataFrame:
     ).where(F.col("tickets") >= 2)
 
 
-def shared_worksheet_groups(projection: DataFrame, stage=lambda df: df, max_rounds: int = 1000) -> DataFrame:
+def shared_worksheet_groups(projection: DataFrame, stage=lambda df: df) -> DataFrame:
     """Connected components of tickets linked by shared worksheet numbers.
 
-    Min-label propagation over the ticket-worksheet graph: every round, each worksheet
-    takes the smallest label of its tickets and each ticket the smallest label of its
-    worksheets. It stops when no label changes, so the result is the fixed point whatever
-    the number of rounds. ``stage`` materialises each round to keep the plan short.
+    Min-label propagation over the ticket-worksheet graph with pointer jumping: every
+    round each worksheet takes the smallest label of its tickets, each ticket the smallest
+    label of its worksheets, and then the label of its label (a ticket of the same
+    component), which halves label chains so long components settle in few rounds.
+    Labels only decrease and always name a ticket of the same component, so the loop
+    ends, and at its fixed point every ticket holds its component's smallest id, however
+    many rounds that takes. ``stage`` materialises each round to keep the plan short.
     """
     pairs = stage(ticket_worksheets(projection))
     labels = stage(pairs.select("fs_ticketid").distinct().withColumn("label", F.col("fs_ticketid")))
-    for _ in range(max_rounds):
+    while True:
         ws_label = pairs.join(labels, "fs_ticketid").groupBy("worksheet_no").agg(F.min("label").alias("wl"))
-        new = pairs.join(ws_label, "worksheet_no").groupBy("fs_ticketid").agg(F.min("wl").alias("label"))
-        new = stage(new)
+        spread = pairs.join(ws_label, "worksheet_no").groupBy("fs_ticketid").agg(F.min("wl").alias("label"))
+        hop = spread.select(F.col("fs_ticketid").alias("_via"), F.col("label").alias("_hop"))
+        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+            "fs_ticketid", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
+        new = stage(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "fs_ticketid").where(
-            F.col("label") != F.col("old")).limit(1).count()
+            F.col("label") != F.col("old"))
         labels = new
-        if changed == 0:
+        if changed.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
