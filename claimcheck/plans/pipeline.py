@@ -7,6 +7,7 @@ job that needs only the ticket table never touches the spreadsheet cells.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -17,6 +18,7 @@ from claimcheck import config
 from claimcheck.operators import checks, headers, matching, tickets, truth, verdict
 from claimcheck.params import AuditParams
 from claimcheck.session import checkpoint_dir
+from claimcheck.sources.storage import write_once
 from claimcheck.sources.tables import TableSource
 
 
@@ -48,17 +50,25 @@ class AuditPipeline:
     """Stages of one audit run over the tables of ``source`` with ``params``."""
 
     def __init__(self, spark: SparkSession, source: TableSource | str, params: AuditParams | None = None,
-                 materialize_stages: bool = True):
+                 materialize_stages: bool = True, stage_dir: str | None = None):
         self.spark = spark
         self.source = source if isinstance(source, TableSource) else TableSource(spark, source)
         self.params = params or AuditParams()
         self.materialize_stages = materialize_stages
+        self.stage_dir = stage_dir
         self._staged: list[DataFrame] = []
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Materialise a stage of this run (see ``materialize``)."""
+    def stage(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Materialise a stage of this run (see ``materialize``).
+
+        With ``stage_dir`` set, a named stage is written there as a table once and read
+        back, so a stopped run started again with the same parameters resumes from the
+        stages it completed (a partial stage table is rewritten whole).
+        """
         if not self.materialize_stages:
             return df
+        if self.stage_dir and name:
+            return write_once(df, os.path.join(self.stage_dir, name))
         out = materialize(df)
         self._staged.append(out)
         return out
@@ -81,7 +91,7 @@ class AuditPipeline:
 
     @cached_property
     def ticket_table(self) -> DataFrame:
-        return self.stage(tickets.build_ticket_table(self.selected_tickets, self.params.run_prefix))
+        return self.stage(tickets.build_ticket_table(self.selected_tickets, self.params.run_prefix), "ticket_table")
 
     @cached_property
     def projection(self) -> DataFrame:
@@ -110,7 +120,7 @@ class AuditPipeline:
 
     @cached_property
     def file_status(self) -> DataFrame:
-        return self.stage(headers.file_status(self.header_discovery))
+        return self.stage(headers.file_status(self.header_discovery), "file_status")
 
     @cached_property
     def ready_files(self) -> DataFrame:
@@ -119,7 +129,7 @@ class AuditPipeline:
     @cached_property
     def column_map(self) -> DataFrame:
         found = self.file_status.where(F.col("found"))
-        return self.stage(headers.column_map(self.source.sheet_cells(), self.source.header_synonyms(), found))
+        return self.stage(headers.column_map(self.source.sheet_cells(), self.source.header_synonyms(), found), "column_map")
 
     @cached_property
     def raw_claim_rows(self) -> DataFrame:
@@ -128,7 +138,7 @@ class AuditPipeline:
     @cached_property
     def attach_lines(self) -> DataFrame:
         ready_rows = self.raw_claim_rows.where(F.col("ticket_id").isNotNull())
-        return self.stage(headers.normalize_claim_rows(ready_rows))
+        return self.stage(headers.normalize_claim_rows(ready_rows), "attach_lines")
 
     @cached_property
     def issue_files(self) -> DataFrame:
@@ -138,17 +148,17 @@ class AuditPipeline:
     @cached_property
     def price_truth(self) -> DataFrame:
         return self.stage(truth.price_truth(self.source.price_worksheets(), self.source.price_worksheet_lines(),
-                                 self.worksheet_set, self.bridge, self.params.truth_since))
+                                 self.worksheet_set, self.bridge, self.params.truth_since), "price_truth")
 
     @cached_property
     def cost_truth(self) -> DataFrame:
         return self.stage(truth.cost_truth(self.source.cost_changes(), self.source.cost_change_lines(),
-                                self.source.item_master(), self.worksheet_set, self.bridge, self.params.truth_since))
+                                self.source.item_master(), self.worksheet_set, self.bridge, self.params.truth_since), "cost_truth")
 
     # ---- matching and checks -------------------------------------------------------
     @cached_property
     def claims(self) -> DataFrame:
-        return self.stage(matching.claim_rows(self.projection, self.ready_files, self.attach_lines))
+        return self.stage(matching.claim_rows(self.projection, self.ready_files, self.attach_lines), "claims")
 
     @cached_property
     def price_matches(self) -> DataFrame:
@@ -160,7 +170,7 @@ class AuditPipeline:
 
     @cached_property
     def line_audit(self) -> DataFrame:
-        return self.stage(matching.line_audit(self.claims, self.price_truth, self.cost_truth))
+        return self.stage(matching.line_audit(self.claims, self.price_truth, self.cost_truth), "line_audit")
 
     @cached_property
     def checked_lines(self) -> DataFrame:
@@ -168,7 +178,7 @@ class AuditPipeline:
 
     @cached_property
     def ticket_counts(self) -> DataFrame:
-        return self.stage(checks.ticket_check_counts(self.checked_lines))
+        return self.stage(checks.ticket_check_counts(self.checked_lines), "ticket_counts")
 
     @cached_property
     def gated_counts(self) -> DataFrame:
