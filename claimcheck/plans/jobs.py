@@ -130,7 +130,8 @@ def file_intake_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(F.struct("department_number", "manufacturer_number", "fashion_style_number")).alias("products"),
     )
-    return files.crossJoin(lines).select(
+    from claimcheck.operators.insight import one_row
+    return one_row(files, lines).select(
         "files", F.coalesce("ready_files", F.lit(0)).alias("ready_files"),
         F.coalesce("issue_files", F.lit(0)).alias("issue_files"),
         F.when(F.col("files") > 0, F.col("issue_files") / F.col("files")).alias("issue_rate"),
