@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.functions.numbers import round_half_even, scale_pct
 from claimcheck.functions.text import strip_ws
+from claimcheck.operators.tickets import LATEST_TICKETS_SQL, TICKET_PROJECTION_SQL
 
 
 def _nan_text(col: Column) -> Column:
@@ -143,3 +144,49 @@ def instruction_parts(truth: DataFrame) -> DataFrame:
         return F.array_join(F.array_sort(F.collect_set(F.when(F.col(col) != "", F.col(col)))), ", ")
 
     return parts.groupBy("sql_ticketid").agg(joined("brand").alias("brand_list"), joined("agent").alias("agent_list"))
+
+
+def _sql_trim(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+# Price truth of the default run (tickets created after 2026-01-01, as_of 2027-01-01, so
+# worksheets inserted from 2026-11-02 on), paired with the ticket rows listing them.
+PRICE_TRUTH_LINES_SQL = f"""
+with proj as ({TICKET_PROJECTION_SQL}),
+latest as ({LATEST_TICKETS_SQL}),
+wsset as (select distinct cast(w as bigint) as worksheet_no from proj, unnest(ws_pcw) as t(w)),
+bridge as (
+  select p.fs_ticketid, p.fs_uk, {_sql_trim('piece')} as worksheet
+  from proj p join latest l on l.id = p.fs_ticketid,
+       unnest(string_split(list_filter(l.custom_fields, lambda f: f.name = 'pcw_worksheet_details')[1].value, chr(10))) as t(piece)
+  where length({_sql_trim('piece')}) > 3),
+truth as (
+  select h.worksheet_no, l.dept_no, l.mfg_no, l.fashion_style_no, l.skn_no, h.effective_date, h.req_reason_no,
+    h.price_type_code, h.status, h.special_instructions, l.change_pct, l.current_ticket_dol, l.new_ticket_dol,
+    l.original_tkt_dol
+  from price_worksheets h join price_worksheet_lines l on l.worksheet_no = h.worksheet_no
+  where h.insert_ts >= timestamptz '2026-11-02 00:00:00+00' and h.worksheet_no in (select worksheet_no from wsset)),
+paired as (
+  select b.fs_ticketid as sql_ticketid, b.fs_uk, t.*
+  from truth t left join bridge b on cast(t.worksheet_no as varchar) = b.worksheet),
+per_ticket as (
+  select sql_ticketid, count(*) as sql_shape,
+    count(distinct fashion_style_no || '_' || dept_no || '_' || mfg_no) as sql_fhs_count
+  from paired where sql_ticketid is not null group by 1),
+per_vendor as (
+  select sql_ticketid, dept_no, mfg_no, count(distinct fashion_style_no) as sql_fhs_ws_count
+  from paired where sql_ticketid is not null group by all)
+select p.sql_ticketid, p.fs_uk, p.worksheet_no, p.dept_no as department_number, p.mfg_no as manufacturer_number,
+  p.fashion_style_no as fashion_style_number, p.skn_no, p.effective_date, p.req_reason_no, p.price_type_code,
+  p.status, p.special_instructions, p.change_pct,
+  round_even((case when abs(p.change_pct) >= 1 then p.change_pct / 100 else p.change_pct end) * 100, 0) / 100
+    as change_pct2,
+  p.current_ticket_dol, p.new_ticket_dol, p.original_tkt_dol,
+  '_' || coalesce(cast(p.fashion_style_no as varchar), 'nan') || '_' || coalesce(cast(p.skn_no as varchar), 'nan') || '_'
+    as sql_self_prod_id2,
+  t.sql_shape, t.sql_fhs_count, v.sql_fhs_ws_count
+from paired p
+left join per_ticket t on t.sql_ticketid = p.sql_ticketid
+left join per_vendor v on v.sql_ticketid = p.sql_ticketid and v.dept_no = p.dept_no and v.mfg_no = p.mfg_no
+"""
