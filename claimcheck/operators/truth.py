@@ -190,3 +190,40 @@ from paired p
 left join per_ticket t on t.sql_ticketid = p.sql_ticketid
 left join per_vendor v on v.sql_ticketid = p.sql_ticketid and v.dept_no = p.dept_no and v.mfg_no = p.mfg_no
 """
+
+
+# Cost truth of the default run (cost changes created from 2026-11-02 on), expanded to the
+# items of each style and paired with the ticket rows listing them.
+COST_TRUTH_LINES_SQL = f"""
+with proj as ({TICKET_PROJECTION_SQL}),
+latest as ({LATEST_TICKETS_SQL}),
+csset as (select distinct cast(w as bigint) as cost_change from proj, unnest(ws_cs) as t(w)),
+bridge as (
+  select p.fs_ticketid, p.fs_uk, {_sql_trim('piece')} as worksheet
+  from proj p join latest l on l.id = p.fs_ticketid,
+       unnest(string_split(list_filter(l.custom_fields, lambda f: f.name = 'pcw_worksheet_details')[1].value, chr(10))) as t(piece)
+  where length({_sql_trim('piece')}) > 3),
+truth as (
+  select l.cost_change, l.dept_no, l.mfg_no, l.fashion_style_no, i.item_id, i.static_skn, i.upc, l.cost_at_req,
+    l.cost_amount_dol2, h.active_date, h.create_date, upper({_sql_trim('h.status')}) as cs_status
+  from cost_change_lines l
+  join cost_changes h on h.cost_change = l.cost_change
+  left join item_master i on i.fashion_style_number = l.fashion_style_no and i.department_number = l.dept_no
+    and i.manufacturer_number = l.mfg_no
+  where h.create_date >= date '2026-11-02' and l.cost_change in (select cost_change from csset)),
+paired as (
+  select b.fs_ticketid as cs_sql_ticketid, b.fs_uk, t.*
+  from truth t left join bridge b on cast(t.cost_change as varchar) = b.worksheet),
+per_ticket as (
+  select cs_sql_ticketid, count(*) as cs_sql_shape,
+    count(distinct fashion_style_no || '_' || dept_no || '_' || mfg_no) as cs_sql_fhs_count
+  from paired where cs_sql_ticketid is not null group by 1)
+select p.cs_sql_ticketid, p.fs_uk, p.cost_change, p.dept_no as cs_dept_no, p.mfg_no as cs_mfg_no,
+  p.fashion_style_no as cs_fashion_style_no, p.item_id as cs_item_id, p.static_skn as cs_static_skn, p.upc as cs_upc,
+  p.cost_at_req as cs_cost_at_req, p.cost_amount_dol2 as cs_cost_amount_dol2, p.active_date as cs_active_date,
+  p.create_date as cs_create_date, p.cs_status,
+  '_' || coalesce(cast(p.fashion_style_no as varchar), 'nan') || '_' || coalesce(cast(p.item_id as varchar), 'nan') || '_'
+    as cs_self_prod_id2,
+  t.cs_sql_shape, t.cs_sql_fhs_count
+from paired p left join per_ticket t on t.cs_sql_ticketid = p.cs_sql_ticketid
+"""
