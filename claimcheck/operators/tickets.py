@@ -254,8 +254,8 @@ def _sql_trim(text: str) -> str:
 _SQL_PCT_DIGITS = f"regexp_extract({_sql_field('percent_off')}, '(\\d+)', 1)"
 
 # Audit fields of every ticket row of the default run (tickets created after 2026-01-01,
-# key prefix 'run').
-TICKET_PROJECTION_SQL = f"""
+# key prefix 'run'), with the URL's last part the row's workbook is found by.
+TICKET_ROWS_SQL = f"""
 with latest as ({LATEST_TICKETS_SQL}),
 selected as (
   select * from latest
@@ -278,6 +278,7 @@ keyed as (
   from exploded),
 projected as (
   select 'run_' || id || '_' || last_part || '_' || lpad(rn::varchar, 8, '0') as fs_uk, id as fs_ticketid,
+    last_part as url_last_part,
     {_sql_field('po_agent_details')} as fs_po_agent, {_sql_field('audit_status_1')} as fs_audit_status,
     {_sql_field('cost_updates')} as fs_cost_updates,
     lower({_sql_trim(_sql_field('price_change_type'))}) as fs_price_change_type_cleaned,
@@ -299,3 +300,9 @@ select *, list_filter(ws_all, lambda w: cast(w as double) < {config.COST_CHANGE_
        else [] end as ws_cs
 from projected
 """
+
+TICKET_PROJECTION_SQL = f"""
+select fs_uk, fs_ticketid, fs_po_agent, fs_audit_status, fs_cost_updates, fs_price_change_type_cleaned,
+  fs_markdown_code, fs_effective_date, fs_cost_updates_req_flag, fs_percent_off2, ws_all, ws_pcw, ws_cs
+from ({TICKET_ROWS_SQL})
+"""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.operators.checks import excluded, failing_check_names, ticket_flag
+from claimcheck.operators.headers import CLAIM_LINES_SQL, HEADER_ROWS_SQL
+from claimcheck.operators.tickets import TICKET_ROWS_SQL
+from claimcheck.operators.truth import COST_TRUTH_LINES_SQL, PRICE_TRUTH_LINES_SQL
 
 TICKET_ATTRS = ["fs_po_agent", "fs_price_change_type_cleaned", "fs_markdown_code", "fs_cost_updates_req_flag",
                 "fs_ticket_ts"]
@@ -156,3 +159,135 @@ def exploded_summary(summary: DataFrame, audit: DataFrame) -> DataFrame:
         F.explode(skus).alias("sku"),
         text.alias("original_summary_text"),
     )
+
+
+# ---- DuckDB statement of the verdict, used as an independent check ---------------------------
+# Written from the stated rule of each step (ticket rows, claim lines, truth lines, the claim
+# to truth joins with the textual containment rule, the seventeen checks, gates and labels)
+# over the default run: tickets created after 2026-01-01, as_of 2027-01-01.
+_PERM, _REG, _CANCEL = "'perm markdown'", "'regular / regular'", "'markdown cancel'"
+_T = "fs_price_change_type_cleaned"
+
+
+def _R2(x: str) -> str:
+    return f"(round_even(({x}) * 100, 0) / 100)"
+
+
+_SQL_CHECKS = {
+    "sql_ws_status": "coalesce(upper(regexp_replace(sql_status, '^\\s+|\\s+$', '', 'g')) not in ('PROC', 'INC', 'VOID', 'FAIL'), true)",
+    "effective_date": "fs_effective_date = sql_effective_date",
+    "markdown_code": "fs_markdown_code = sql_req_reason_no",
+    "price_type_code": "(case when fs_markdown_code = 21 then 'Z' when fs_markdown_code in (22, 23, 24) then 'R' else 'Other' end) = sql_price_type_code",
+    "perc": f"case when {_T} = {_PERM} then {_R2('change_perc')} = {_R2('sql_change_pct2')} else true end",
+    "reg_price": f"case when {_T} = {_REG} then new_retail_price = sql_new_ticket_dol else true end",
+    "cancel_price": f"case when {_T} = {_CANCEL} then coalesce(new_retail_price, sql_original_tkt_dol) = sql_new_ticket_dol else true end",
+    "penny_price": f"case when fs_markdown_code = 24 then {_R2('sql_current_ticket_dol - sql_new_ticket_dol')} = 0.01::double else true end",
+    "reg_price_missing": f"{_T} in ({_REG}, {_CANCEL}) and sql_shape_orig > 0 and sql_original_tkt_dol is not null",
+    "pct_missing": f"{_T} = {_PERM} and sql_shape_orig > 0 and sql_change_pct is not null",
+    "fhs_dir": f"case when {_T} = {_PERM} then try_cast(fashion_style_number as bigint) = sql_fashion_style_number when {_T} in ({_REG}, {_CANCEL}) then contains(sql_self_prod_id2, self_prod_id2) end",
+    "fhs_count": "fs_count = sql_fhs_count",
+    "cs_active_date": "case when fs_cost_updates_req_flag then fs_effective_date = cs_active_date else true end",
+    "cs_fhs_count": "case when fs_cost_updates_req_flag then fs_count = cs_sql_fhs_count else true end",
+    "cs_status": "case when fs_cost_updates_req_flag then cs_status not in ('C', 'W') else true end",
+    "cs_costcng": f"case when fs_cost_updates_req_flag then abs({_R2('new_cost_price')} - {_R2('cs_cost_amount_dol2')}) < 0.0148 else true end",
+    "cs_dol_missing": "case when fs_cost_updates_req_flag then cs_sql_shape_orig > 0 and cs_cost_amount_dol2 is not null else true end",
+}
+_EXCL = {
+    "perm_penny": config.EXCLUDED_PERM_PENNY,
+    "perm_other": config.EXCLUDED_PERM_OTHER,
+    "regular": config.EXCLUDED_REGULAR,
+    "cancel": config.EXCLUDED_CANCEL,
+}
+def _sql_excluded(name):
+    conds = []
+    if name in _EXCL["perm_penny"]: conds.append(f"({_T} = {_PERM} and fs_markdown_code = 24)")
+    if name in _EXCL["perm_other"]: conds.append(f"({_T} = {_PERM} and fs_markdown_code <> 24)")
+    if name in _EXCL["regular"]: conds.append(f"{_T} = {_REG}")
+    if name in _EXCL["cancel"]: conds.append(f"{_T} = {_CANCEL}")
+    return " or ".join(conds) if conds else "false"
+_label = config.check_label
+
+_flags = ",\n    ".join(
+    f"case when sum(case when not c_{n} then 1 else 0 end) > 0 then 1 when sum(case when c_{n} then 1 else 0 end) > 0 then 0 end as f_{n}"
+    for n in _SQL_CHECKS)
+_passes = ",\n    ".join(
+    (f"case when not coalesce(fs_cost_updates_req_flag, false) then true else coalesce((case when {_sql_excluded(n)} then 0 else f_{n} end) = 0, false) end as pass_{n}"
+     if n == "cs_dol_missing" else
+     f"coalesce((case when {_sql_excluded(n)} then 0 else f_{n} end) = 0, false) as pass_{n}")
+    for n in _SQL_CHECKS)
+_pass_cols = ", ".join(f"pass_{n}" for n in _SQL_CHECKS)
+_failed = "concat_ws(' | ', " + ", ".join(f"case when not pass_{n} then '{_label(n)}' end" for n in _SQL_CHECKS) + ")"
+_passed = "concat_ws(' | ', " + ", ".join(f"case when pass_{n} then '{_label(n)}' end" for n in _SQL_CHECKS) + ")"
+_matched = " + ".join(f"pass_{n}::int" for n in _SQL_CHECKS)
+
+FULL_AUDIT_SQL = f"""
+with ticket_rows as ({TICKET_ROWS_SQL}),
+lines as ({CLAIM_LINES_SQL}),
+disc as ({HEADER_ROWS_SQL}),
+ready as (
+  select distinct try_cast(split_part(regexp_replace(file, 'fixed_', '', 'gi'), '_', 2) as bigint) as ticket_id,
+    try_cast(regexp_replace(split_part(regexp_replace(file, 'fixed_', '', 'gi'), '_', 3), '\\.xlsx$', '', 'i') as bigint) as attachment_id
+  from disc where found),
+audited_rows as (
+  select r.* from ticket_rows r
+  where {_T} in ({_PERM}, {_REG}, {_CANCEL})
+    and exists (select 1 from ready f where f.ticket_id = r.fs_ticketid and f.attachment_id = try_cast(r.url_last_part as bigint))),
+attached as (
+  select a.*, l.source_file, l.sheet_no, l.row_no, l.department_number, l.manufacturer_number, l.fashion_style_number,
+    l.static_skn, l.self_prod_id2, l.change_perc, l.new_retail_price, l.new_cost_price
+  from audited_rows a left join lines l on l.ticket_id = a.fs_ticketid and l.attachment_id = try_cast(a.url_last_part as bigint)),
+claim_counts as (
+  select fs_ticketid, count(row_no) as attach_shape,
+    count(distinct case when {_T} = {_PERM} then fashion_style_number || '_' || department_number || '_' || manufacturer_number
+                        else self_prod_id2 || '_' || department_number || '_' || manufacturer_number end) as fs_count
+  from attached group by fs_ticketid),
+claims as (select a.*, c.attach_shape, c.fs_count from attached a join claim_counts c on c.fs_ticketid = a.fs_ticketid),
+pcw as ({PRICE_TRUTH_LINES_SQL}),
+cs as ({COST_TRUTH_LINES_SQL}),
+with_price as (
+  select c.*, p.worksheet_no, p.fashion_style_number as sql_fashion_style_number, p.effective_date as sql_effective_date,
+    p.req_reason_no as sql_req_reason_no, p.price_type_code as sql_price_type_code, p.status as sql_status,
+    p.change_pct as sql_change_pct, p.change_pct2 as sql_change_pct2, p.current_ticket_dol as sql_current_ticket_dol,
+    p.new_ticket_dol as sql_new_ticket_dol, p.original_tkt_dol as sql_original_tkt_dol, p.sql_self_prod_id2,
+    p.sql_shape, p.sql_fhs_count
+  from claims c left join pcw p
+    on p.sql_ticketid = c.fs_ticketid and p.fs_uk = c.fs_uk
+   and p.department_number = try_cast(c.department_number as bigint)
+   and p.manufacturer_number = try_cast(c.manufacturer_number as bigint)
+   and ((c.{_T} = {_PERM} and try_cast(c.fashion_style_number as bigint) = p.fashion_style_number)
+     or (c.{_T} in ({_REG}, {_CANCEL}) and contains(p.sql_self_prod_id2, c.self_prod_id2)))),
+with_cost as (
+  select m.*, s.cost_change, s.cs_cost_amount_dol2, s.cs_active_date, s.cs_status, s.cs_sql_shape, s.cs_sql_fhs_count
+  from with_price m left join cs s
+    on m.fs_cost_updates_req_flag and s.cs_sql_ticketid = m.fs_ticketid and s.fs_uk = m.fs_uk
+   and s.cs_dept_no = try_cast(m.department_number as bigint) and s.cs_mfg_no = try_cast(m.manufacturer_number as bigint)
+   and ((m.{_T} = {_PERM} and try_cast(m.fashion_style_number as bigint) = s.cs_fashion_style_no)
+     or (m.{_T} in ({_REG}, {_CANCEL}) and contains(s.cs_self_prod_id2, m.self_prod_id2)))),
+line_audit as (
+  select *, max(coalesce(sql_shape, 0)) over (partition by fs_ticketid) as sql_shape_orig,
+    max(coalesce(cs_sql_shape, 0)) over (partition by fs_ticketid) as cs_sql_shape_orig
+  from with_cost),
+checked as (
+  select *, {", ".join(f"({e}) as c_{n}" for n, e in _SQL_CHECKS.items())}
+  from line_audit),
+per_ticket as (
+  select fs_ticketid,
+    bool_or(worksheet_no is not null and not (cs_sql_shape_orig > 0 and cost_change is null)) as eligible,
+    {_flags}
+  from checked group by fs_ticketid),
+attrs as (
+  select fs_ticketid, min(fs_po_agent) as fs_po_agent, min({_T}) as {_T}, min(fs_markdown_code) as fs_markdown_code,
+    bool_or(fs_cost_updates_req_flag) as fs_cost_updates_req_flag
+  from ticket_rows group by fs_ticketid),
+verdict as (
+  select p.fs_ticketid, a.fs_po_agent, a.{_T}, a.fs_markdown_code, a.fs_cost_updates_req_flag,
+    {_passes}
+  from per_ticket p join attrs a on a.fs_ticketid = p.fs_ticketid
+  where p.eligible)
+select fs_ticketid, fs_po_agent, {_T}, fs_markdown_code, fs_cost_updates_req_flag, {_pass_cols},
+  {" and ".join(f"pass_{n}" for n in _SQL_CHECKS)} as chk_all_flags_match,
+  ({_matched})::int as flags_count_matched, (17 - ({_matched}))::int as flags_count_failed,
+  case when {_failed} = '' then 'PASS' else {_failed} end as failed_reasons,
+  case when {_passed} = '' then 'NONE' else {_passed} end as pass_reasons
+from verdict
+"""
