@@ -220,7 +220,7 @@ _failed = "concat_ws(' | ', " + ", ".join(f"case when not pass_{n} then '{_label
 _passed = "concat_ws(' | ', " + ", ".join(f"case when pass_{n} then '{_label(n)}' end" for n in _SQL_CHECKS) + ")"
 _matched = " + ".join(f"pass_{n}::int" for n in _SQL_CHECKS)
 
-FULL_AUDIT_SQL = f"""
+_AUDIT_CHAIN = f"""
 with ticket_rows as ({TICKET_ROWS_SQL}),
 lines as ({CLAIM_LINES_SQL}),
 disc as ({HEADER_ROWS_SQL}),
@@ -249,7 +249,7 @@ with_price as (
     p.req_reason_no as sql_req_reason_no, p.price_type_code as sql_price_type_code, p.status as sql_status,
     p.change_pct as sql_change_pct, p.change_pct2 as sql_change_pct2, p.current_ticket_dol as sql_current_ticket_dol,
     p.new_ticket_dol as sql_new_ticket_dol, p.original_tkt_dol as sql_original_tkt_dol, p.sql_self_prod_id2,
-    p.sql_shape, p.sql_fhs_count
+    p.sql_shape, p.sql_fhs_count, p.skn_no as sql_skn_no
   from claims c left join pcw p
     on p.sql_ticketid = c.fs_ticketid and p.fs_uk = c.fs_uk
    and p.department_number = try_cast(c.department_number as bigint)
@@ -257,7 +257,7 @@ with_price as (
    and ((c.{_T} = {_PERM} and try_cast(c.fashion_style_number as bigint) = p.fashion_style_number)
      or (c.{_T} in ({_REG}, {_CANCEL}) and contains(p.sql_self_prod_id2, c.self_prod_id2)))),
 with_cost as (
-  select m.*, s.cost_change, s.cs_cost_amount_dol2, s.cs_active_date, s.cs_status, s.cs_sql_shape, s.cs_sql_fhs_count
+  select m.*, s.cost_change, s.cs_cost_amount_dol2, s.cs_active_date, s.cs_status, s.cs_sql_shape, s.cs_sql_fhs_count, s.cs_fashion_style_no, s.cs_item_id
   from with_price m left join cs s
     on m.fs_cost_updates_req_flag and s.cs_sql_ticketid = m.fs_ticketid and s.fs_uk = m.fs_uk
    and s.cs_dept_no = try_cast(m.department_number as bigint) and s.cs_mfg_no = try_cast(m.manufacturer_number as bigint)
@@ -265,12 +265,15 @@ with_cost as (
      or (m.{_T} in ({_REG}, {_CANCEL}) and contains(s.cs_self_prod_id2, m.self_prod_id2)))),
 line_audit as (
   select *, max(coalesce(sql_shape, 0)) over (partition by fs_ticketid) as sql_shape_orig,
-    max(coalesce(cs_sql_shape, 0)) over (partition by fs_ticketid) as cs_sql_shape_orig
+    max(coalesce(cs_sql_shape, 0)) over (partition by fs_ticketid) as cs_sql_shape_orig,
+    count(*) over (partition by fs_ticketid) as ticket_shape
   from with_cost),
 checked as (
   select *, {", ".join(f"({e}) as c_{n}" for n, e in _SQL_CHECKS.items())}
   from line_audit),
-per_ticket as (
+"""
+
+FULL_AUDIT_SQL = _AUDIT_CHAIN + f"""per_ticket as (
   select fs_ticketid,
     bool_or(worksheet_no is not null and not (cs_sql_shape_orig > 0 and cost_change is null)) as eligible,
     {_flags}
@@ -291,3 +294,21 @@ select fs_ticketid, fs_po_agent, {_T}, fs_markdown_code, fs_cost_updates_req_fla
   case when {_passed} = '' then 'NONE' else {_passed} end as pass_reasons
 from verdict
 """
+
+LINE_AUDIT_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + """
+select fs_uk, fs_ticketid, source_file, sheet_no, row_no, worksheet_no, cost_change, sql_fashion_style_number,
+  sql_skn_no, cs_fashion_style_no, cs_item_id, sql_shape_orig, cs_sql_shape_orig, attach_shape, fs_count, ticket_shape
+from line_audit
+"""
+
+_COUNT_STRUCTS = ", ".join(f"{{'check_name': '{n}', 'v': c_{n}}}" for n in _SQL_CHECKS)
+
+CHECK_COUNTS_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + f"""
+, long as (select fs_ticketid, unnest([{_COUNT_STRUCTS}], recursive := true) from checked)
+select fs_ticketid, check_name,
+  count(*) filter (where v)::bigint as matches, count(*) filter (where not v)::bigint as mismatches,
+  count(*) filter (where v is null)::bigint as nulls,
+  case when count(*) filter (where not v) > 0 then 1 when count(*) filter (where v) > 0 then 0 end::int as flag
+from long group by fs_ticketid, check_name
+"""
+
