@@ -312,3 +312,60 @@ select fs_ticketid, check_name,
 from long group by fs_ticketid, check_name
 """
 
+
+_ATTRS = f"""
+, attrs as (
+  select fs_ticketid, min(fs_po_agent) as fs_po_agent, min({_T}) as {_T}, min(fs_markdown_code) as fs_markdown_code,
+    bool_or(fs_cost_updates_req_flag) as fs_cost_updates_req_flag
+  from ticket_rows group by fs_ticketid)"""
+
+
+def _sql_list(names: list[str]) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+_EXCLUDED_BY_NAME = (
+    f"(({_T} = {_PERM} and fs_markdown_code = 24 and check_name in ({_sql_list(config.EXCLUDED_PERM_PENNY)}))"
+    f" or ({_T} = {_PERM} and fs_markdown_code <> 24 and check_name in ({_sql_list(config.EXCLUDED_PERM_OTHER)}))"
+    f" or ({_T} = {_REG} and check_name in ({_sql_list(config.EXCLUDED_REGULAR)}))"
+    f" or ({_T} = {_CANCEL} and check_name in ({_sql_list(config.EXCLUDED_CANCEL)})))"
+)
+
+_GATED = CHECK_COUNTS_SQL.replace("\nselect fs_ticketid, check_name,", ", counts as (\nselect fs_ticketid, check_name,") + ")" + _ATTRS + f"""
+, gated as (
+  select c.fs_ticketid, c.check_name, c.flag, coalesce({_EXCLUDED_BY_NAME}, false) as excluded
+  from counts c join attrs a on a.fs_ticketid = c.fs_ticketid)"""
+
+GATE_CHECKS_SQL = _GATED + """
+select fs_ticketid, check_name, flag, excluded, case when excluded then 0 else flag end as gated_flag from gated
+"""
+
+_LONG_LINES = ", ".join(f"{{'check_name': '{n}', 'v': c_{n}}}" for n in _SQL_CHECKS)
+
+FAILING_LINES_SQL = _GATED + f"""
+, line_long as (
+  select fs_ticketid, fs_uk, source_file, sheet_no, row_no, worksheet_no, cost_change,
+    unnest([{_LONG_LINES}], recursive := true)
+  from checked)
+select l.fs_ticketid, l.check_name, l.fs_uk, l.source_file, l.sheet_no, l.row_no, l.worksheet_no, l.cost_change
+from line_long l join gated g on g.fs_ticketid = l.fs_ticketid and g.check_name = l.check_name
+where g.flag = 1 and not g.excluded and l.v = false
+"""
+
+NO_DATA_TICKETS_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + _ATTRS + f"""
+, shapes as (select distinct fs_ticketid, sql_shape_orig, cs_sql_shape_orig from line_audit)
+select s.fs_ticketid, a.fs_po_agent, a.{_T}, a.fs_markdown_code, a.fs_cost_updates_req_flag,
+  s.sql_shape_orig = 0 as no_price_truth,
+  coalesce(a.fs_cost_updates_req_flag, false) and s.cs_sql_shape_orig = 0 as no_cost_truth,
+  true as chk_all_flags_match
+from shapes s join attrs a on a.fs_ticketid = s.fs_ticketid
+where s.sql_shape_orig = 0 or (coalesce(a.fs_cost_updates_req_flag, false) and s.cs_sql_shape_orig = 0)
+"""
+
+JOIN_ATTACH_PCW_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + """
+, price_shapes as (
+  select *, max(coalesce(sql_shape, 0)) over (partition by fs_ticketid) as sql_shape_orig from with_price)
+select fs_uk, fs_ticketid, source_file, sheet_no, row_no, worksheet_no, sql_fashion_style_number, sql_skn_no,
+  worksheet_no is not null as sql_not_missing, sql_shape_orig, sql_shape_orig > 0 as sql_exists
+from price_shapes
+"""
