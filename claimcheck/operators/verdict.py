@@ -249,7 +249,8 @@ with_price as (
     p.req_reason_no as sql_req_reason_no, p.price_type_code as sql_price_type_code, p.status as sql_status,
     p.change_pct as sql_change_pct, p.change_pct2 as sql_change_pct2, p.current_ticket_dol as sql_current_ticket_dol,
     p.new_ticket_dol as sql_new_ticket_dol, p.original_tkt_dol as sql_original_tkt_dol, p.sql_self_prod_id2,
-    p.sql_shape, p.sql_fhs_count, p.skn_no as sql_skn_no
+    p.sql_shape, p.sql_fhs_count, p.skn_no as sql_skn_no,
+    p.department_number as sql_department_number, p.manufacturer_number as sql_manufacturer_number
   from claims c left join pcw p
     on p.sql_ticketid = c.fs_ticketid and p.fs_uk = c.fs_uk
    and p.department_number = try_cast(c.department_number as bigint)
@@ -257,7 +258,7 @@ with_price as (
    and ((c.{_T} = {_PERM} and try_cast(c.fashion_style_number as bigint) = p.fashion_style_number)
      or (c.{_T} in ({_REG}, {_CANCEL}) and contains(p.sql_self_prod_id2, c.self_prod_id2)))),
 with_cost as (
-  select m.*, s.cost_change, s.cs_cost_amount_dol2, s.cs_active_date, s.cs_status, s.cs_sql_shape, s.cs_sql_fhs_count, s.cs_fashion_style_no, s.cs_item_id
+  select m.*, s.cost_change, s.cs_cost_amount_dol2, s.cs_active_date, s.cs_status, s.cs_sql_shape, s.cs_sql_fhs_count, s.cs_fashion_style_no, s.cs_item_id, s.cs_dept_no, s.cs_mfg_no
   from with_price m left join cs s
     on m.fs_cost_updates_req_flag and s.cs_sql_ticketid = m.fs_ticketid and s.fs_uk = m.fs_uk
    and s.cs_dept_no = try_cast(m.department_number as bigint) and s.cs_mfg_no = try_cast(m.manufacturer_number as bigint)
@@ -369,3 +370,80 @@ select fs_uk, fs_ticketid, source_file, sheet_no, row_no, worksheet_no, sql_fash
   worksheet_no is not null as sql_not_missing, sql_shape_orig, sql_shape_orig > 0 as sql_exists
 from price_shapes
 """
+
+_WS_BY_VENDOR = """
+, ws_by_vendor as (
+  select fs_ticketid, 'pcw' as side, sql_department_number as department_number,
+    sql_manufacturer_number as manufacturer_number,
+    string_agg(distinct worksheet_no::varchar, ', ' order by worksheet_no::varchar) as worksheets
+  from line_audit
+  where sql_department_number is not null and sql_manufacturer_number is not null and worksheet_no is not null
+  group by all
+  union all
+  select fs_ticketid, 'cs', cs_dept_no, cs_mfg_no,
+    string_agg(distinct cost_change::varchar, ', ' order by cost_change::varchar)
+  from line_audit
+  where cs_dept_no is not null and cs_mfg_no is not null and cost_change is not null
+  group by all)"""
+
+WS_BY_VENDOR_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + _WS_BY_VENDOR + """
+select fs_ticketid, side, department_number, manufacturer_number, worksheets from ws_by_vendor
+"""
+
+_MISSING = "contains(check_name, 'missing')"
+_COST = "starts_with(check_name, 'cs_')"
+
+CHECK_SUMMARY_SQL = _GATED + _WS_BY_VENDOR + f"""
+, checked_long as (select *, unnest([{_LONG_LINES}], recursive := true) from checked)
+, failing as (
+  select l.* from checked_long l join gated g on g.fs_ticketid = l.fs_ticketid and g.check_name = l.check_name
+  where g.flag = 1 and not g.excluded and l.v = false)
+, parts as (
+  select fs_ticketid, check_name,
+    case when {_MISSING} then coalesce(department_number, 'nan')
+         when {_COST} then coalesce(cs_dept_no::varchar, 'nan')
+         else coalesce(sql_department_number::varchar, 'nan') end as dept,
+    case when {_MISSING} then try_cast(department_number as bigint) when {_COST} then cs_dept_no
+         else sql_department_number end as dept_num,
+    case when {_MISSING} then try_cast(manufacturer_number as bigint) when {_COST} then cs_mfg_no
+         else sql_manufacturer_number end as mfg_num,
+    coalesce(fashion_style_number, 'nan') as style,
+    case when {_COST} then cost_change else worksheet_no end as ws_no
+  from failing)
+, grouped as (
+  select fs_ticketid, check_name, dept, dept_num, mfg_num, coalesce(mfg_num, 0) as mfg,
+    list_sort(list_distinct(list(style))) as styles,
+    string_agg(distinct ws_no::varchar, ', ' order by ws_no::varchar) as own_ws
+  from parts group by fs_ticketid, check_name, dept, dept_num, mfg_num)
+, placed as (
+  select g.*, case when {_MISSING} then w.worksheets else nullif(g.own_ws, '') end as ws_text
+  from grouped g left join ws_by_vendor w
+    on {_MISSING} and w.fs_ticketid = g.fs_ticketid
+   and w.side = (case when {_COST} then 'cs' else 'pcw' end)
+   and w.department_number = g.dept_num and w.manufacturer_number = g.mfg_num)
+select fs_ticketid, check_name, coalesce(ws_text, '{config.NO_WORKSHEET}') as ws, dept, mfg, styles,
+  len(styles)::int as style_count,
+  'WS:' || coalesce(ws_text, '{config.NO_WORKSHEET}') || '_DEPT:' || dept || '_MFG:' || mfg || '_Styles:' || len(styles)
+    || '(' || array_to_string(styles, ', ') || ')' as summary_text
+from placed
+"""
+
+JOIN_TICKET_ATTACH_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + f"""
+, vendor_counts as (
+  select fs_ticketid, department_number, manufacturer_number,
+    count(distinct case when {_T} = {_PERM} then fashion_style_number else self_prod_id2 end) as fs_count_ws
+  from claims group by all)
+, perc_lists as (
+  select fs_ticketid, list_sort(list_distinct(list(change_perc) filter (where change_perc is not null))) as percs
+  from claims group by fs_ticketid)
+select c.fs_uk, c.fs_ticketid, c.source_file, c.sheet_no, c.row_no, c.department_number, c.manufacturer_number,
+  c.fashion_style_number, c.self_prod_id2, c.change_perc,
+  coalesce({_R2('c.change_perc')}, {_R2('c.fs_percent_off2')}) as change_perc2,
+  c.new_retail_price, c.new_cost_price, c.attach_shape,
+  case when len(p.percs) > 0 then p.percs end as attach_perc_list, c.fs_count, v.fs_count_ws
+from claims c
+join perc_lists p on p.fs_ticketid = c.fs_ticketid
+left join vendor_counts v on v.fs_ticketid = c.fs_ticketid
+  and v.department_number is not distinct from c.department_number
+  and v.manufacturer_number is not distinct from c.manufacturer_number
+"""
