@@ -447,3 +447,19 @@ left join vendor_counts v on v.fs_ticketid = c.fs_ticketid
   and v.department_number is not distinct from c.department_number
   and v.manufacturer_number is not distinct from c.manufacturer_number
 """
+
+JOIN_ATTACH_CS_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + f"""
+, cost_pairs as (
+  select c.fs_uk, c.fs_ticketid, c.source_file, c.sheet_no, c.row_no, s.cost_change, s.cs_fashion_style_no,
+    s.cs_item_id, s.cs_sql_shape
+  from claims c left join cs s
+    on c.fs_cost_updates_req_flag and s.cs_sql_ticketid = c.fs_ticketid and s.fs_uk = c.fs_uk
+   and s.cs_dept_no = try_cast(c.department_number as bigint) and s.cs_mfg_no = try_cast(c.manufacturer_number as bigint)
+   and ((c.{_T} = {_PERM} and try_cast(c.fashion_style_number as bigint) = s.cs_fashion_style_no)
+     or (c.{_T} in ({_REG}, {_CANCEL}) and contains(s.cs_self_prod_id2, c.self_prod_id2))))
+, cost_shapes as (
+  select *, max(coalesce(cs_sql_shape, 0)) over (partition by fs_ticketid) as cs_sql_shape_orig from cost_pairs)
+select fs_uk, fs_ticketid, source_file, sheet_no, row_no, cost_change, cs_fashion_style_no, cs_item_id,
+  cost_change is not null as cs_sql_not_missing, cs_sql_shape_orig, cs_sql_shape_orig > 0 as cs_sql_exists
+from cost_shapes
+"""
