@@ -463,3 +463,40 @@ select fs_uk, fs_ticketid, source_file, sheet_no, row_no, cost_change, cs_fashio
   cost_change is not null as cs_sql_not_missing, cs_sql_shape_orig, cs_sql_shape_orig > 0 as cs_sql_exists
 from cost_shapes
 """
+
+
+def _cte_body(sql: str, name: str, next_marker: str) -> str:
+    """Text of the last CTE ``name`` (from 'name as (' up to ``next_marker``) inside ``sql``."""
+    start = sql.rindex(f"{name} as (")
+    return sql[start:sql.index(next_marker, start)].rstrip().rstrip(",")
+
+
+_AUDIT_SELECT = FULL_AUDIT_SQL[FULL_AUDIT_SQL.index("\nselect fs_ticketid, fs_po_agent"):]
+_SUMMARY_SELECT = CHECK_SUMMARY_SQL[CHECK_SUMMARY_SQL.index("\nselect fs_ticketid, check_name, coalesce(ws_text"):]
+_SUMMARY_PATTERN_SQL = r"^WS:(\d+)_DEPT:(\d+)_MFG:(\d+)_Styles:(\d+)\((.*)\)$"
+_FAILED_NAMES = ", ".join(f"case when not pass_{n} then '{n}' end" for n in _SQL_CHECKS)
+
+EXPLODED_SUMMARY_SQL = CHECK_SUMMARY_SQL[:CHECK_SUMMARY_SQL.index("\nselect fs_ticketid, check_name, coalesce(ws_text")] + f"""
+, summary as ({_SUMMARY_SELECT})
+, {_cte_body(FULL_AUDIT_SQL, "per_ticket", "attrs as (")}
+, {_cte_body(FULL_AUDIT_SQL, "verdict", _AUDIT_SELECT)}
+, audit as ({_AUDIT_SELECT})
+, failed_checks as (
+  select fs_ticketid, fs_po_agent, {_T}, check_name
+  from audit, unnest(list_filter([{_FAILED_NAMES}], lambda x: x is not null)) as t(check_name))
+, kept as (
+  select s.*, f.fs_po_agent, f.{_T}
+  from summary s join failed_checks f on f.fs_ticketid = s.fs_ticketid and f.check_name = s.check_name
+  where regexp_full_match(s.summary_text, '{_SUMMARY_PATTERN_SQL}'))
+select fs_ticketid, fs_po_agent, {_T},
+  case when ends_with(check_name, 'missing') then 'chk_' || check_name || '_summary'
+       else 'chk_' || check_name || '_mismatch_summary' end as summary_key,
+  cast(regexp_extract(summary_text, '{_SUMMARY_PATTERN_SQL}', 1) as bigint) as ws,
+  cast(regexp_extract(summary_text, '{_SUMMARY_PATTERN_SQL}', 2) as bigint) as dept,
+  cast(regexp_extract(summary_text, '{_SUMMARY_PATTERN_SQL}', 3) as bigint) as mfg,
+  cast(regexp_extract(summary_text, '{_SUMMARY_PATTERN_SQL}', 4) as integer) as style_count,
+  unnest(list_filter(string_split(regexp_replace(regexp_extract(summary_text, '{_SUMMARY_PATTERN_SQL}', 5),
+                                                 '\\s', '', 'g'), ','), lambda x: x <> '')) as sku,
+  summary_text as original_summary_text
+from kept
+"""
