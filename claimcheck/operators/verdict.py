@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimcheck import config
 from claimcheck.operators.checks import excluded, failing_check_names, ticket_flag
 from claimcheck.operators.headers import CLAIM_LINES_SQL, HEADER_ROWS_SQL
-from claimcheck.operators.tickets import TICKET_ROWS_SQL
+from claimcheck.operators.tickets import LATEST_TICKETS_SQL, TICKET_ROWS_SQL
 from claimcheck.operators.truth import COST_TRUTH_LINES_SQL, PRICE_TRUTH_LINES_SQL
 
 TICKET_ATTRS = ["fs_po_agent", "fs_price_change_type_cleaned", "fs_markdown_code", "fs_cost_updates_req_flag",
@@ -500,3 +500,48 @@ select fs_ticketid, fs_po_agent, {_T},
   summary_text as original_summary_text
 from kept
 """
+
+WORKSHEET_SET_SQL = f"""
+with ticket_rows as ({TICKET_ROWS_SQL})
+select distinct cast(w as bigint) as worksheet_no, 'pcw' as kind from ticket_rows, unnest(ws_pcw) as t(w)
+union
+select distinct cast(w as bigint), 'cs' from ticket_rows, unnest(ws_cs) as t(w)
+"""
+
+_TRIM_PIECE = "regexp_replace(piece, '^\\s+|\\s+$', '', 'g')"
+
+TICKET_WORKSHEET_BRIDGE_SQL = f"""
+with ticket_rows as ({TICKET_ROWS_SQL}),
+latest as ({LATEST_TICKETS_SQL})
+select r.fs_ticketid, r.fs_uk, {_TRIM_PIECE} as worksheet
+from ticket_rows r join latest l on l.id = r.fs_ticketid,
+     unnest(string_split(list_filter(l.custom_fields, lambda f: f.name = 'pcw_worksheet_details')[1].value, chr(10)))
+       as t(piece)
+where length({_TRIM_PIECE}) > 3
+"""
+
+MISSING_TRUTH_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + """
+, per_ticket as (
+  select fs_ticketid, max(attach_shape) as attach_shape, count(*) filter (where worksheet_no is null) as sql_missing_ct,
+    max(sql_shape_orig) as sql_shape_orig, max(cs_sql_shape_orig) as cs_sql_shape_orig
+  from line_audit group by fs_ticketid)
+select fs_ticketid, attach_shape, sql_missing_ct, sql_missing_ct = attach_shape as full_sql_missing,
+  sql_shape_orig > 0 and sql_missing_ct > 0 as partial_sql_missing, sql_shape_orig > 0 as sql_exists,
+  cs_sql_shape_orig > 0 as cs_exists
+from per_ticket
+"""
+
+ISSUE_LOG_SQL = f"""
+with disc as ({HEADER_ROWS_SQL}),
+latest as ({LATEST_TICKETS_SQL}),
+files as (
+  select file, found, missing,
+    try_cast(split_part(regexp_replace(file, 'fixed_', '', 'gi'), '_', 2) as bigint) as ticket_id
+  from disc)
+select f.file, f.ticket_id, case when f.ticket_id is null then 'bad file name' else 'schema mismatch' end as reason,
+  f.missing, len(f.missing)::int as missing_count,
+  list_filter(l.custom_fields, lambda x: x.name = 'audit_agent')[1].value as audit_agent
+from files f left join latest l on l.id = f.ticket_id
+where not f.found or f.ticket_id is null
+order by missing_count desc, f.file
+"""
