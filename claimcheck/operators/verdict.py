@@ -545,3 +545,31 @@ from files f left join latest l on l.id = f.ticket_id
 where not f.found or f.ticket_id is null
 order by missing_count desc, f.file
 """
+
+_WORD = "regexp_replace(string_split(special_instructions, ' ')[{i}], '^\\s+|\\s+$', '', 'g')"
+
+INSTRUCTION_PARTS_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + f"""
+, parts as (
+  select sql_ticketid, {_WORD.format(i=1)} as brand, {_WORD.format(i=-1)} as agent
+  from pcw where sql_ticketid is not null)
+select sql_ticketid,
+  coalesce(string_agg(distinct brand, ', ' order by brand) filter (where brand <> ''), '') as brand_list,
+  coalesce(string_agg(distinct agent, ', ' order by agent) filter (where agent <> ''), '') as agent_list
+from parts group by sql_ticketid
+"""
+
+
+def _null_first_list(column: str, kind: str) -> str:
+    values = f"list_sort(list_distinct(list({column})))"
+    return (f"case when bool_or({column} is null) then list_concat([NULL]::{kind}[], {values}) "
+            f"else {values} end")
+
+
+TRUTH_UNIQUE_LISTS_SQL = _AUDIT_CHAIN.rstrip().rstrip(",") + f"""
+select sql_ticketid, {_null_first_list('status', 'varchar')} as statuses,
+  {_null_first_list('price_type_code', 'varchar')} as price_types,
+  {_null_first_list('special_instructions', 'varchar')} as instructions,
+  {_null_first_list('req_reason_no', 'bigint')} as reasons,
+  {_null_first_list('change_pct2', 'double')} as percents
+from pcw where sql_ticketid is not null group by sql_ticketid
+"""
