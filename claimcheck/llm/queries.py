@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from claimcheck.llm.chat_format import chat_windows, loss_text, window_turns
 from claimcheck.llm.exact_dedup import exact_duplicates
 from claimcheck.llm.html_extract import extract_main_text
+from claimcheck.llm.line_dedup import duplicate_lines
 from claimcheck.llm.mixing import mix_sources
+from claimcheck.llm.ngram_join import ngram_groups
 from claimcheck.llm.packing import pack_documents
 from claimcheck.llm.repetition import repetition_rules
 from claimcheck.llm.secret_scan import FORMATS, KINDS, find_secrets
@@ -68,3 +70,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 on their three-word shingles."""
+    return ngram_groups(table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that equal or resemble a line kept elsewhere."""
+    return duplicate_lines(table(spark, tables_dir, "documents"))

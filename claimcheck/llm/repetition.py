@@ -96,3 +96,14 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     names=[id_col, *longs, "base_failed", "kept", *shares])
 
     return docs.select(docs[id_col], docs[text_col].alias("text")).mapInArrow(run, schema)
+
+
+def without_repetitive(docs: DataFrame, text_col: str = "text", most_repeated: dict[int, float] = MOST_REPEATED,
+                       most_in_lines: float = MOST_IN_REPEATED_LINES) -> DataFrame:
+    """The rows of ``docs`` whose texts pass ``repetition_rules``, with all their columns and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text_col):
+                yield part.filter(pa.array(measure(part.column(text_col), most_repeated, most_in_lines)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
