@@ -14,14 +14,18 @@ from claimcheck.llm.words import LOWER, mix, slices, text_bytes, windows, words
 
 COUNTERS = 16  # bits; frequent n-grams are told by 2 ** COUNTERS counters, whatever the corpus size
 SKETCH_WORDS = 8
+# For every EXTRA n-grams of a set its prefix is one longer, and similar sets share one token more.
+EXTRA = 64
 BLOCK_TOKENS = 4 << 20
 MARKS = 18  # bits of the table that tells which texts a second reading needs
 
 
 def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 64-bit n-gram hashes of every text, and the n + 1 offsets between texts.
+    """Distinct n-gram hashes of every text, and the offsets between texts.
 
-    A text with fewer than ``n`` words has its whole word sequence as its only n-gram.
+    The lowest 16 of the 64 bits are 0: a text's number takes their place while one plain sort
+    puts all texts' hashes in order. A text with fewer than ``n`` words has its whole word sequence
+    as its only n-gram.
     """
     data, offsets = text_bytes(column)
     w = words(LOWER[data], offsets)
@@ -32,11 +36,9 @@ def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         short, first = windows(w, length)
         whole = count[w.text[first]] == length
         value, text = np.concatenate([value, short[whole]]), np.concatenate([text, w.text[first[whole]]])
-    order = np.lexsort((value, text))
-    value, text = value[order], text[order]
-    new = np.ones(len(value), bool)
-    new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
-    return value[new], np.searchsorted(text[new], np.arange(len(offsets)))
+    value = np.sort(text.astype(np.uint64) << np.uint64(48) | value >> np.uint64(16))
+    value = value[np.append(True, value[1:] != value[:-1])[:len(value)]]
+    return value << np.uint64(16), np.searchsorted(value, np.arange(len(offsets), dtype=np.uint64) << np.uint64(48))
 
 
 def needed_overlap(a, b, percent: int):
@@ -81,13 +83,13 @@ def ordered_sets(docs: DataFrame, n: int, classes: np.ndarray) -> DataFrame:
     def of_slice(part: pa.RecordBatch) -> pa.RecordBatch:
         value, bounds = ngram_sets(part.column("text"), n)
         size = np.diff(bounds)
-        text = np.repeat(np.arange(len(size)), size)
-        kind = classes[(value >> np.uint64(64 - COUNTERS)).astype(np.int64)]
-        value = mix(value)[np.lexsort((mix(value), kind, text))]
-        node = _node(value, bounds)
+        text = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+        kind = classes[(value >> np.uint64(64 - COUNTERS)).astype(np.int64)].astype(np.uint64)
+        node, value = _node(mix(value), bounds), mix(value)
+        value = np.sort(text << np.uint64(48) | kind << np.uint64(44) | value >> np.uint64(20)) << np.uint64(16)
         _, first = np.unique(node, return_index=True)
         first = np.sort(first[size[first] > 0])
-        tokens = (value >> np.uint64(32)).astype(np.uint32)
+        tokens = (mix(value) >> np.uint64(32)).astype(np.uint32)
         return pa.RecordBatch.from_arrays([
             pa.array(node[first]), pa.array(size[first], pa.int32()), pa.array(value[bounds[first]].view(np.int64)),
             pa.array([tokens[a:b].tobytes() for a, b in zip(bounds[first], bounds[first + 1])], pa.binary())],
@@ -159,7 +161,7 @@ def join_blocks(sets: DataFrame, percent: int) -> DataFrame:
         for t in tokens:
             bits = np.bincount(mix(t.astype(np.uint64)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
             sketch.append(np.packbits(bits.astype(np.uint8)).tobytes())
-        prefix = [t[:len(t) - -(-percent * len(t) // 100) + 1].view(np.int32) for t in tokens]
+        prefix = [t[:len(t) - -(-percent * len(t) // 100) + 1 + len(t) // EXTRA].view(np.int32) for t in tokens]
         block = int(mix(np.array([key[0]], np.int64).view(np.uint64) + np.uint64(number)).view(np.int64)[0])
         node = np.array(node)
         return pa.RecordBatch.from_arrays(
@@ -203,11 +205,32 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
-def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def nearest(a: np.ndarray, b: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Of edges between groups ``a`` and ``b``, those of a spanning forest that differ least."""
+    order = np.argsort(differ, kind="stable")
+    names, ends = np.unique(np.concatenate([a[order], b[order]]), return_inverse=True)
+    ends = np.sort(ends.reshape(2, -1), 0)
+    _, first = np.unique(ends[0] * len(names) + ends[1], return_index=True)
+    parent, kept = list(range(len(names))), []
+    for k in np.sort(first).tolist():
+        x, y = int(ends[0, k]), int(ends[1, k])
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        while parent[y] != y:
+            parent[y] = y = parent[parent[y]]
+        if x != y:
+            parent[x] = y
+            kept.append(k)
+    return order[kept]
+
+
+def candidates(batches: Iterator[pa.RecordBatch], percent: int, sure: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in one token's list that size, position and sketch allow to be similar.
 
     Lists are in order of size. Each set is compared with those behind it, one place further in
     every step, and stops at the first that is too large, so the rest of the list is skipped.
+    ``least`` is the number of lists in which a similar pair must be found. With ``sure``, only pairs come that the
+    sketch can judge, and of these no more than it takes to join their groups.
     """
     held = None
     for batch in batches:
@@ -229,10 +252,16 @@ def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
             open_pair = np.flatnonzero((j >= old) & (group[i] != group[j]) & (block[i] != block[j]) & (most >= need))
             a, b = i[open_pair], j[open_pair]
             differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
-            near = differ <= size[a] + size[b] - 2 * need[open_pair]
-            found.append(np.stack([node[a[near]], node[b[near]]]))
-        pair = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1) if found else np.zeros((2, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
+            most = size[a] + size[b] - 2 * need[open_pair]
+            near = (differ <= most) & (not sure or most < 16 * SKETCH_WORDS)
+            found.append(np.stack([a[near], b[near], differ[near]]))
+        a, b, differ = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
+        if sure:
+            best = nearest(group[a], group[b], differ)
+            a, b = a[best], b[best]
+        least = 1 + np.minimum(size[a], size[b]) // EXTRA
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b])), pa.array(least)], names=["a", "b", "least"])
         if len(token):
             held = batch.filter(pa.array((token == token[-1]) & (100 * size >= percent * size[-1])))
 
@@ -264,18 +293,23 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     labels = _map(docs, "id bigint, node bigint, size bigint", label).checkpoint()
     blocks = join_blocks(ordered_sets(docs.select("text"), n, classes), percent).checkpoint()
     first_links = blocks.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    groups = components(first_links).checkpoint()
-
     shared = blocks.select(F.posexplode("prefix").alias("place", "token"), "node", "block").select("token", "place", "node", "block")
     shared = shared.repartition("token").sortWithinPartitions("token").mapInArrow(
         shared_only, "token int, place int, node bigint, block bigint")
-    lists = shared.groupBy("node", "block").agg(F.collect_list(F.struct("token", "place")).alias("at")).join(
-        blocks.select("node", "block", "size", "sketch"), ["node", "block"]).join(groups, "node", "left")
-    lists = lists.select(F.explode("at").alias("at"), "size", "node", F.coalesce("component", "node").alias("component"), "block", "sketch")
-    pairs = lists.select("at.token", "at.place", "size", "node", "component", "block", "sketch").repartition("token").sortWithinPartitions(
-        "token", "size", "node").mapInArrow(lambda b: candidates(b, percent), "a bigint, b bigint").distinct().checkpoint()
+    held = shared.groupBy("node", "block").agg(F.collect_list(F.struct("token", "place")).alias("at")).checkpoint()
+    sketches = blocks.select("node", "block", "size", "sketch")
+    links = first_links
+    # The first search joins groups by their closest sets; the second tries all pairs still apart.
+    for sure in (True, False):
+        lists = held.join(sketches, ["node", "block"]).join(components(links), "node", "left").select(
+            F.explode("at").alias("at"), "size", "node", F.coalesce("component", "node").alias("component"), "block", "sketch")
+        lists = lists.select("at.token", "at.place", "size", "node", "component", "block", "sketch").repartition("token")
+        pairs = lists.sortWithinPartitions("token", "size", "node").mapInArrow(
+            lambda b, sure=sure: candidates(b, percent, sure), "a bigint, b bigint, least bigint")
+        pairs = pairs.groupBy("a", "b").agg(F.count("least").alias("common"), F.max("least").alias("least")).where(
+            F.lit(sure) | (F.col("common") >= F.col("least"))).select("a", "b").checkpoint()
+        links = links.unionByName(similar_pairs(docs, labels, pairs, n, percent)).checkpoint()
 
-    links = first_links.unionByName(similar_pairs(docs, labels, pairs, n, percent))
     groups = components(links)
     firsts = labels.where("node is not null").groupBy("node").agg(F.min("id").alias("first"))
     groups = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

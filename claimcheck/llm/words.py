@@ -46,12 +46,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``most_bytes`` of text each (one row at least)."""
+    """Cut a batch into runs of at most 2 ** 15 rows and about ``most_bytes`` of text (one row at least)."""
     ends = text_bytes(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(ends, ends[start] + most_bytes, side="right")) - 1
-        stop = min(max(stop, start + 1), batch.num_rows)
+        stop = min(max(stop, start + 1), start + (1 << 15), batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
 
