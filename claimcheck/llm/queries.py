@@ -14,6 +14,7 @@ from claimcheck.llm.ngram_join import ngram_groups
 from claimcheck.llm.packing import pack_documents
 from claimcheck.llm.repetition import repetition_rules
 from claimcheck.llm.secret_scan import FORMATS, KINDS, find_secrets
+from claimcheck.llm.substring_dedup import remove_repeats
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +81,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of every document that equal or resemble a line kept elsewhere."""
     return duplicate_lines(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 50 bytes that an earlier one holds."""
+    return remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
