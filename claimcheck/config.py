@@ -104,8 +104,3 @@ def check_label(name: str) -> str:
     """Readable label of a check in the verdict reasons."""
     words = name.upper().replace("_", " ")
     return f"{words} TKT FLAG" if name.endswith("missing") else f"{words} MISMATCH TKT FLAG"
-
-
-def summary_key(name: str) -> str:
-    """Name of the summary column a check's exception rows come from."""
-    return f"chk_{name}_summary" if name.endswith("missing") else f"chk_{name}_mismatch_summary"

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from claimcheck import config
 from claimcheck.functions.numbers import DECIMAL_PATTERN, integer_text_of, round_half_even, scale_pct
 from claimcheck.functions.text import blank_to_null, normalize_header, strip_ws
-from claimcheck.operators.ordering import broadcast_if_small
-
-# The synonym table is a fixed vocabulary; it is broadcast only under this proven bound.
-MAX_SYNONYMS = 100_000
 
 
 def _required() -> Column:
@@ -36,7 +32,7 @@ def canonical_headers(cells: DataFrame, synonyms: DataFrame, max_row: int | None
         cells = cells.where(F.col("row_no") <= max_row)
     norm = cells.select(
         "file", "sheet_no", "row_no", "col_no", normalize_header(F.col("cell_value")).alias("norm"))
-    syn = broadcast_if_small(synonyms.select(F.col("synonym").alias("norm"), "canonical"), MAX_SYNONYMS)
+    syn = synonyms.select(F.col("synonym").alias("norm"), "canonical")
     return norm.where(F.col("norm") != "").join(syn, "norm").select(
         "file", "sheet_no", "row_no", "col_no", "canonical")
 
@@ -137,11 +133,6 @@ def column_map(cells: DataFrame, synonyms: DataFrame, ready: DataFrame) -> DataF
     ).agg(F.min("col_no").alias("col_no"))
 
 
-# Column maps up to this many rows (8 per ready file) are broadcast to the cell scan;
-# beyond it the cells and the map are shuffled on the file key instead.
-MAX_BROADCAST_MAP_ROWS = 2_000_000
-
-
 def raw_claim_rows(cells: DataFrame, cmap: DataFrame) -> DataFrame:
     """Data rows of the mapped files pivoted to the required columns (raw text, blanks
     nulled), kept when at least three required values are present.
@@ -150,9 +141,8 @@ def raw_claim_rows(cells: DataFrame, cmap: DataFrame) -> DataFrame:
     column, so a data row holds at most one cell per canonical name and a conditional
     ``max`` per column reads it (partial aggregation map-side, no object buffers).
     """
-    small = broadcast_if_small(cmap, MAX_BROADCAST_MAP_ROWS)
     data = cells.select("file", "sheet_no", "row_no", "col_no", "cell_value").join(
-        small, ["file", "sheet_no", "col_no"]).where(F.col("row_no") > F.col("header_row"))
+        cmap, ["file", "sheet_no", "col_no"]).where(F.col("row_no") > F.col("header_row"))
     value = blank_to_null(F.col("cell_value"))
     pivot = data.groupBy("file", "sheet_no", "row_no", "ticket_id", "attachment_id").agg(
         *[F.max(F.when(F.col("canonical") == c, value)).alias(c) for c in config.REQUIRED_COLUMNS])
@@ -208,6 +198,23 @@ def normalize_claim_rows(raw: DataFrame) -> DataFrame:
     return kept.withColumn("self_prod_id2", product_key(F.col("fashion_style_number"), F.col("static_skn")))
 
 
+def merged_claims(ticket_table: DataFrame, ready: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of tickets with two or more ready workbooks, each with the key of the merged claim.
+
+    ``replaced_keys`` are the ticket's row keys in row order and ``merged_key`` extends the last of them.
+    """
+    files = ready.select("ticket_id", "attachment_id").distinct()
+    rows = ticket_table.select(
+        "ticket_id", F.col("url_last_part").try_cast("bigint").alias("attachment_id"), F.col("unique_key").alias("original_key"),
+    ).join(files, ["ticket_id", "attachment_id"], "left_semi")
+    number = F.substring_index("original_key", "_", -1).cast("bigint")
+    keys = rows.groupBy("ticket_id").agg(F.array_sort(F.collect_list(F.struct(number.alias("n"), "original_key"))).alias("keys"))
+    merged = keys.where(F.size("keys") > 1).select(
+        "ticket_id", F.col("keys.original_key").alias("replaced_keys"),
+        F.concat(F.element_at("keys.original_key", -1), F.lit("_merged")).alias("merged_key"))
+    return lines.join(rows.join(merged, "ticket_id"), ["ticket_id", "attachment_id"])
+
+
 def file_sku_counts(raw: DataFrame, ready: DataFrame) -> DataFrame:
     """Per found file: kept rows and distinct (dept, mfg, style) triples of trimmed text."""
     triple = F.struct(*[F.trim(F.col(c)).alias(c) for c in

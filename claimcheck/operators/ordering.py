@@ -1,46 +1,31 @@
-"""Distributed row numbering and size-checked broadcasting."""
+"""Distributed row numbering."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcheck.sources.storage import materialize
+
 _LOCAL_BITS = 33
 
 
-def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number") -> DataFrame:
     """Number rows 1..n over the whole frame in ``order_cols`` order, without one-task windows.
 
     The frame is range-partitioned on the order columns and sorted within partitions; each
     row takes its partition's offset (a running sum over the per-partition counts, one row
-    per partition) plus its place inside the partition. ``order_cols`` must be a total
+    per partition) plus its place inside the partition. The placed rows are stored once and
+    both the counts and the numbers come from them: range bounds are sampled, so a second
+    run of the partitioning could cut the rows elsewhere. ``order_cols`` must be a total
     order for the numbering to be deterministic.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_pid", F.shiftright(mid, _LOCAL_BITS)).withColumn(
-        "_local", mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    place = F.monotonically_increasing_id()
+    placed = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn("_place", place))
+    part = F.shiftright("_place", _LOCAL_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this unpartitioned running sum is tiny.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1)).drop("_pid", "_local", "_offset")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and the join shuffles both sides (with
-    adaptive execution still free to broadcast after measuring it).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def per_key(df: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
-    """Grouped aggregate of ``df`` (partial aggregation before the shuffle)."""
-    return df.groupBy(*keys).agg(*aggs)
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    local = F.col("_place").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return numbered.withColumn(name, F.col("_offset") + local + 1).drop("_part", "_place", "_offset")

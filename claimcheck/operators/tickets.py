@@ -11,6 +11,7 @@ from claimcheck import config
 from claimcheck.functions.fields import custom_field, first_field_by_prefix
 from claimcheck.functions.numbers import first_digits_pct
 from claimcheck.functions.text import clean_html, strip_ws
+from claimcheck.functions.times import utc
 from claimcheck.operators.ordering import global_row_number
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ssX"
@@ -61,9 +62,9 @@ def tickets_between(latest: DataFrame, start: dt.datetime | None, end: dt.dateti
     """Tickets created strictly between ``start`` and ``end``; a null bound is open."""
     cond = F.col("created_at").isNotNull()
     if start is not None:
-        cond = cond & (F.col("created_at") > F.lit(start).cast("timestamp"))
+        cond = cond & (F.col("created_at") > utc(start))
     if end is not None:
-        cond = cond & (F.col("created_at") < F.lit(end).cast("timestamp"))
+        cond = cond & (F.col("created_at") < utc(end))
     return latest.where(cond)
 
 
@@ -203,6 +204,15 @@ def custom_fields_by_prefix(latest: DataFrame, prefix: str) -> DataFrame:
         F.col("f.name").alias("name"), F.col("f.value").alias("field_value"))
 
 
+def first_prefixed_field(latest: DataFrame, prefix: str) -> DataFrame:
+    """Per ticket the first custom field with a value whose name starts with ``prefix``, and its 1-based position."""
+    places = F.transform("custom_fields", lambda f, i: F.struct(
+        (i + 1).cast("int").alias("pos"), f["name"].alias("name"), f["value"].alias("value")))
+    first = F.get(F.filter(places, lambda f: f["name"].startswith(prefix) & f["value"].isNotNull()), 0)
+    return latest.select("id", first.alias("f")).select(
+        "id", F.col("f.pos").alias("field_position"), F.col("f.name").alias("name"), F.col("f.value").alias("field_value"))
+
+
 def description_text(latest: DataFrame) -> DataFrame:
     return latest.select("id", clean_html(F.col("description_html")).alias("description_text"))
 

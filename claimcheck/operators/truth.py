@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.functions.numbers import round_half_even, scale_pct
 from claimcheck.functions.text import strip_ws
+from claimcheck.functions.times import utc
 from claimcheck.operators.tickets import LATEST_TICKETS_SQL, TICKET_PROJECTION_SQL
 
 
@@ -23,7 +24,7 @@ def product_text(style: Column, dept: Column, mfg: Column) -> Column:
 
 def since_start(since: dt.date) -> Column:
     """Timestamp literal of the first moment of ``since`` (UTC), so the filter reaches the scan."""
-    return F.lit(dt.datetime(since.year, since.month, since.day)).cast("timestamp")
+    return utc(since)
 
 
 def price_truth(worksheets: DataFrame, lines: DataFrame, ws_set: DataFrame, bridge: DataFrame,
@@ -72,6 +73,14 @@ def price_truth(worksheets: DataFrame, lines: DataFrame, ws_set: DataFrame, brid
     )
 
 
+def style_items(price_truth: DataFrame, items: DataFrame) -> DataFrame:
+    """Price truth lines without an item number, joined to every item of their style, department and vendor."""
+    vendor = ["fashion_style_number", "department_number", "manufacturer_number"]
+    return price_truth.where(F.col("skn_no").isNull()).join(items.select(*vendor, "static_skn", "item_id", "upc"), vendor, "left").select(
+        "sql_ticketid", "fs_uk", "worksheet_no", "department_number", "manufacturer_number", "fashion_style_number", "static_skn",
+        "item_id", "upc", "effective_date", "req_reason_no", "change_pct2", "current_ticket_dol", "new_ticket_dol", "original_tkt_dol")
+
+
 def cost_truth(changes: DataFrame, lines: DataFrame, items: DataFrame, ws_set: DataFrame,
                bridge: DataFrame, since: dt.date) -> DataFrame:
     """Cost change lines created on or after ``since`` whose cost change a ticket claims,

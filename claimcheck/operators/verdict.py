@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcheck import config
@@ -53,6 +53,14 @@ def full_audit(wide: DataFrame, attrs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_ticket(audit: DataFrame) -> DataFrame:
+    """The same rows; the job fails when a ticket has more than one."""
+    rows = F.count(F.lit(1)).over(Window.partitionBy("fs_ticketid"))
+    return audit.withColumn("_rows", rows).where(
+        F.when(F.col("_rows") == 1, F.lit(True)).otherwise(
+            F.raise_error(F.lit("the audit holds a ticket more than once")).cast("boolean"))).drop("_rows")
+
+
 def no_data_tickets(wide: DataFrame, attrs: DataFrame) -> DataFrame:
     """Tickets without price truth, or without cost truth though cost updates are required."""
     base = wide.join(attrs, "fs_ticketid", "left")
@@ -136,29 +144,27 @@ SUMMARY_PATTERN = r"^WS:(\d+)_DEPT:(\d+)_MFG:(\d+)_Styles:(\d+)\((.*)\)$"
 
 
 def exploded_summary(summary: DataFrame, audit: DataFrame) -> DataFrame:
-    """One row per failed check, worksheet, vendor and style, parsed back from summary text."""
+    """One row per failed check, worksheet, vendor and style, parsed back from summary text.
+
+    Each text is parsed once, before its styles become rows.
+    """
     failed_checks = audit.select(
         "fs_ticketid", "fs_po_agent", "fs_price_change_type_cleaned",
         F.explode(F.filter(F.array(*[F.when(~F.col(f"pass_{n}"), F.lit(n)) for n in config.CHECKS]),
                            lambda x: x.isNotNull())).alias("check_name"))
-    rows = summary.join(failed_checks, ["fs_ticketid", "check_name"]).where(
-        F.regexp_like(F.col("summary_text"), F.lit(SUMMARY_PATTERN)))
     text = F.col("summary_text")
-    skus = F.filter(F.split(F.regexp_replace(F.regexp_extract(text, SUMMARY_PATTERN, 5), r"\s", ""), ","),
-                    lambda x: x != "")
-    key = F.when(F.col("check_name").endswith("missing"),
-                 F.concat(F.lit("chk_"), F.col("check_name"), F.lit("_summary"))).otherwise(
-        F.concat(F.lit("chk_"), F.col("check_name"), F.lit("_mismatch_summary")))
-    return rows.select(
-        "fs_ticketid", "fs_po_agent", "fs_price_change_type_cleaned",
-        key.alias("summary_key"),
-        F.regexp_extract(text, SUMMARY_PATTERN, 1).try_cast("bigint").alias("ws"),
-        F.regexp_extract(text, SUMMARY_PATTERN, 2).try_cast("bigint").alias("dept"),
-        F.regexp_extract(text, SUMMARY_PATTERN, 3).try_cast("bigint").alias("mfg"),
-        F.regexp_extract(text, SUMMARY_PATTERN, 4).try_cast("int").alias("style_count"),
-        F.explode(skus).alias("sku"),
-        text.alias("original_summary_text"),
-    )
+    part = lambda i: F.regexp_extract(text, SUMMARY_PATTERN, i)
+    parsed = summary.where(F.regexp_like(text, F.lit(SUMMARY_PATTERN))).select(
+        "fs_ticketid", "check_name",
+        F.when(F.col("check_name").endswith("missing"), F.concat(F.lit("chk_"), F.col("check_name"), F.lit("_summary")))
+        .otherwise(F.concat(F.lit("chk_"), F.col("check_name"), F.lit("_mismatch_summary"))).alias("summary_key"),
+        part(1).try_cast("bigint").alias("ws"), part(2).try_cast("bigint").alias("dept"), part(3).try_cast("bigint").alias("mfg"),
+        part(4).try_cast("int").alias("style_count"),
+        F.filter(F.split(F.regexp_replace(part(5), r"\s", ""), ","), lambda x: x != "").alias("skus"),
+        text.alias("original_summary_text"))
+    return parsed.join(failed_checks, ["fs_ticketid", "check_name"]).select(
+        "fs_ticketid", "fs_po_agent", "fs_price_change_type_cleaned", "summary_key", "ws", "dept", "mfg", "style_count",
+        F.explode("skus").alias("sku"), "original_summary_text")
 
 
 # ---- DuckDB statement of the verdict, used as an independent check ---------------------------

@@ -6,13 +6,17 @@ returns the query's result with its documented columns, lazily.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcheck import config
-from claimcheck.operators import checks, headers, tickets
-from claimcheck.params import AuditParams
+from claimcheck.functions.times import utc
+from claimcheck.operators import checks, headers, tickets, truth
+from claimcheck.params import DEFAULT_AS_OF, AuditParams, request_window
 from claimcheck.plans.pipeline import AuditPipeline
+from claimcheck.sources.storage import fingerprint, run_folder, write_once
 from claimcheck.sources.tables import TableSource
 
 LINE_ID = ["fs_uk", "fs_ticketid", "source_file", "sheet_no", "row_no"]
@@ -23,9 +27,16 @@ def pipeline(spark: SparkSession, tables_dir: str, params: AuditParams | None =
 
 
 # ---- tickets ---------------------------------------------------------------------------
-def ingest_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of every saved ticket, with parsed UTC times."""
-    return pipeline(spark, tables_dir).latest_tickets.select(*tickets.TICKET_COLUMNS)
+def ingest_tickets(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the ticket table: the latest version of every saved ticket, with parsed UTC times.
+
+    The table lies in ``table_dir``, by default in the shared checkpoint storage. Each state of the
+    saved records gives one version of it, so readers of an older version are never disturbed.
+    """
+    source = TableSource(spark, tables_dir)
+    version = fingerprint(spark, source.path("tickets"))
+    latest = pipeline(spark, tables_dir).latest_tickets.select(*tickets.TICKET_COLUMNS)
+    return write_once(latest, f"{table_dir or run_folder(spark, 'tickets')}/{version}")
 
 
 def duplicate_ticket_check(spark: SparkSession, tables_dir: str, assert_unique: bool = False) -> DataFrame:
@@ -76,6 +87,24 @@ def custom_fields_by_prefix(spark: SparkSession, tables_dir: str, prefix: str =
     return tickets.custom_fields_by_prefix(pipeline(spark, tables_dir).latest_tickets, prefix)
 
 
+def first_field_by_prefix(spark: SparkSession, tables_dir: str, prefix: str = "buyer_") -> DataFrame:
+    """Each ticket's first filled custom field whose name starts with ``prefix``, such as its buyer."""
+    return tickets.first_prefixed_field(pipeline(spark, tables_dir).latest_tickets, prefix)
+
+
+def audit_window(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                 requests: tuple[str, ...] = ("", "90", "2026-12-01", "soon"), end_text: str = "") -> DataFrame:
+    """The window each request text asks for, and the saved tickets created in it."""
+    latest = pipeline(spark, tables_dir).latest_tickets.select(F.col("id").alias("ticket_id"), "created_at")
+    windows = [(r, *request_window(as_of, r, end_text)) for r in dict.fromkeys(requests)]
+    asked = F.array(*[F.struct(F.lit(r).alias("request"), utc(a).alias("window_start"), utc(b).alias("window_end"))
+                      for r, a, b in windows])
+    hits = latest.select(F.explode(F.filter(asked, lambda w: (F.col("created_at") > w["window_start"]) & (
+        F.col("created_at") < w["window_end"]))).alias("w"), "ticket_id", "created_at").select("w.*", "ticket_id", "created_at")
+    every = spark.range(1).select(F.explode(asked).alias("w")).select("w.*")
+    return every.join(hits, ["request", "window_start", "window_end"], "left")
+
+
 def clean_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket descriptions as plain text."""
     return tickets.description_text(pipeline(spark, tables_dir).latest_tickets)
@@ -118,6 +147,13 @@ def normalize_attach_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).attach_lines.select(*ATTACH_COLUMNS)
 
 
+def merged_claim_lines(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """The claim lines of tickets with several workbooks, under one key that names the keys it replaces."""
+    p = pipeline(spark, tables_dir, params)
+    return headers.merged_claims(p.ticket_table, p.ready_files, p.attach_lines).select(
+        "merged_key", "replaced_keys", "original_key", *ATTACH_COLUMNS)
+
+
 def file_intake_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: files, ready files, issue files and rate, lines and distinct products."""
     p = pipeline(spark, tables_dir)
@@ -283,6 +319,12 @@ def missing_truth(spark: SparkSession, tables_dir: str, params: AuditParams | No
     )
 
 
+def style_level_truth(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Price truth lines that name only a style, one row per current item of the style."""
+    p = pipeline(spark, tables_dir, params)
+    return truth.style_items(p.price_truth, p.source.item_master())
+
+
 # ---- verdict ---------------------------------------------------------------------------
 def failing_lines(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
     """Line-audit rows failing each raised, used check of a ticket."""

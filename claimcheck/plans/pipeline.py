@@ -10,42 +10,15 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcheck import config
 from claimcheck.operators import checks, headers, matching, tickets, truth, verdict
 from claimcheck.params import AuditParams
-from claimcheck.session import checkpoint_dir
-from claimcheck.sources.storage import write_once
+from claimcheck.sources.storage import materialize, write_once
 from claimcheck.sources.tables import TableSource
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a stage once and cut the plan there.
-
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the stage is
-    checkpointed reliably, so lost executors never force a recompute from the inputs;
-    without one it is persisted to memory and disk. Either way later stages plan against
-    a leaf instead of repeating the stage's plan for every join that reads it.
-    """
-    folder = checkpoint_dir(df.sparkSession)
-    if folder:
-        sc = df.sparkSession.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(folder)
-        # Persist first so writing the checkpoint does not compute the stage a second time.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
 class AuditPipeline:
     """Stages of one audit run over the tables of ``source`` with ``params``."""
 
@@ -187,7 +160,7 @@ class AuditPipeline:
     # ---- verdict -------------------------------------------------------------------
     @cached_property
     def full_audit(self) -> DataFrame:
-        return verdict.full_audit(self.ticket_counts, self.ticket_attributes)
+        return verdict.one_per_ticket(verdict.full_audit(self.ticket_counts, self.ticket_attributes))
 
     @cached_property
     def no_data_tickets(self) -> DataFrame:
@@ -208,6 +181,3 @@ class AuditPipeline:
     @cached_property
     def exploded_summary(self) -> DataFrame:
         return verdict.exploded_summary(self.check_summary, self.full_audit)
-
-    def checks_list(self) -> list[str]:
-        return list(config.CHECKS)

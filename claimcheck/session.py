@@ -47,14 +47,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     return value or None
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcheck.session import checkpoint_dir
@@ -48,3 +50,37 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not complete(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, folder: str, *parameters: object) -> str:
+    """A name for the files now in ``folder`` (path, size, time of change) and the given parameters."""
+    root, fs = _hadoop_path(spark, folder)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr((sorted(found), parameters)).encode()).hexdigest()[:16]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a stage once and cut the plan there.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the stage is
+    checkpointed reliably, so lost executors never force a recompute from the inputs;
+    without one it is persisted to memory and disk. Either way later stages plan against
+    a leaf instead of repeating the stage's plan for every join that reads it.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder:
+        sc = df.sparkSession.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        # Persist first so writing the checkpoint does not compute the stage a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcheck.session import apply_runtime_conf
 from claimcheck.sources.schemas import SCHEMAS
 
 
@@ -17,6 +18,7 @@ class TableSource:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        apply_runtime_conf(spark)  # dates and times of the tables are UTC in any session
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
 

@@ -1,35 +1,85 @@
-"""Audit report run: eight tables equal to their queries, restartable after a stop."""
+"""Audit report runs and the standing audit table: restarts, changed windows and changed input."""
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
-from claimcheck.params import AuditParams
+import pytest
+
+from claimcheck.params import AuditParams, request_window
 from claimcheck.plans import jobs, report
 
+AS_OF = dt.date(2027, 1, 1)
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.fixture(scope="module")
+def tables():
+    """A copy of the smallest tables, so that a test can change them."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ["tickets", "sheet_cells", "header_synonyms", "price_worksheets", "price_worksheet_lines", "cost_changes",
+                 "cost_change_lines", "item_master"]:
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    return folder
 
-def test_report_run_resumes_and_replaces_partial_output(spark):
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+def test_request_windows():
+    day = lambda *a: dt.datetime(*a)
+    end = day(2027, 1, 1, 23, 59, 59)
+    assert request_window(AS_OF, " 90 ", "") == (day(2026, 10, 3), end)
+    assert request_window(AS_OF, "2026-12-01", "2026-12-31") == (day(2026, 12, 1), day(2026, 12, 31, 23, 59, 59))
+    for text in (None, "", "soon", "2026-02-30", "2026-12-01x", "-5"):
+        assert request_window(AS_OF, text, "later") == (day(2026, 12, 12), end)
+    assert request_window(AS_OF, "9" * 30, None)[0] == dt.datetime.min
+
+
+def test_report_run_resumes_and_keeps_windows_apart(spark, tables):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    as_of = dt.date(2027, 1, 1)
+    start, end = request_window(AS_OF, "60", "")
+    params = AuditParams(as_of=AS_OF, start=start, end=end, run_prefix="daily")
+    run = lambda as_of: {r.table_name: r.row_count for r in report.audit_report_run(
+        spark, tables, out, as_of, start_text="60", end_text="", run_prefix="daily").collect()}
+    folder = report.run_location(spark, tables, out, params)
     # A stopped attempt left part of one table behind (no completion marker).
-    partial = os.path.join(out, "daily", "issue_log")
+    partial = os.path.join(folder, "issue_log")
     spark.createDataFrame([("junk",)], "file string").write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
 
-    first = {r.table_name: r.row_count for r in report.audit_report_run(
-        spark, tables, out, as_of, start_text="60", end_text="", run_prefix="daily").collect()}
-    again = {r.table_name: r.row_count for r in report.audit_report_run(
-        spark, tables, out, as_of, start_text="60", end_text="", run_prefix="daily").collect()}
-    assert first == again
-    assert set(first) == set(report.REPORT_TABLES)
-    assert os.listdir(os.path.join(out, "daily", "_stages"))
-
-    params = AuditParams(as_of=as_of, start=report.resolve_start(as_of, "60"), end=None, run_prefix="daily")
-    stored = spark.read.parquet(os.path.join(out, "daily", "issue_log"))
-    assert "junk" not in {r.file for r in stored.collect()}
-    want = jobs.issue_log(spark, tables)
-    assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
-    audit = spark.read.parquet(os.path.join(out, "daily", "full_audit"))
-    batch = jobs.full_audit(spark, tables, params).select(*audit.columns)
-    assert audit.exceptAll(batch).count() == 0 and batch.exceptAll(audit).count() == 0
+    first = run(AS_OF)
+    assert set(first) == set(report.REPORT_TABLES) and run(AS_OF) == first
+    assert same_rows(spark.read.parquet(partial), jobs.issue_log(spark, tables))
+    audit = spark.read.parquet(os.path.join(folder, "full_audit"))
+    assert same_rows(audit, jobs.full_audit(spark, tables, params).select(*audit.columns))
+
+    assert first["line_audit"] > 0 and run(dt.date(2028, 1, 1))["line_audit"] == 0
+    assert run(AS_OF) == first
+
+
+def test_upsert_merges_changed_runs_and_input(spark, tables):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    empty = AuditParams(start=dt.datetime(2030, 1, 1))
+    assert report.audit_upsert(spark, tables, out, [empty]).count() == 0
+    merged = report.audit_upsert(spark, tables, out, [AuditParams()])
+    audit = jobs.full_audit(spark, tables)
+    assert merged.count() == audit.count() > 0
+    assert same_rows(report.audit_upsert(spark, tables, out, [AuditParams(), empty]), merged)
+
+    kept = spark.read.parquet(f"{tables}/tickets.parquet").where("id <> 299999").toPandas()
+    spark.createDataFrame(kept, spark.read.parquet(f"{tables}/tickets.parquet").schema).write.parquet(f"{tables}/new")
+    os.rename(f"{tables}/tickets.parquet", f"{tables}/old")
+    os.rename(f"{tables}/new", f"{tables}/tickets.parquet")
+    changed = report.audit_upsert(spark, tables, out, [AuditParams()])
+    assert same_rows(changed.select("fs_ticketid"), merged.where("fs_ticketid <> 299999").select("fs_ticketid"))
+
+
+def test_audit_fails_when_a_ticket_repeats(spark):
+    from claimcheck.operators.verdict import one_per_ticket
+
+    assert one_per_ticket(spark.range(5).withColumnRenamed("id", "fs_ticketid")).count() == 5
+    with pytest.raises(Exception, match="more than once"):
+        one_per_ticket(spark.createDataFrame([(1,), (2,), (1,)], "fs_ticketid bigint")).collect()
