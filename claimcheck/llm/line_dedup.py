@@ -76,6 +76,20 @@ def bands(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "band bigint, line bigint")
 
 
+def unlike_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (band, line) in order, the first of each run of equal ones.
+
+    A line that many slices hold is one line, so its bands are not shared by it alone.
+    """
+    last = (None, None)
+    for batch in batches:
+        band, line = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if len(band):
+            new = np.append((band[0], line[0]) != last, (band[1:] != band[:-1]) | (line[1:] != line[:-1]))
+            last = (band[-1], line[-1])
+            yield batch.filter(pa.array(new))
+
+
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(line, text) of the wanted lines.
 
@@ -126,8 +140,8 @@ def join_buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 
 def similar_lines(docs: DataFrame, percent: int) -> DataFrame:
     """(line, component) of all lines that are similar to another one."""
-    shared = bands(docs).repartition("band").sortWithinPartitions("band").mapInArrow(
-        shared_only, "band bigint, line bigint").distinct().checkpoint()
+    shared = bands(docs).repartition("band").sortWithinPartitions("band", "line").mapInArrow(
+        lambda b: shared_only(unlike_before(b)), "band bigint, line bigint").checkpoint()
     # Bands that hold the same lines are one bucket, named by its members.
     members = shared.groupBy("band").agg(F.bit_xor(F.xxhash64("line")).alias("bucket"), F.count("line").alias("n")).where("n > 1")
     buckets = shared.join(members, "band").select("bucket", "line").distinct().checkpoint()
