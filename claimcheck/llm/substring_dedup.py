@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck.llm.repeat_intervals import equal_windows
-from claimcheck.llm.words import keys, mix, text_bytes
+from claimcheck.llm.words import keys, mix, repeated, text_bytes
 
 LENGTH = 50
 GRAM = 16
@@ -39,6 +39,12 @@ def _sliding(f: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of grams given as two halves of eight bytes."""
+    a, b = keys(2)
+    return mix(first * a ^ mix(second * b))
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
     """In every ``length`` bytes of a text, the gram with the smallest hash.
 
@@ -50,8 +56,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
         return Anchors(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64)))
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
     eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
-    a, b = keys(2)
-    value = mix(eight[:n] * a ^ mix(eight[8:8 + n] * b))
+    value = gram_hashes(eight[:n], eight[8:8 + n])
     del eight
     least = _sliding(np.minimum, value, width)
     edge = np.zeros(width - 1, np.uint64)
@@ -81,8 +86,14 @@ def contexts(data: np.ndarray, offsets: np.ndarray, at: Anchors, length: int) ->
     found = np.where(inside, data[np.clip(window, 0, len(data) - 1)], 0).astype(np.uint8)
     one = np.uint64(1)
     valid = np.where(last >= first, (one << (np.maximum(last, 0) + 1).astype(np.uint64)) - (one << first.astype(np.uint64)), np.uint64(0))
-    value = (found.astype(np.uint64) + one) @ keys(before + length)
-    return Contexts(found, valid, mix(value + mix(valid)))
+    return Contexts(found, valid, context_hashes(found, valid))
+
+
+def context_hashes(found: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    value = np.empty(len(found), np.uint64)
+    for i in range(0, len(found), AT_ONCE):
+        value[i:i + AT_ONCE] = (found[i:i + AT_ONCE].astype(np.uint64) + np.uint64(1)) @ keys(found.shape[1])
+    return mix(value + mix(valid))
 
 
 def _blob(x: np.ndarray) -> bytes:
@@ -124,7 +135,7 @@ def gram_tables(buckets: int, length: int) -> Callable[[pa.Table], pa.Table]:
 
 GRAMS = "bucket int, block int, grams binary, twice binary"
 SHARED = "block int, bucket int, grams binary, found binary"
-PLACES = "bucket int, block int, owners binary, valid binary, places binary, hashes binary, grams binary"
+PLACES = "bucket int, block int, owners binary, valid binary, places binary"
 
 
 def shared_grams(bucket: pa.Table) -> pa.Table:
@@ -151,23 +162,26 @@ def context_tables(buckets: int, length: int) -> Callable[[pa.Table, pa.Table],
     """Per block and bucket: the distinct surroundings of shared grams, each with its smallest id."""
     def run(block: pa.Table, shared: pa.Table) -> pa.Table:
         if not block.num_rows:
-            return _rows(PLACES, *([] for _ in range(7)))
+            return _rows(PLACES, *([] for _ in range(5)))
         ids, data, offsets = _texts(block)
         at = _shared_anchors(anchors(data, offsets, length), shared, buckets)
         found = [[] for _ in range(5)]
         for i in range(0, len(at.place), AT_ONCE):
             c = contexts(data, offsets, Anchors(*(x[i:i + AT_ONCE] for x in at)), length)
             _, first = np.unique(c.hash, return_index=True)  # texts are in order of id
-            for out, x in zip(found, (ids[at.text[i:][first]], c.valid[first], c.bytes[first], c.hash[first], at.hash[i:][first])):
+            for out, x in zip(found, (ids[at.text[i:][first]], c.valid[first], c.bytes[first], at.hash[i:][first], c.hash[first])):
                 out.append(x)
         if not found[0]:
-            return _rows(PLACES, *([] for _ in range(7)))
+            return _rows(PLACES, *([] for _ in range(5)))
         found = [np.concatenate(x) for x in found]
-        order = np.argsort(found[4] % np.uint64(buckets), kind="stable")
-        cut = np.searchsorted((found[4] % np.uint64(buckets))[order], np.arange(buckets + 1, dtype=np.uint64))
+        # Once per block: an answer for a larger id must not reach the smallest one.
+        _, first = np.unique(found[4], return_index=True)
+        found = [x[first] for x in found]
+        order = np.argsort(found[3] % np.uint64(buckets), kind="stable")
+        cut = np.searchsorted((found[3] % np.uint64(buckets))[order], np.arange(buckets + 1, dtype=np.uint64))
         used = [b for b in range(buckets) if cut[b + 1] > cut[b]]
         return _rows(PLACES, used, [block.column("block")[0].as_py()] * len(used), *(
-            [_blob(x[order[cut[b]:cut[b + 1]]]) for b in used] for x in found))
+            [_blob(x[order[cut[b]:cut[b + 1]]]) for b in used] for x in found[:3]))
 
     return run
 
@@ -178,8 +192,10 @@ def earlier_passages(length: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(bucket: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket.column(name).to_pylist()])
-        owner, valid, value, gram = read("owners", np.int64), read("valid", np.uint64), read("hashes", np.uint64), read("grams", np.uint64)
+        owner, valid = read("owners", np.int64), read("valid", np.uint64)
         text = read("places", np.uint8).reshape(-1, width)
+        value, edge = context_hashes(text, valid), length - GRAM
+        gram = gram_hashes(*np.ascontiguousarray(text[:, edge:length]).view(np.uint64).T)
         # Equal surroundings are searched once, for the smallest id that has them.
         order = np.lexsort((owner, value))
         first = order[np.append(True, value[order][1:] != value[order][:-1])]
@@ -187,10 +203,11 @@ def earlier_passages(length: int) -> Callable[[pa.Table], pa.Table]:
         smallest = np.empty_like(owner)
         smallest[order] = least
         first = first[np.argsort(gram[first], kind="stable")]
-        _, start, count = np.unique(gram[first], return_index=True, return_counts=True)
         earlier = np.zeros(len(first), np.uint64)
-        several = np.repeat(count > 1, count)
-        todo = np.flatnonzero(several)
+        # A passage over the gram has half of what is missing before it or half behind it.
+        half = edge // 2
+        beside = (text[first, edge - half:edge], text[first, length:length + half])
+        todo = np.flatnonzero(np.logical_or(*(repeated(context_hashes(x, gram[first]))[0] for x in beside)))
         most = max(1, TRANSFORM_BYTES // width)
         i = 0
         while i < len(todo):

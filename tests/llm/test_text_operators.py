@@ -150,6 +150,13 @@ def test_repeated_passages_are_removed(spark):
         assert r.kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_long_copies_leave_the_first_text_whole(spark):
+    """Texts so long that a block is searched in several parts."""
+    text = prose(5, 250_000)
+    found = by_id(remove_repeats(table(spark, [text, text])))
+    assert [found[i].n_removed for i in range(2)] == [0, len(text.encode())]
+
+
 def test_similar_lines_are_dropped(spark):
     line, other = prose(40, 40), prose(41, 15)
     texts = [*ODD_TEXTS, f"{line}\n{other}\n\n{prose(42, 9)}", f"{prose(43, 9)}\n{edited(line, 3)}", f"{other}\n{other.upper()}\n", f"{line}!",
