@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcheck.llm.components import components
-from claimcheck.llm.ngram_join import BLOCK_TOKENS, Block, shared_only
+from claimcheck.llm.components import components, roots
+from claimcheck.llm.ngram_join import needed_overlap, shared_only
 from claimcheck.llm.words import LOWER, SPACE, keys, mix, slices, span_hashes, split_spans, text_bytes
 
 SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 8, 3  # finds 99.7 % of the pairs at a similarity of 0.8, and more above it
 MARK_BITS = 24
+SKETCH_WORDS = 8
+PAIR_TOKENS = 1 << 18  # tokens compared at once
+BUCKET_BYTES = 8 << 20
+SLICE_BYTES = 1 << 18  # small enough for the arrays of a slice to stay in a processor's cache
 
 
 def lines(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -40,16 +45,20 @@ def shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     if not len(start):
         return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     first = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
-    chars = np.concatenate([chars, np.zeros(SHINGLE, np.uint64)])
+    chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    factors = keys(SHINGLE)
     begin, size = first[start], first[end] - first[start]
     count = np.maximum(size - SHINGLE + 1, 1)
     bounds = np.concatenate([[0], np.cumsum(count)])
-    at = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], count)
-    left = np.repeat(begin + size, count) - at
-    value = np.zeros(len(at), np.uint64)
-    for i, factor in enumerate(keys(SHINGLE)):
-        value += np.where(left > i, chars[at + i] + np.uint64(1), np.uint64(0)) * factor
+    every = np.zeros(len(chars), np.uint64)
+    for i, factor in enumerate(factors):
+        every[:len(chars) - i] += chars[i:] * factor
+    value = every[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], count)]
+    short = np.flatnonzero(size < SHINGLE)
+    value[bounds[short]] = 0
+    for i, factor in enumerate(factors):
+        long = short[size[short] > i]
+        value[bounds[long]] += chars[begin[long] + i] * factor
     return mix(value), bounds
 
 
@@ -57,17 +66,16 @@ def bands(docs: DataFrame) -> DataFrame:
     """(band, line): the MinHash bands of every distinct line of a slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 data, start, end, _, _, line = lines(part.column("text"))
                 line, at = np.unique(line, return_index=True)
-                at = np.sort(at)
                 value, bounds = shingles(data, start[at], end[at])
-                line = span_hashes(data, start[at], end[at]).view(np.int64)
-                factor, found = keys(BANDS * ROWS), []
+                value = (value >> np.uint64(32)).astype(np.uint32)
+                factor, found = (keys(BANDS * ROWS) >> np.uint64(32)).astype(np.uint32) | np.uint32(1), []
                 for band in range(BANDS if len(at) else 0):
                     total = np.full(len(at), band, np.uint64)
                     for k in range(band * ROWS, band * ROWS + ROWS):
-                        total = mix(total + np.minimum.reduceat(value * factor[k], bounds[:-1]))
+                        total = mix(total + np.minimum.reduceat(value * factor[k], bounds[:-1]).astype(np.uint64))
                     found.append(total.view(np.int64))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.tile(line, BANDS))],
@@ -90,10 +98,10 @@ def unlike_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.filter(pa.array(new))
 
 
-def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, text) of the wanted lines.
+def marked_lines(docs: DataFrame, wanted: DataFrame, schema: str, of_lines: Callable[..., list[pa.Array]]) -> DataFrame:
+    """What ``of_lines`` (bytes, starts, ends) tells of the wanted lines, once per line; ``schema`` names it.
 
-    A bit table of fixed size goes to every task and holds back almost all others.
+    A bit table of fixed size goes to every task and holds back almost all other lines.
     """
     mark = F.shiftrightunsigned("line", 64 - MARK_BITS)
     marks = wanted.select(F.shiftright(mark, 5).alias("at"), F.expr(
@@ -101,41 +109,140 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     marks = marks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
     table = np.zeros(1 << (MARK_BITS - 5), np.uint32)
     table[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 data, start, end, _, _, line = lines(part.column("text"))
                 place = (line.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
                 marked = np.flatnonzero(table[place >> 5] >> (place & 31).astype(np.uint32) & 1)
                 line, first = np.unique(line[marked], return_index=True)
-                raw, marked = data.tobytes(), marked[first]
-                yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(
-                    [raw[a:b].decode("utf-8") for a, b in zip(start[marked], end[marked])], pa.string())], names=["line", "text"])
+                at = marked[first]
+                yield pa.RecordBatch.from_arrays([pa.array(line), *of_lines(data, start[at], end[at])], names=["line", *names])
 
-    return docs.mapInArrow(run, "line bigint, text string").groupBy("line").agg(F.first("text").alias("text"))
+    return docs.mapInArrow(run, f"line bigint, {schema}").groupBy("line").agg(*(F.first(n).alias(n) for n in names))
+
+
+def texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
+    raw = data.tobytes()
+    return [pa.array([raw[a:b].decode("utf-8") for a, b in zip(start, end)], pa.string())]
+
+
+class Sets(NamedTuple):
+    """The different shingles of several spans, as sorted 32-bit tokens under their span's number.
+
+    ``sketch`` has in each bit the parity of the tokens that fall on it, so two sketches differ in no
+    more bits than the sets differ in tokens.
+    """
+
+    tokens: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    sketch: np.ndarray
+
+
+def shingle_sets(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Sets:
+    value, bounds = shingles(data, start, end)
+    owner = np.repeat(np.arange(len(start), dtype=np.uint64), np.diff(bounds))
+    value = np.sort(owner << np.uint64(32) | value >> np.uint64(32))
+    value = value[np.append(True, value[1:] != value[:-1])[:len(value)]]
+    owner, width = (value >> np.uint64(32)).astype(np.int64), 64 * SKETCH_WORDS
+    bits = np.bincount(owner * width + (value % np.uint64(width)).astype(np.int64), minlength=len(start) * width) & 1
+    sketch = np.packbits(bits.astype(np.uint8).reshape(-1, width), axis=1).view(np.uint64)
+    size = np.bincount(owner, minlength=len(start))
+    return Sets(value & np.uint64(0xFFFFFFFF), np.cumsum(size) - size, size, sketch)
+
+
+def sketches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
+    sets = shingle_sets(data, start, end)
+    return [pa.array(sets.size, pa.int32()), pa.array([row.tobytes() for row in sets.sketch], pa.binary())]
+
+
+def may_be_similar(i: np.ndarray, j: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs (i, j) sizes and sketches allow to be similar."""
+    differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64)
+    return differ <= size[i] + size[j] - 2 * needed_overlap(size[i], size[j], percent)
+
+
+def are_similar(i: np.ndarray, j: np.ndarray, sets: Sets, percent: int) -> np.ndarray:
+    """Which of the pairs (i, j) are similar by their full sets."""
+    common = np.zeros(len(i), np.int64)
+    ends = np.cumsum(sets.size[i] + sets.size[j])
+    a = 0
+    while a < len(i):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + PAIR_TOKENS)))
+        both = np.concatenate([i[a:b], j[a:b]])
+        size = sets.size[both]
+        place = np.arange(int(size.sum())) + np.repeat(sets.at[both] - (np.cumsum(size) - size), size)
+        pair = np.repeat(np.tile(np.arange(b - a, dtype=np.uint64), 2), size)
+        value = np.sort(pair << np.uint64(32) | sets.tokens[place])
+        equal = value[1:][value[1:] == value[:-1]] >> np.uint64(32)
+        common[a:b] = np.bincount(equal.astype(np.int64), minlength=b - a)
+        a = b
+    return common >= needed_overlap(sets.size[i], sets.size[j], percent)
+
+
+def with_neighbour(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of rows (bucket, line, size, sketch) in order of bucket and size, those that may have a similar line in their bucket.
+
+    A bucket that may go on in the next batch passes whole.
+    """
+    for batch in batches:
+        bucket, size = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.int64)
+        sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+        keep = (bucket == bucket[:1]) | (bucket == bucket[-1:])
+        i, step = np.flatnonzero(~keep), 0
+        while len(i):
+            step += 1
+            i = i[i + step < len(bucket)]
+            i = i[(bucket[i] == bucket[i + step]) & (100 * size[i] >= percent * size[i + step])]
+            near = i[may_be_similar(i, i + step, size, sketch, percent)]
+            keep[near] = keep[near + step] = True
+        yield batch.select([0, 1]).filter(pa.array(keep))
 
 
 def join_buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Edges (a, b) between similar lines of each bucket; rows come in order of their bucket."""
-    def join(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        line = np.array([r[0] for r in rows], np.int64)
-        root = Block([r[1] for r in rows], percent).roots()
-        return pa.RecordBatch.from_arrays([pa.array(line), pa.array(line[root])], names=["a", "b"])
+    """Edges (a, b) between similar lines of each bucket, for rows (bucket, line, text) in order of their bucket.
 
-    rows, last, held = [], None, 0
+    Lines are compared with those behind them, one place further in every step. Pairs that earlier
+    steps have joined are left out, so a bucket of copies is settled after the first steps.
+    """
+    def join(rows: pa.Table) -> pa.RecordBatch:
+        data, offsets = text_bytes(rows.column("text"))
+        sets = shingle_sets(data, offsets[:-1], offsets[1:])
+        bucket, line = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        order, group = np.lexsort((sets.size, bucket)), np.arange(len(line))
+        i, step = group, 0
+        while len(i):
+            step += 1
+            i = i[i + step < len(order)]
+            a, b = order[i], order[i + step]
+            inside = (bucket[a] == bucket[b]) & (100 * sets.size[a] >= percent * sets.size[b])
+            i, a, b = i[inside], a[inside], b[inside]
+            apart = group[a] != group[b]
+            a, b = a[apart], b[apart]
+            near = may_be_similar(a, b, sets.size, sets.sketch, percent)
+            a, b = a[near], b[near]
+            near = are_similar(a, b, sets, percent)
+            if near.any():
+                group = roots(group[a[near]], group[b[near]], len(group))[group]
+        return pa.RecordBatch.from_arrays([pa.array(line), pa.array(line[group])], names=["a", "b"])
+
+    held = None
     for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        value, bounds = shingles(data, offsets[:-1], offsets[1:])
-        for i, (bucket, line) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-            if rows and (bucket != last or held > BLOCK_TOKENS):
+        for part in slices(batch, "text"):
+            rows = pa.Table.from_batches([part]) if held is None else pa.concat_tables([held, pa.Table.from_batches([part])])
+            bucket = rows.column(0).to_numpy()
+            last = int(np.searchsorted(bucket, bucket[-1]))
+            if rows.slice(last).nbytes > BUCKET_BYTES:  # a full bucket hands its last line on, which links its parts
+                last = rows.num_rows - 1
                 yield join(rows)
-                rows, held = rows[-1:] if bucket == last else [], 0
-            last = bucket
-            rows.append((line, np.unique(value[bounds[i]:bounds[i + 1]])))
-            held += len(rows[-1][1])
-    if rows:
-        yield join(rows)
+            elif last:
+                yield join(rows.slice(0, last))
+            held = rows.slice(last)
+    if held is not None:
+        yield join(held)
 
 
 def similar_lines(docs: DataFrame, percent: int) -> DataFrame:
@@ -145,8 +252,11 @@ def similar_lines(docs: DataFrame, percent: int) -> DataFrame:
     # Bands that hold the same lines are one bucket, named by its members.
     members = shared.groupBy("band").agg(F.bit_xor(F.xxhash64("line")).alias("bucket"), F.count("line").alias("n")).where("n > 1")
     buckets = shared.join(members, "band").select("bucket", "line").distinct().checkpoint()
-    texts = line_texts(docs, buckets.select("line").distinct())
-    edges = buckets.join(texts, "line").select("bucket", "line", "text").repartition("bucket").sortWithinPartitions(
+    # Most lines of a bucket only share some words; their sketches tell, so that few texts are sent.
+    sketched = buckets.join(marked_lines(docs, buckets, "size int, sketch binary", sketches), "line")
+    near = sketched.select("bucket", "line", "size", "sketch").repartition("bucket").sortWithinPartitions("bucket", "size").mapInArrow(
+        lambda b: with_neighbour(b, percent), "bucket bigint, line bigint").checkpoint()
+    edges = near.join(marked_lines(docs, near, "text string", texts), "line").select("bucket", "line", "text").repartition("bucket").sortWithinPartitions(
         "bucket", "line").mapInArrow(lambda b: join_buckets(b, percent), "a bigint, b bigint")
     return components(edges).withColumnRenamed("node", "line")
 
@@ -159,7 +269,8 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id, then the first in its text, stays. Returns one row per document: the id, ``n_lines``,
     ``n_dropped`` and ``dropped``, the numbers (from 0) of the lines that go; see ``without_lines``.
 
-    MinHash bands bring similar lines together; within a bucket the full shingle sets decide.
+    MinHash bands bring similar lines together; sketches rule out most pairs of a bucket, and the
+    full shingle sets of the rest decide.
     Equal lines count once from the first step on, so a line that stands in a third of all texts
     costs as much as a rare one.
 
@@ -170,7 +281,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 _, _, _, text, number, line = lines(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(text)), pa.array(number, pa.int32()), pa.array(line)], names=["id", "number", "line"])

@@ -17,7 +17,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
-HASH_BYTES = 1 << 20  # bytes hashed at once; bounds the scratch arrays for long texts
+HASH_BYTES = 1 << 17  # bytes hashed at once; keeps the scratch arrays in a processor's cache
 
 
 def mix(x: np.ndarray) -> np.ndarray:
