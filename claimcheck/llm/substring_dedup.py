@@ -18,7 +18,8 @@ LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 6 << 20
 TRANSFORM_BYTES = 1 << 20
-AT_ONCE = 1 << 16
+AT_ONCE = 1 << 14
+HASHED_AT_ONCE = 1 << 14  # grams hashed at once; keeps the scratch arrays in a processor's cache
 
 
 class Anchors(NamedTuple):
@@ -39,6 +40,14 @@ def _sliding(f: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on, as one number."""
+    out = np.empty(len(data) - 7, np.uint64)
+    for i in range(min(8, len(out))):
+        out[i::8] = data[i:i + (len(data) - i) // 8 * 8].view(np.uint64)
+    return out
+
+
 def gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hashes of grams given as two halves of eight bytes."""
     a, b = keys(2)
@@ -54,18 +63,23 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
     n = len(data) - GRAM + 1
     if n < width:
         return Anchors(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64)))
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-    eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
-    value = gram_hashes(eight[:n], eight[8:8 + n])
-    del eight
-    least = _sliding(np.minimum, value, width)
     edge = np.zeros(width - 1, np.uint64)
-    least = _sliding(np.maximum, np.concatenate([edge, least, edge]), width)
-    place = np.flatnonzero(least == value)
+    places, values = [], []
+    for a in range(0, n, HASHED_AT_ONCE):
+        # All runs of ``width`` grams that hold one of the grams a to b.
+        b = min(a + HASHED_AT_ONCE, n)
+        low, high = max(a - width + 1, 0), min(b + width - 1, n)
+        eight = eight_bytes(data[low:high + GRAM - 1])
+        value = gram_hashes(eight[:high - low], eight[8:8 + high - low])
+        least = _sliding(np.minimum, value, width)
+        least = _sliding(np.maximum, np.concatenate([edge, least, edge]), width)
+        place = a - low + np.flatnonzero((least == value)[a - low:b - low])
+        places.append(place + low)
+        values.append(value[place])
+    place, value = np.concatenate(places), np.concatenate(values)
     text = np.searchsorted(offsets, place, side="right") - 1
     inside = place + GRAM <= offsets[text + 1]
-    place, text = place[inside], text[inside]
-    return Anchors(place, text, value[place])
+    return Anchors(place[inside], text[inside], value[inside])
 
 
 class Contexts(NamedTuple):
@@ -81,19 +95,30 @@ def contexts(data: np.ndarray, offsets: np.ndarray, at: Anchors, length: int) ->
     start = at.place - before
     first = np.maximum(offsets[at.text] - start, 0)
     last = np.minimum(offsets[at.text + 1] - length - start, before)
-    window = start[:, None] + np.arange(before + length)
-    inside = (window >= offsets[at.text][:, None]) & (window < offsets[at.text + 1][:, None])
-    found = np.where(inside, data[np.clip(window, 0, len(data) - 1)], 0).astype(np.uint8)
+    width = before + length
+    # Only surroundings that reach over an end of the data or of their text need a look at each byte.
+    found = np.lib.stride_tricks.sliding_window_view(data, width)[np.clip(start, 0, len(data) - width)] if len(data) >= width else np.zeros(
+        (len(start), width), np.uint8)
+    over = np.flatnonzero((start < offsets[at.text]) | (start + width > offsets[at.text + 1]))
+    window = start[over, None] + np.arange(width)
+    inside = (window >= offsets[at.text[over], None]) & (window < offsets[at.text[over] + 1, None])
+    found[over] = np.where(inside, data[np.clip(window, 0, len(data) - 1)], 0)
     one = np.uint64(1)
     valid = np.where(last >= first, (one << (np.maximum(last, 0) + 1).astype(np.uint64)) - (one << first.astype(np.uint64)), np.uint64(0))
     return Contexts(found, valid, context_hashes(found, valid))
 
 
 def context_hashes(found: np.ndarray, valid: np.ndarray) -> np.ndarray:
-    value = np.empty(len(found), np.uint64)
+    """A hash of every row of bytes and its number in ``valid``."""
+    value = mix(valid)
+    count = -(-found.shape[1] // 8)
     for i in range(0, len(found), AT_ONCE):
-        value[i:i + AT_ONCE] = (found[i:i + AT_ONCE].astype(np.uint64) + np.uint64(1)) @ keys(found.shape[1])
-    return mix(value + mix(valid))
+        part = found[i:i + AT_ONCE]
+        padded = np.zeros((len(part), 8 * count), np.uint8)
+        padded[:, :found.shape[1]] = part
+        for eight, key in zip(padded.view(np.uint64).T, keys(count)):
+            value[i:i + AT_ONCE] += mix(eight ^ key)
+    return mix(value)
 
 
 def _blob(x: np.ndarray) -> bytes:
