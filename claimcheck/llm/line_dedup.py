@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.llm.components import components, roots
 from claimcheck.llm.ngram_join import needed_overlap, shared_only
-from claimcheck.llm.words import LOWER, SPACE, keys, mix, slices, span_hashes, split_spans, text_bytes
+from claimcheck.llm.words import LOWER, SPACE, keys, mix, slices, span_hashes, text_bytes
 
 SHINGLE = 5
 PERCENT = 80
@@ -28,13 +28,16 @@ def lines(column: pa.Array) -> tuple[np.ndarray, ...]:
     """The bytes of the texts in lower case, and of every line that holds a word: its span, text, number and hash."""
     data, offsets = text_bytes(column)
     data = LOWER[data]
-    start, end = split_spans(data, data != 0x0A, offsets)
-    words = np.concatenate([[0], np.cumsum(~SPACE[data])])
-    full = words[end] > words[start]
-    start, end = start[full], end[full]
+    feeds = np.flatnonzero(data == 0x0A)
+    start, end = np.sort(np.concatenate([offsets[:-1], feeds + 1])), np.sort(np.concatenate([feeds, offsets[1:]]))
+    some = start < end
+    start, end = start[some], end[some]
+    if len(start):  # between two lines lie line feeds only, which are white space
+        full = np.logical_or.reduceat(~SPACE[data], start)
+        start, end = start[full], end[full]
     text = np.searchsorted(offsets, start, side="right") - 1
-    feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
-    return data, start, end, text, feeds[start] - feeds[offsets[text]], span_hashes(data, start, end).view(np.int64)
+    number = np.searchsorted(feeds, start) - np.searchsorted(feeds, offsets[text])
+    return data, start, end, text, number, span_hashes(data, start, end).view(np.int64)
 
 
 def shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -288,7 +291,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     every = docs.select("id", "text").mapInArrow(run, "id bigint, number int, line bigint")
     groups = similar_lines(docs.select("text"), percent)
-    placed = every.join(groups, "line", "left").select("id", "number", F.coalesce("component", "line").alias("component"))
+    placed = every.join(groups, "line", "left").select("id", "number", F.coalesce("component", "line").alias("component")).checkpoint()
     # Two sums per group find its first line: the smallest id, then the smallest number there.
     per_text = placed.groupBy("component", "id").agg(F.min("number").alias("number"), F.count("number").alias("n"))
     first = per_text.groupBy("component").agg(F.min_by("number", "id").alias("first"), F.min("id").alias("owner"), F.sum("n").alias("all"))
