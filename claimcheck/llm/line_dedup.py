@@ -293,9 +293,10 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = similar_lines(docs.select("text"), percent)
     placed = every.join(groups, "line", "left").select("id", "number", F.coalesce("component", "line").alias("component")).checkpoint()
     # Two sums per group find its first line: the smallest id, then the smallest number there.
-    per_text = placed.groupBy("component", "id").agg(F.min("number").alias("number"), F.count("number").alias("n"))
-    first = per_text.groupBy("component").agg(F.min_by("number", "id").alias("first"), F.min("id").alias("owner"), F.sum("n").alias("all"))
-    gone = placed.join(first.where("all > 1"), "component").where("id <> owner or number <> first").groupBy("id").agg(
+    first = placed.groupBy("component", "id").agg(F.min("number").alias("number")).groupBy("component").agg(
+        F.min_by("number", "id").alias("number"), F.min("id").alias("id"))
+    # All three columns are the key, so the lines of a large group are spread over the tasks.
+    gone = placed.join(first, ["component", "id", "number"], "left_anti").groupBy("id").agg(
         F.array_sort(F.collect_set("number")).alias("dropped"))
     total = docs.select("id", F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("n"))
     return total.join(gone, "id", "left").select(
