@@ -20,7 +20,7 @@ BANDS, ROWS = 8, 3  # finds 99.7 % of the pairs at a similarity of 0.8, and more
 MARK_BITS = 24
 SKETCH_WORDS = 8
 PAIR_TOKENS = 1 << 18  # tokens compared at once
-BUCKET_BYTES = 8 << 20
+PART_BYTES = 4 << 20  # of a bucket; two parts are compared at once
 SLICE_BYTES = 1 << 18  # small enough for the arrays of a slice to stay in a processor's cache
 
 
@@ -159,7 +159,7 @@ def shingle_sets(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Sets:
 
 def sketches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
     sets = shingle_sets(data, start, end)
-    return [pa.array(sets.size, pa.int32()), pa.array([row.tobytes() for row in sets.sketch], pa.binary())]
+    return [pa.array(sets.size, pa.int32()), pa.array(end - start, pa.int64()), pa.array([row.tobytes() for row in sets.sketch], pa.binary())]
 
 
 def may_be_similar(i: np.ndarray, j: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
@@ -186,11 +186,13 @@ def are_similar(i: np.ndarray, j: np.ndarray, sets: Sets, percent: int) -> np.nd
     return common >= needed_overlap(sets.size[i], sets.size[j], percent)
 
 
-def with_neighbour(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Of rows (bucket, line, size, sketch) in order of bucket and size, those that may have a similar line in their bucket.
+def with_neighbour(batches: Iterator[pa.RecordBatch], percent: int, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Of rows (bucket, line, size, sketch, bytes) in order of bucket and size, those that may have a similar line in their bucket.
 
-    A bucket that may go on in the next batch passes whole.
+    A bucket that may go on in the next batch passes whole. Rows come as (bucket, line, size, part);
+    a new part of the bucket begins whenever ``part_bytes`` are full.
     """
+    last, filled = None, 0
     for batch in batches:
         bucket, size = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.int64)
         sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
@@ -202,20 +204,40 @@ def with_neighbour(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
             i = i[(bucket[i] == bucket[i + step]) & (100 * size[i] >= percent * size[i + step])]
             near = i[may_be_similar(i, i + step, size, sketch, percent)]
             keep[near] = keep[near + step] = True
-        yield batch.select([0, 1]).filter(pa.array(keep))
+        bucket, length = bucket[keep], batch.column(4).to_numpy()[keep]
+        if len(bucket):
+            before = np.cumsum(length) - length
+            before = before - before[np.searchsorted(bucket, bucket)] + np.where(bucket == last, filled, 0)
+            last, filled = bucket[-1], before[-1] + length[-1]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select([0, 1, 2]).filter(pa.array(keep)).columns, pa.array(before // part_bytes)], names=["bucket", "line", "size", "part"])
+
+
+def paired_parts(near: DataFrame, percent: int) -> DataFrame:
+    """(bucket, line) with a bucket of its own for every part and every two parts of a bucket (bucket, line, size, part).
+
+    Parts follow each other in size, so a line goes only to parts with sizes that can be similar to its own.
+    """
+    parts = near.groupBy("bucket", F.col("part").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    reach = f"""other = part or (other > part and 100L * size >= {percent}L * least)
+        or (other < part and 100L * most >= {percent}L * size)"""
+    return near.join(parts, "bucket").where(reach).select(
+        F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"), "line")
 
 
 def join_buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Edges (a, b) between similar lines of each bucket, for rows (bucket, line, text) in order of their bucket.
 
     Lines are compared with those behind them, one place further in every step. Pairs that earlier
-    steps have joined are left out, so a bucket of copies is settled after the first steps.
+    steps have joined are left out, and a bucket whose lines are all joined is done, so a bucket of
+    copies is settled after the first steps.
     """
     def join(rows: pa.Table) -> pa.RecordBatch:
         data, offsets = text_bytes(rows.column("text"))
         sets = shingle_sets(data, offsets[:-1], offsets[1:])
         bucket, line = rows.column(0).to_numpy(), rows.column(1).to_numpy()
         order, group = np.lexsort((sets.size, bucket)), np.arange(len(line))
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         i, step = group, 0
         while len(i):
             step += 1
@@ -230,6 +252,8 @@ def join_buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             near = are_similar(a, b, sets, percent)
             if near.any():
                 group = roots(group[a[near]], group[b[near]], len(group))[group]
+                apart = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+                i = i[np.repeat(apart, np.diff(np.append(starts, len(group))))[i]]
         return pa.RecordBatch.from_arrays([pa.array(line), pa.array(line[group])], names=["a", "b"])
 
     held = None
@@ -238,17 +262,14 @@ def join_buckets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             rows = pa.Table.from_batches([part]) if held is None else pa.concat_tables([held, pa.Table.from_batches([part])])
             bucket = rows.column(0).to_numpy()
             last = int(np.searchsorted(bucket, bucket[-1]))
-            if rows.slice(last).nbytes > BUCKET_BYTES:  # a full bucket hands its last line on, which links its parts
-                last = rows.num_rows - 1
-                yield join(rows)
-            elif last:
+            if last:
                 yield join(rows.slice(0, last))
             held = rows.slice(last)
     if held is not None:
         yield join(held)
 
 
-def similar_lines(docs: DataFrame, percent: int) -> DataFrame:
+def similar_lines(docs: DataFrame, percent: int, part_bytes: int) -> DataFrame:
     """(line, component) of all lines that are similar to another one."""
     shared = bands(docs).repartition("band").sortWithinPartitions("band", "line").mapInArrow(
         lambda b: shared_only(unlike_before(b)), "band bigint, line bigint").checkpoint()
@@ -256,15 +277,17 @@ def similar_lines(docs: DataFrame, percent: int) -> DataFrame:
     members = shared.groupBy("band").agg(F.bit_xor(F.xxhash64("line")).alias("bucket"), F.count("line").alias("n")).where("n > 1")
     buckets = shared.join(members, "band").select("bucket", "line").distinct().checkpoint()
     # Most lines of a bucket only share some words; their sketches tell, so that few texts are sent.
-    sketched = buckets.join(marked_lines(docs, buckets, "size int, sketch binary", sketches), "line")
-    near = sketched.select("bucket", "line", "size", "sketch").repartition("bucket").sortWithinPartitions("bucket", "size").mapInArrow(
-        lambda b: with_neighbour(b, percent), "bucket bigint, line bigint").checkpoint()
-    edges = near.join(marked_lines(docs, near, "text string", texts), "line").select("bucket", "line", "text").repartition("bucket").sortWithinPartitions(
+    sketched = buckets.join(marked_lines(docs, buckets, "size int, bytes bigint, sketch binary", sketches), "line")
+    near = sketched.select("bucket", "line", "size", "sketch", "bytes").repartition("bucket").sortWithinPartitions("bucket", "size").mapInArrow(
+        lambda b: with_neighbour(b, percent, part_bytes), "bucket bigint, line bigint, size int, part bigint").checkpoint()
+    pairs = near if near.where("part > 0").isEmpty() else paired_parts(near, percent)
+    edges = pairs.join(marked_lines(docs, near, "text string", texts), "line").select("bucket", "line", "text").repartition("bucket").sortWithinPartitions(
         "bucket", "line").mapInArrow(lambda b: join_buckets(b, percent), "a bigint, b bigint")
     return components(edges).withColumnRenamed("node", "line")
 
 
-def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
+                    part_bytes: int = PART_BYTES) -> DataFrame:
     """Find equal and similar lines in all texts and keep the first of each group.
 
     Lines are similar when the sets of their five-character shingles, in lower case (A-Z), have a
@@ -273,7 +296,8 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_dropped`` and ``dropped``, the numbers (from 0) of the lines that go; see ``without_lines``.
 
     MinHash bands bring similar lines together; sketches rule out most pairs of a bucket, and the
-    full shingle sets of the rest decide.
+    full shingle sets of the rest decide. A bucket of more than ``part_bytes`` is compared in parts,
+    every two of them in a task of their own.
     Equal lines count once from the first step on, so a line that stands in a third of all texts
     costs as much as a rare one.
 
@@ -290,7 +314,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [part.column("id").take(pa.array(text)), pa.array(number, pa.int32()), pa.array(line)], names=["id", "number", "line"])
 
     every = docs.select("id", "text").mapInArrow(run, "id bigint, number int, line bigint")
-    groups = similar_lines(docs.select("text"), percent)
+    groups = similar_lines(docs.select("text"), percent, part_bytes)
     placed = every.join(groups, "line", "left").select("id", "number", F.coalesce("component", "line").alias("component")).checkpoint()
     # Two sums per group find its first line: the smallest id, then the smallest number there.
     first = placed.groupBy("component", "id").agg(F.min("number").alias("number")).groupBy("component").agg(

@@ -174,12 +174,22 @@ def test_similar_lines_are_dropped(spark):
     for n, (i, k, _) in enumerate(lines):
         if group[n] != n:
             dropped[i].append(k)
-    found = by_id(duplicate_lines(table(spark, texts)))
-    assert {i: r.dropped for i, r in found.items()} == dropped
-    assert [found[i].n_lines for i in range(len(texts))] == [sum(n == i for n, _, _ in lines) for i in range(len(texts))]
+    # Tiny parts make the lines of a bucket meet across tasks.
+    for parts in ({}, {"part_bytes": 100}):
+        found = by_id(duplicate_lines(table(spark, texts), **parts))
+        assert {i: r.dropped for i, r in found.items()} == dropped
+        assert [found[i].n_lines for i in range(len(texts))] == [sum(n == i for n, _, _ in lines) for i in range(len(texts))]
     assert dropped[8] == [1] and dropped[10] == [0]
 
 
+def test_similar_long_lines_meet_past_others(spark):
+    """A bucket of several megabytes whose middle line, by hash, is similar to neither of the others."""
+    text = '7s*^}<?[l(o)j>]-@ie8n|b1/$ar{fq2&4,z%.hp!=_0vkdu5~6y9ct;wm:'
+    other, near = text[:9] + 'g3x' + text[12:], text[:10] + '+' + text[11:]
+    found = by_id(duplicate_lines(table(spark, [x * 76_271 for x in (text, other, near)])))
+    assert [found[i].dropped for i in range(3)] == [[], [], [0]]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
