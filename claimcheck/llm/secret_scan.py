@@ -23,12 +23,14 @@ ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # character that one of its windows must reach; twenty random characters have about 3.3 in hex
 # and 4.0 in base 64.
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# The letters and digits between two signs are a candidate of their own: a key joined to a name or a path.
+RUN = rf"[A-Za-z0-9]{{{WINDOW},}}"
 CLASSES = (("^[0-9a-fA-F]+$", 2.9), ("^[A-Za-z0-9+/_=-]+$", 3.8))
+# A run that holds one of these is no secret; it ends the candidate before it, and the next begins behind it.
+WORDS = "example|sample|dummy|placeholder|xxxx|abcdefgh|01234567|12345678|qwerty"
 # Random-looking strings that are no secrets.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUID
-    r"(?i)example|sample|dummy|placeholder|xxxx",
-    r"(?i)abcdefgh|01234567|12345678|qwerty",
     r"^([A-Za-z]+[-_/=+]+)+[A-Za-z]*[0-9]{0,6}$",  # words joined to a path, slug or name
     r"^[0-9]+([-_/=+]+[0-9]+)*[-_/=+]*[A-Za-z]{0,3}$",  # numbers, dates and dimensions
 )
@@ -80,13 +82,16 @@ def _bits(candidate: Column, window: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 classes: tuple[tuple[str, float], ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+                 classes: tuple[tuple[str, float], ...] = CLASSES, allowed: tuple[str, ...] = ALLOWED,
+                 words: str = WORDS) -> DataFrame:
     """Return one row per document: its id and ``secrets``, an array of (kind, start, stop).
 
     Positions are code points, ``stop`` is exclusive, and spans are in order of start, then kind.
     Kinds ``assign``, ``access`` and ``hex`` are known formats. Kind ``entropy`` adds strings of
     twenty or more characters in which some window is as varied as random text of its character
-    class, unless a pattern in ``allowed`` explains the string or a known format covers it.
+    class, unless a pattern in ``allowed`` explains the string or a known format covers it. The
+    runs of letters and digits in a string are judged by themselves too, each by its own class, and
+    reported where the whole string is not. Runs that hold one of ``words`` are left out.
 
     Null and empty texts have an empty array; repeated rows each get their own result; other
     columns are ignored. Every text is read whole in one pass without a shuffle, and all work
@@ -102,8 +107,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         able = able if kind in NEEDS else F.col("text").rlike(pattern)
         rows = rows.withColumn(kind, F.when(able, _spans(kind, pattern, group, least)).otherwise(none))
     known = F.concat(*FORMATS)
-    candidates = F.when(F.col("text").rlike(CANDIDATE), _spans("entropy", CANDIDATE, 0, WINDOW)).otherwise(none)
-    rows = rows.select("id", "text", known.alias("known"), candidates.alias("candidates"))
+    other = rf"(?![A-Za-z0-9]*(?i:{words}))"
+    string = rf"(?<![A-Za-z0-9])(?={CANDIDATE})(?:{other}[A-Za-z0-9]++|[+/_=-])++"
+    run = rf"(?<![A-Za-z0-9]){other}{RUN}"
+    able = F.col("text").rlike(CANDIDATE)
+    rows = rows.select("id", "text", known.alias("known"), *(
+        F.when(able, _spans("entropy", pattern, 0, WINDOW)).otherwise(none).alias(name) for name, pattern in (("strings", string), ("runs", run))))
 
     def random(span: Column) -> Column:
         string = F.col("text").substr(span["start"] + 1, span["stop"] - span["start"])
@@ -116,7 +125,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         covered = F.exists("known", lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
         return F.when(plain | covered, F.lit(False)).otherwise(_bits(string, WINDOW) >= enough)
 
-    spans = F.array_sort(F.concat("known", F.filter("candidates", random)))
+    rows = rows.withColumn("strings", F.filter("strings", random))
+    alone = lambda run: ~F.exists("strings", lambda s: (s["start"] <= run["start"]) & (run["stop"] <= s["stop"]))
+    spans = F.array_sort(F.concat("known", "strings", F.filter(F.filter("runs", alone), random)))
     names = F.array(*map(F.lit, KINDS))
     return rows.select(F.col("id").alias(id_col), F.transform(spans, lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"))).alias("secrets"))

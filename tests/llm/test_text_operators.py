@@ -110,6 +110,15 @@ def test_secrets(spark):
     assert {i: s for i, s in by_entropy.items() if s} == {10: [key]}
 
 
+def test_secrets_joined_to_names(spark):
+    # All keys here are made up for the test.
+    key, mixed, slashes = "DC6486C479E84C94EFCE4BEA7169EF7D", "f3Kq9ZtL0vXw2PbN8sYc5RjD7mHg", "f3Kq9ZtL0v/Xw2PbN8sYc+5RjD7mHg"
+    texts = {f"KEY={key}": [key], f"id_{key} sig={key}": [key, key], f"see samples/{mixed}": [mixed], f"example_id={slashes}": [f"id={slashes}"],
+             f"/{mixed}/{key}": [f"/{mixed}/{key}"], f"sample{mixed}": [], "2024-01-02/some-long-example-name-17": []}
+    found = by_id(find_secrets(table(spark, list(texts))))
+    assert [[t[s.start:s.stop] for s in found[i].secrets] for i, t in enumerate(texts)] == list(texts.values())
+
+
 def test_similar_texts_are_grouped(spark):
     base, other = prose(6, 200), prose(7, 90)
     texts = [*ODD_TEXTS, base, edited(base, 50), edited(edited(base, 50), 150), edited(edited(edited(base, 50), 150), 100), base.upper(),
