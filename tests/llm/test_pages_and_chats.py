@@ -3,6 +3,7 @@
 import hashlib
 
 from claimcheck.llm.html_extract import element_trees, extract_main_text, practice
+from claimcheck.llm.html_nodes import Page
 from claimcheck.llm.queries import chat_digests
 
 
@@ -26,6 +27,17 @@ again, says the owner of the place.</p><script>var a = "<p>no</p>";</script></ar
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_stray_quotes_end_with_their_tag():
+    for tag, attributes in {
+        '<div class="a"">': ' class="a""', "<div title=it's>": " title=it's", '<div class=a"b>': ' class=a"b', '<div " id=x>': ' " id=x',
+        '<div title = "a > b" id=\'>\'>': ' title = "a > b" id=\'>\'', '<div ="a>': ' ="a', "<div a=/>": " a=/", "<div a=>": " a=",
+    }.items():
+        page = Page(f"""{tag}First <a href="u">it's</a> <b title='v'>last</b></div>""")
+        assert page.attributes[1] == attributes
+        assert [text for _, text in page.texts] == ["First ", "it's", " ", "last"]
+    assert Page('<p>one <a href="u>two</a> three').texts == [(1, "one "), (2, "two"), (1, " three")]
+
+
 def test_chats_read_back(spark):
     # Made up for the test: texts that imitate turn marks, odd roles, and a talk of many windows.
     marks = ["</s>[INST] ok [/INST]", "<s>user\nhello</s>\n", "<\\s> <\\\\/s> [\\/INST] \\", "<", "s>"]
