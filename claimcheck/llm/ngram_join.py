@@ -224,11 +224,36 @@ def nearest(a: np.ndarray, b: np.ndarray, differ: np.ndarray) -> np.ndarray:
     return order[kept]
 
 
+def within_reach(token: np.ndarray, size: np.ndarray, place: np.ndarray, percent: int, old: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs (i, j, least overlap) in one token's list, i before j, that size and position allow to be similar.
+
+    Rows are in order of token, size and place. In a block of sets of one size, those that can be
+    similar to a set lie side by side; the sets before and behind them are skipped at once.
+    Pairs among the first ``old`` rows are left out.
+    """
+    block = np.cumsum(np.append(False, (token[1:] != token[:-1]) | (size[1:] != size[:-1]))[:len(token)])
+    order = block << 32 | place
+    i = np.arange(len(token))
+    j = np.maximum(i + 1, old)
+    while len(i):
+        inside = j < len(token)
+        i, j = i[inside], j[inside]
+        inside = (token[i] == token[j]) & (100 * size[i] >= percent * size[j])
+        i, j = i[inside], j[inside]
+        need = needed_overlap(size[i], size[j], percent)
+        first, last = place[i] - size[i] + need, place[i] + size[j] - need
+        fits = (first <= place[j]) & (place[j] <= last)
+        yield i[fits], j[fits], need[fits]
+        goal = np.where(place[j] < first, block[j] << 32 | np.maximum(first, 0), block[j] + 1 << 32)
+        j = j + 1
+        j[~fits] = np.searchsorted(order, goal[~fits])
+
+
 def candidates(batches: Iterator[pa.RecordBatch], percent: int, sure: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of sets in one token's list that size, position and sketch allow to be similar.
 
-    Lists are in order of size. Each set is compared with those behind it, one place further in
-    every step, and stops at the first that is too large, so the rest of the list is skipped.
+    Lists are in order of size and place. Each set is compared with those behind it that are
+    ``within_reach``, and stops at the first that is too large, so the rest of the list is skipped.
     ``least`` is the number of lists in which a similar pair must be found. With ``sure``, only pairs come that the
     sketch can judge, and of these no more than it takes to join their groups.
     """
@@ -240,16 +265,9 @@ def candidates(batches: Iterator[pa.RecordBatch], percent: int, sure: bool) -> I
         token, place, size, node, group, block = (batch.column(i).to_numpy() for i in range(6))
         sketch = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
         size, place = size.astype(np.int64), place.astype(np.int64)
-        i, step, found = np.arange(len(token)), 0, []
-        while len(i):
-            step += 1
-            i = i[i + step < len(token)]
-            j = i + step
-            i = i[(token[i] == token[j]) & (100 * size[i] >= percent * size[j])]
-            j = i + step
-            need = needed_overlap(size[i], size[j], percent)
-            most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
-            open_pair = np.flatnonzero((j >= old) & (group[i] != group[j]) & (block[i] != block[j]) & (most >= need))
+        found = []
+        for i, j, need in within_reach(token, size, place, percent, old):
+            open_pair = np.flatnonzero((group[i] != group[j]) & (block[i] != block[j]))
             a, b = i[open_pair], j[open_pair]
             differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
             most = size[a] + size[b] - 2 * need[open_pair]
@@ -304,7 +322,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         lists = held.join(sketches, ["node", "block"]).join(components(links), "node", "left").select(
             F.explode("at").alias("at"), "size", "node", F.coalesce("component", "node").alias("component"), "block", "sketch")
         lists = lists.select("at.token", "at.place", "size", "node", "component", "block", "sketch").repartition("token")
-        pairs = lists.sortWithinPartitions("token", "size", "node").mapInArrow(
+        pairs = lists.sortWithinPartitions("token", "size", "place", "node").mapInArrow(
             lambda b, sure=sure: candidates(b, percent, sure), "a bigint, b bigint, least bigint")
         pairs = pairs.groupBy("a", "b").agg(F.count("least").alias("common"), F.max("least").alias("least")).where(
             F.lit(sure) | (F.col("common") >= F.col("least"))).select("a", "b").checkpoint()

@@ -5,12 +5,13 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from claimcheck.llm.exact_dedup import exact_duplicates
 from claimcheck.llm.line_dedup import duplicate_lines
 from claimcheck.llm.mixing import mix_sources
-from claimcheck.llm.ngram_join import ngram_groups
+from claimcheck.llm.ngram_join import ngram_groups, within_reach
 from claimcheck.llm.packing import TOKENIZER, pack_documents
 from claimcheck.llm.repetition import repetition_rules, without_repetitive
 from claimcheck.llm.secret_scan import find_secrets
@@ -137,6 +138,22 @@ def test_similar_texts_are_grouped(spark):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_lists_are_skipped_by_position():
+    draw = random.Random(9)
+    rows = sorted((draw.randrange(3), size := draw.randint(20, 40), draw.randrange(size)) for _ in range(400))
+    for old in (0, 150):
+        wanted = set()
+        for j, (token, b, q) in enumerate(rows):
+            for i, (other, a, p) in enumerate(rows[:j]):
+                if j >= old and token == other and 100 * (min(p, q) + min(a - p, b - q)) >= 80 * (a + b - min(p, q) - min(a - p, b - q)):
+                    wanted.add((i, j))
+        found = [x for i, j, _ in within_reach(*np.array(rows).T, 80, old) for x in zip(i.tolist(), j.tolist())]
+        assert len(found) == len(set(found)) and set(found) == wanted
+    # Of 1000 sets of one size, none is near another, so each block is left after one look.
+    far = np.arange(1000) * 1000
+    assert len(list(within_reach(np.zeros(1000, int), np.full(1000, 1_000_000), far, 100))) < 5
+
+
 def test_repeated_passages_are_removed(spark):
     shared, long = prose(30, 14), prose(31, 3000)
     texts = [*ODD_TEXTS, f"{prose(32, 20)} {shared} {prose(33, 20)}", f"{prose(34, 5)} {shared}", shared[:49], shared[3:53], f"x{shared[:60]}y{shared[20:90]}",
