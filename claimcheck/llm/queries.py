@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcheck.llm.byte_bpe import decode_ids, encode_texts
 from claimcheck.llm.chat_format import chat_windows, loss_text, window_turns
 from claimcheck.llm.exact_dedup import exact_duplicates
 from claimcheck.llm.html_extract import extract_main_text
@@ -12,9 +15,11 @@ from claimcheck.llm.line_dedup import duplicate_lines
 from claimcheck.llm.mixing import mix_sources
 from claimcheck.llm.ngram_join import ngram_groups
 from claimcheck.llm.packing import pack_documents
+from claimcheck.llm.prefix_trie import id_digests, prefix_trie
 from claimcheck.llm.repetition import repetition_rules
 from claimcheck.llm.secret_scan import FORMATS, KINDS, find_secrets
 from claimcheck.llm.substring_dedup import remove_repeats
+from claimcheck.llm.vector_codes import vector_codes
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +91,29 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is left without passages of 50 bytes that an earlier one holds."""
     return remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def trie_digests(talks: DataFrame) -> DataFrame:
+    """The trie of conversation beginnings, with a digest of the conversations that end at each node."""
+    nodes, ends = prefix_trie(talks)
+    return nodes.join(id_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document as byte-pair tokens and decode them again: digests of both."""
+    tokens = decode_ids(encode_texts(table(spark, tables_dir, "documents")))
+    return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    codes, books = vector_codes(table(spark, tables_dir, "embeddings"), keep=["label"])
+    codes = codes.checkpoint()
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
