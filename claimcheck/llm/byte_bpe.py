@@ -22,7 +22,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_PAIR = np.iinfo(np.int32).max
 WIDEST = 256  # bytes of the longest pieces that are merged in a matrix
 MATRIX_CELLS = 1 << 20
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
+SLICE_BYTES = 1 << 20  # of texts that are encoded together
+DECODED_ROWS = 256  # lists of ids that are decoded together
 PART_CHARS = 1 << 22  # of very long texts, so many characters are split into pieces at once
 
 
@@ -232,7 +234,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(_file(ranks), pattern)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 texts = rows.column("text").to_pylist()
                 if len(texts) == 1:
                     ids = np.concatenate([encoder.encode([part])[0] for part in parts(texts[0])])
@@ -256,14 +258,16 @@ def decode_ids(tokens: DataFrame, ids_col: str = "ids", ranks: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(_file(ranks))
-        for batch in batches:
-            ids = batch.column(ids_col).fill_null([])
-            data, ends = vocabulary.decode(ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
-            count = ids.value_lengths().to_numpy(zero_copy_only=False)
-            bounds = np.append(0, ends)[np.append(0, np.cumsum(count))]
-            decoded = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
-            names = [n for n in batch.schema.names if n != "decoded"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), decoded], names=[*names, "decoded"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(start, DECODED_ROWS)
+                ids = batch.column(ids_col).fill_null([])
+                data, ends = vocabulary.decode(ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
+                count = ids.value_lengths().to_numpy(zero_copy_only=False)
+                bounds = np.append(0, ends)[np.append(0, np.cumsum(count))]
+                decoded = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+                names = [n for n in batch.schema.names if n != "decoded"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), decoded], names=[*names, "decoded"])
 
     return tokens.mapInArrow(run, schema)
