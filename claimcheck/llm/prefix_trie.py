@@ -3,45 +3,105 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimcheck.sources.storage import run_folder
-
+HASH = 16  # bytes
 RUN_CHARS = 1 << 20  # conversation ids joined into one text before they are digested
+LAST_PATHS = 10_000  # so many paths or fewer are peeled in one task
+COUNTS = ("n_convs", "n_children", "n_leaves", "saved_chars")
+_NUMBERS = [(c, pa.int64()) for c in ("depth", "conv_id", *COUNTS)]
+PEELED = pa.schema([
+    ("node", pa.binary()), ("parent", pa.binary()), *_NUMBERS,
+    ("path", pa.binary()), ("chars", pa.list_(pa.int64())), ("held", pa.list_(pa.struct(_NUMBERS)))])
 
 
 def beginnings(talks: DataFrame, id_col: str, turns_col: str) -> DataFrame:
-    """(conv_id, depth, path, chars): a 128-bit hash of the first 1, 2, ... turns, and each text's code points."""
+    """(conv_id, path, chars): the hashes of the first 1, 2, ... turns one after another, and each text's code points."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count = batch.column(1).value_lengths().to_pylist()
             said = zip(*(x.to_pylist() for x in batch.column(1).flatten().flatten()))
-            path, chars = [], []
+            paths, chars = [], []
             for n in count:
-                start = hashlib.blake2b(digest_size=16)
+                state, path = hashlib.blake2b(digest_size=HASH), []
                 for _, (role, text) in zip(range(n), said):
                     for part in (role, text):
                         data = part.encode("utf-8", "surrogatepass")
-                        start.update(b"%d:" % len(data))
-                        start.update(data)
-                    path.append(start.copy().digest())
+                        state.update(b"%d:" % len(data))
+                        state.update(data)
+                    path.append(state.copy().digest())
                     chars.append(len(text))
-            bounds = pa.array([0, *count], pa.int64()).to_numpy().cumsum().astype("int32")
+                paths.append(b"".join(path))
+            bounds = np.append(0, np.cumsum(count)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(count, pa.int32()), pa.ListArray.from_arrays(bounds, pa.array(path, pa.binary())),
-                 pa.ListArray.from_arrays(bounds, pa.array(chars, pa.int64()))], names=["conv_id", "depth", "path", "chars"])
+                [batch.column(0), pa.array(paths, pa.binary()), pa.ListArray.from_arrays(bounds, pa.array(chars, pa.int64()))],
+                names=["conv_id", "path", "chars"])
 
     empty = lambda c: F.coalesce(c, F.lit(""))
     turns = F.transform(turns_col, lambda t: F.struct(empty(t["role"]).alias("role"), empty(t["text"]).alias("text")))
-    return talks.select(F.col(id_col).cast("bigint").alias("conv_id"), F.coalesce(turns, F.expr(
-        "cast(array() as array<struct<role:string,text:string>>)")).alias("turns")).mapInArrow(
-            run, "conv_id bigint, depth int, path array<binary>, chars array<bigint>")
+    none = F.array().cast("array<struct<role:string,text:string>>")
+    return talks.select(F.col(id_col).cast("bigint").alias("conv_id"), F.coalesce(turns, none).alias("turns")).mapInArrow(
+        run, "conv_id bigint, path binary, chars array<bigint>")
+
+
+def hash_of(path: bytes, depth: int) -> bytes:
+    """The node of a path at a depth; the root's is empty."""
+    return path[HASH * (depth - 1):HASH * depth] if depth else b""
+
+
+def peel(rows: list[dict], whole: bool) -> tuple[list[dict], list[dict]]:
+    """Peel the trie over some paths from its greatest depth.
+
+    At each depth the conversations that end there join the nodes left over from the depth below, which
+    have lost their last turn, and equal ones become one node. ``rows`` are all paths between the first
+    and the last of them. Unless they are the ``whole`` trie, the nodes on these two paths may have more
+    below them elsewhere; what is known of them is returned as rows again.
+    """
+    levels: dict[int, dict[bytes, dict]] = defaultdict(dict)
+
+    def add(row: dict, part: dict) -> None:
+        node = levels[part["depth"]].setdefault(hash_of(row["path"], part["depth"]), {**part, "row": row, **dict.fromkeys(COUNTS, 0)})
+        node["conv_id"] = min(node["conv_id"], part["conv_id"])
+        for c in COUNTS:
+            node[c] += part[c]
+
+    for row in rows:
+        for part in row["held"]:
+            add(row, part)
+    edges = [] if whole else [{**row, "held": []} for row in (rows[0], rows[-1])]
+    open_nodes = {hash_of(row["path"], depth): row for row in reversed(edges) for depth in range(len(row["path"]) // HASH + 1)}
+    nodes = []
+    for depth in range(max(levels), -1, -1):
+        for key, node in levels.pop(depth, {}).items():
+            row = node.pop("row")
+            if key in open_nodes:
+                open_nodes[key]["held"].append(node)
+                continue
+            node["n_leaves"] = node["n_leaves"] or 1
+            if depth:
+                node["saved_chars"] += (node["n_convs"] - 1) * row["chars"][depth - 1]
+                add(row, {**node, "depth": depth - 1, "n_children": 1})
+            nodes.append({**node, "node": key, "parent": hash_of(row["path"], depth - 1) if depth else None})
+    return nodes, [row for row in edges if row["held"]]
+
+
+def peeled(paths: DataFrame, whole: bool) -> DataFrame:
+    """Peel each batch of paths by itself, or all as one ``whole``: finished nodes, and paths with open ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in [[r for b in batches for r in b.to_pylist()]] if whole else (b.to_pylist() for b in batches):
+            if rows:
+                nodes, rest = peel(rows, whole)
+                yield pa.RecordBatch.from_pylist(nodes + rest, schema=PEELED)
+
+    return paths.mapInArrow(run, from_arrow_schema(PEELED))
 
 
 def prefix_trie(talks: DataFrame, id_col: str = "conv_id", turns_col: str = "turns") -> tuple[DataFrame, DataFrame]:
@@ -54,45 +114,37 @@ def prefix_trie(talks: DataFrame, id_col: str = "conv_id", turns_col: str = "tur
     and ``saved_chars``: the code points that need no second reading when each node of the subtree is
     read once. The ends tell for each ``conv_id`` the ``node`` that holds all its turns.
 
-    The trie is peeled from its greatest depth. Each round takes the conversations that end at
-    this depth, adds the nodes left over from the round before without their last turn, and groups
-    equal ones, which yields the nodes of this depth complete with all that is below them. Groups are
-    summed before the shuffle, so a beginning that many conversations share is no large
-    group. Turn texts are read once; the rounds handle hashes only. There is one round for each turn of the longest conversation.
+    Turn texts are read once and become hashes. Equal conversations are merged, and their paths put in
+    order, so that each batch of them holds whole subtrees but for the nodes on its first and last
+    path. A task peels its batches (``peel``) and passes on these two paths only. They are peeled
+    again, until few enough are left for one task. So neither a beginning that many
+    conversations share nor a very long conversation makes a large group or further rounds.
 
     Null roles and texts are empty. Null and empty lists of turns belong to the root. Rows with
     one id count separately. An empty table has no nodes. Other columns are ignored.
     """
-    spark = talks.sparkSession
-    folder = run_folder(spark, "prefix_trie", uuid.uuid4().hex)
-    # In order of depth, each round reads only the row groups that hold its conversations.
-    beginnings(talks, id_col, turns_col).sortWithinPartitions("depth").write.parquet(folder)
-    paths = spark.read.parquet(folder)
-    deepest = paths.agg(F.max("depth")).first()[0] or 0
+    starts = beginnings(talks, id_col, turns_col).checkpoint()
+    ends = starts.select("conv_id", F.expr(f"right(path, {HASH})").cast("binary").alias("node"))
+    node = F.substring("path", -HASH, HASH)
+    ends = starts.select("conv_id", node.alias("node"))
     none = F.lit(0).cast("bigint")
-    node = lambda depth: F.get("path", F.lit(depth - 1)) if depth else F.lit(b"")
-    levels, above = [], None
-    for depth in range(deepest, -1, -1):
-        found = paths.where(F.col("depth") == depth).select(
-            "conv_id", "path", "chars", F.lit(1).cast("bigint").alias("n_convs"), none.alias("n_children"),
-            none.alias("n_leaves"), none.alias("saved_chars"))
-        if above is not None:
-            found = found.unionByName(above.select(
-                "conv_id", F.slice("path", 1, depth).alias("path"), F.slice("chars", 1, depth).alias("chars"), "n_convs",
-                F.lit(1).cast("bigint").alias("n_children"), "n_leaves", "saved_chars"))
-        last = F.coalesce(F.get("chars", F.lit(depth - 1)), none) if depth else none
-        above = found.groupBy(node(depth).alias("node")).agg(
-            F.min("conv_id").alias("conv_id"), F.first("path").alias("path"), F.first("chars").alias("chars"),
-            *(F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_chars"))).withColumns({
-                "n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_chars": F.col("saved_chars") + (F.col("n_convs") - 1) * last,
-            }).checkpoint()
-        parent = node(depth - 1) if depth else F.lit(None).cast("binary")
-        levels.append(above.withColumns({"parent": parent, "depth": F.lit(depth).cast("bigint")}).drop("path", "chars"))
-    nodes = reduce(DataFrame.unionByName, levels)
+    part = F.struct((F.length("path") / HASH).cast("bigint").alias("depth"), "conv_id", "n_convs", *(none.alias(c) for c in COUNTS[1:]))
+    paths = starts.groupBy(node).agg(
+        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.first("path").alias("path"), F.first("chars").alias("chars"),
+    ).select("path", "chars", F.array(part).alias("held")).repartitionByRange("path").sortWithinPartitions("path")
+    found, left, whole = [], None, False
+    while True:
+        done = peeled(paths, whole).checkpoint()
+        found.append(done.where("path is null").drop("path", "chars", "held"))
+        if whole:
+            break
+        paths = done.where("path is not null").select("path", "chars", "held")
+        before, left = left, paths.count()
+        whole = left <= LAST_PATHS or (before is not None and 2 * left > before)
+        paths = paths.coalesce(1) if whole else paths.repartitionByRange("path").sortWithinPartitions("path")
+    nodes = reduce(DataFrame.unionByName, found)
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    nodes = nodes.join(parents, "parent", "left").select(
-        "node", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_chars")
-    return nodes, paths.select("conv_id", F.coalesce(F.get("path", F.col("depth") - 1), F.lit(b"")).alias("node"))
+    return nodes.join(parents, "parent", "left").select("node", "depth", "conv_id", "parent_conv_id", *COUNTS), ends
 
 
 def id_digests(ends: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def test_long_texts_are_encoded_in_parts(monkeypatch):
     assert np.concatenate([encoder.encode([p])[0] for p in cut]).tolist() == encoder.encode([text])[0].tolist()
 
 
-def test_trie_of_conversation_beginnings(spark):
+def test_trie_of_conversation_beginnings(spark, monkeypatch):
     # Made up for the test: talks over a few short turns, so that many begin alike.
     draw, turns = random.Random(2), [("user", "hi"), ("assistant", "hello"), ("user", None), (None, ""), ("user", "h"), ("userh", "")]
     talks = {i: draw.choices(turns[:draw.randint(1, 6)], k=draw.randint(0, 6)) for i in range(-5, 200)}
@@ -65,9 +65,15 @@ def test_trie_of_conversation_beginnings(spark):
                     hashlib.sha256(ends.encode()).hexdigest() if ends else None))
     frame = spark.createDataFrame([(c, said, 1) for c, said in talks.items()],
                                   "conv_id bigint, turns array<struct<role:string,text:string>>, depth int")
-    found, ends = prefix_trie(frame)
-    rows = found.join(id_digests(ends), "node", "left").drop("node").collect()
-    assert len(rows) == len(wanted) and set(map(tuple, rows)) == wanted
+    # Small batches leave many nodes open, which then take several rounds.
+    monkeypatch.setattr("claimcheck.llm.prefix_trie.LAST_PATHS", 3)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for size in (10_000, 5):
+        spark.conf.set(batch, size)
+        found, ends = prefix_trie(frame)
+        rows = found.join(id_digests(ends), "node", "left").drop("node").collect()
+        spark.conf.unset(batch)
+        assert len(rows) == len(wanted) and set(map(tuple, rows)) == wanted
     assert prefix_trie(frame.where("conv_id > 999"))[0].count() == 0
 
 
