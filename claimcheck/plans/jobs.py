@@ -7,6 +7,7 @@ returns the query's result with its documented columns, lazily.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from claimcheck.functions.times import utc
 from claimcheck.operators import checks, headers, tickets, truth
 from claimcheck.params import DEFAULT_AS_OF, AuditParams, request_window
 from claimcheck.plans.pipeline import AuditPipeline
+from claimcheck.sources.published import PublishedTables
 from claimcheck.sources.storage import fingerprint, run_folder, write_once
 from claimcheck.sources.tables import TableSource
+from claimcheck.sources.ticket_archive import TicketArchive
 
 LINE_ID = ["fs_uk", "fs_ticketid", "source_file", "sheet_no", "row_no"]
 
@@ -30,13 +33,27 @@ def pipeline(spark: SparkSession, tables_dir: str, params: AuditParams | None =
 def ingest_tickets(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the ticket table: the latest version of every saved ticket, with parsed UTC times.
 
-    The table lies in ``table_dir``, by default in the shared checkpoint storage. Each state of the
-    saved records gives one version of it, so readers of an older version are never disturbed.
+    It is the published table ``tickets`` of ``table_dir`` (see ``PublishedTables``), by default in the shared
+    checkpoint storage. Each run replaces the one before in one step; readers of the older one are not disturbed.
     """
     source = TableSource(spark, tables_dir)
     version = fingerprint(spark, source.path("tickets"))
+    published = PublishedTables(spark, table_dir or run_folder(spark, "tickets"))
     latest = pipeline(spark, tables_dir).latest_tickets.select(*tickets.TICKET_COLUMNS)
-    return write_once(latest, f"{table_dir or run_folder(spark, 'tickets')}/{version}")
+    path = f"{published.folder}/{version}"
+    table = write_once(latest, path)
+    published.update(version, lambda _: {"tickets": path})
+    return table
+
+
+def ticket_day_archive(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Archive tickets by creation day, one delivery per day on which records were saved; tells when each day last changed."""
+    archive = TicketArchive(spark, table_dir or run_folder(spark, "ticket_days", uuid.uuid4().hex))
+    raw = TableSource(spark, tables_dir).tickets()
+    saved = F.to_date("fetched_at")
+    for day, in raw.select(saved).distinct().sort(saved).collect():
+        archive.merge(tickets.latest_tickets(raw.where(saved == F.lit(day))), day.isoformat())
+    return archive.days().withColumn("last_changed", F.to_date("last_changed"))
 
 
 def duplicate_ticket_check(spark: SparkSession, tables_dir: str, assert_unique: bool = False) -> DataFrame:

@@ -2,61 +2,31 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimcheck.operators import tickets
-from claimcheck.sources.storage import complete, list_dirs
 from claimcheck.sources.schemas import TICKETS
+from claimcheck.sources.ticket_archive import TicketArchive
 
 
 def ticket_upsert_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream keeping ``table_path`` equal to the latest version of every ticket.
-
-    The per-id ``max_by`` runs as a stateful streaming aggregation, so a late row with an
-    older updated_at never displaces the stored version. In update mode a micro-batch
-    carries only the ids whose latest version changed; they replace their earlier rows in
-    a new version of the table named by the batch id, built from the version before it,
-    so a replayed batch rewrites the same folder with the same rows. The checkpoint
-    restores state and offsets after a stop. ``read_ticket_table`` reads the latest version.
+    """Start the stream keeping the archive at ``table_path`` equal to the latest version of every ticket.
+
+    Each micro-batch is a delivery to the archive (``TicketArchive``), which rewrites only the days
+    it changes. The archive compares versions itself, so the stream keeps no state: a late row with an
+    older updated_at never displaces the stored version, and a replayed batch changes nothing. Several
+    streams may feed one archive.
     """
     stream = spark.readStream.schema(TICKETS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    latest = tickets.latest_tickets(stream).select(*tickets.TICKET_COLUMNS)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Read twice below (ids and rows): computed once.
-        changed = batch.persist()
-        try:
-            earlier = [v for v in _versions(spark, table_path) if v < _version_name(batch_id)]
-            out = changed
-            if earlier:
-                previous = spark.read.parquet(os.path.join(table_path, earlier[-1]))
-                out = previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-            out.write.mode("overwrite").parquet(os.path.join(table_path, _version_name(batch_id)))
-        finally:
-            changed.unpersist()
-
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(
-        publish)
+    archive = TicketArchive(spark, table_path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda batch, number: archive.merge(tickets.latest_tickets(batch), f"batch {number}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _version_name(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[str]:
-    return [v for v in list_dirs(spark, table_path)
-            if v.startswith("v=") and complete(spark, os.path.join(table_path, v))]
-
-
 def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest complete version of the ticket table kept by ``ticket_upsert_stream``."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        raise FileNotFoundError(f"no ticket table under {table_path}")
-    return spark.read.parquet(os.path.join(table_path, versions[-1]))
+    """The ticket table kept by ``ticket_upsert_stream``."""
+    return TicketArchive(spark, table_path).tickets()

@@ -60,6 +60,19 @@ def test_report_run_resumes_and_keeps_windows_apart(spark, tables):
     assert run(AS_OF) == first
 
 
+def test_runs_are_published_whole_or_not_at_all(spark, tables):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = [report.AuditRun("half", AS_OF, None, False), report.AuditRun("first", AS_OF), report.AuditRun("next", dt.date(2028, 1, 1), "first"),
+            report.AuditRun("late", AS_OF, "first")]
+    rows = report.publish_audit_runs(spark, tables, out, runs, start_text="60").collect()
+    found = {run.run: {(r.outcome, r.current_run) for r in rows if r.run == run.run} for run in runs}
+    assert found == {"half": {("unfinished", None)}, "first": {("published", "first")}, "next": {("published", "next")}, "late": {("stale", "next")}}
+    assert len(rows) == 4 * len(report.REPORT_TABLES) and all((r.row_count is None) == (r.run == "half") for r in rows)
+    start, end = request_window(AS_OF, "60", "")
+    counts = {r.table_name: r.row_count for r in rows if r.run == "first"}
+    assert counts["full_audit"] == jobs.full_audit(spark, tables, AuditParams(as_of=AS_OF, start=start, end=end)).count() > 0
+
+
 def test_upsert_merges_changed_runs_and_input(spark, tables):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     empty = AuditParams(start=dt.datetime(2030, 1, 1))
