@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.functions.times import utc
-from claimcheck.operators import checks, headers, tickets, truth
+from claimcheck.operators import checks, headers, tickets, truth, worklists
 from claimcheck.params import DEFAULT_AS_OF, AuditParams, request_window
 from claimcheck.plans.pipeline import AuditPipeline
 from claimcheck.sources.published import PublishedTables
@@ -382,6 +382,35 @@ def exploded_summary(spark: SparkSession, tables_dir: str, params: AuditParams |
     return pipeline(spark, tables_dir, params).exploded_summary
 
 
+def correction_list(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """For every failed value check, what the ticket asks for and what the warehouse holds."""
+    p = pipeline(spark, tables_dir, params)
+    return worklists.corrections(p.failing_lines, p.full_audit)
+
+
+def unclaimed_truth(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Price and cost changes on a ticket's worksheets that none of its claim lines asked for."""
+    p = pipeline(spark, tables_dir, params)
+    return worklists.unclaimed_truth(p.claims, p.price_truth, p.cost_truth)
+
+
+def audit_coverage(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """Whether each saved ticket was audited and, if not, at which step it dropped out."""
+    p = pipeline(spark, tables_dir, params)
+    urls = p.ticket_table.select(F.col("unique_key").alias("fs_uk"), "url")
+    window = tickets.tickets_between(p.latest_tickets, p.params.start, p.params.end)
+    return worklists.coverage(p.latest_tickets, window, tickets.subject_filter_condition(), p.projection.join(urls, "fs_uk"), p.claims,
+                              p.full_audit, p.no_data_tickets)
+
+
+def wide_audit(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
+    """The whole audit of a ticket in one row: request, verdict, truth values, counts and readable summaries."""
+    from claimcheck.operators import legacy
+    p = pipeline(spark, tables_dir, params)
+    return worklists.wide_report(p.full_audit, p.projection, p.line_audit, p.gated_counts, legacy.audit_value_lists(p.line_audit, p.full_audit),
+                                 p.check_summary)
+
+
 # ---- search and records ------------------------------------------------------------------
 DEFAULT_SEARCH_TERM = "markdown"
 DEFAULT_NUMBER_TERM = "$1,000"
