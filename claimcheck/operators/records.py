@@ -1,30 +1,87 @@
-"""Inspection of ticket records: flattening, key search and HTML sanitising.
+"""Inspection of nested records: flattening, key search and HTML cleaning, for any schema.
 
-The ticket schema is fixed, so every traversal is a bounded set of column expressions;
-no record leaves Spark.
+Each works by expressions derived from the record's schema, level by level, so no record leaves
+Spark. ``find_json_key`` searches JSON values that have no schema.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimcheck.functions.text import clean_html
-from claimcheck.sources.schemas import ATTACHMENT
+from claimcheck.sources.storage import materialize
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
-SCALAR_FIELDS = ["id", "subject", "description_html", "status", "created_at", "updated_at", "fetched_at",
-                 "service_item_name"]
-TIMESTAMP_FIELDS = {"created_at", "updated_at", "fetched_at"}
-ATTACHMENT_FIELDS = [f.name for f in ATTACHMENT.fields]
-# Top-level members in document order.
-RECORD_MEMBERS = [*SCALAR_FIELDS, "custom_fields", "attachments", "conversation_attachment_ids"]
+FOUND = "array<struct<path:string,leaf_value:string>>"
+# Top-level members of a ticket in document order.
+RECORD_MEMBERS = ["id", "subject", "description_html", "status", "created_at", "updated_at", "fetched_at", "service_item_name",
+                  "custom_fields", "attachments", "conversation_attachment_ids"]
+CLEANED_MEMBERS = ["id", "subject", "description_html", "service_item_name", "custom_fields", "attachments"]
+
+
+def _text(value: Column, kind: T.DataType) -> Column:
+    """A value as text: times to the second, lists and objects as compact JSON."""
+    if isinstance(kind, T.TimestampType):
+        return F.date_format(value, ISO_SECONDS)
+    if isinstance(kind, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(value, {"ignoreNullFields": "false"})
+    return value.cast("string")
+
+
+def _hit(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("leaf_value"))
+
+
+def _all(parts: list[Column]) -> Column:
+    none = F.array().cast(FOUND)
+    return F.concat(none, *(F.coalesce(p, none) for p in parts))
+
+
+def _member(path: Column | None, name: Column) -> Column:
+    return name if path is None else F.concat(path, F.lit("."), name)
 
 
-def _leaf_text(name: str) -> Column:
-    if name in TIMESTAMP_FIELDS:
-        return F.date_format(F.col(name), ISO_SECONDS)
-    return F.col(name).cast("string")
+def leaves(value: Column, kind: T.DataType, path: Column | None = None) -> Column:
+    """(path, text) of every scalar in a value, with dotted member names; lists are left out."""
+    if isinstance(kind, T.StructType):
+        return _all([leaves(value[f.name], f.dataType, _member(path, F.lit(f.name))) for f in kind.fields])
+    if isinstance(kind, T.MapType):
+        return F.flatten(F.transform(F.map_entries(value), lambda e: leaves(e["value"], kind.valueType, _member(path, e["key"]))))
+    return _all([]) if isinstance(kind, T.ArrayType) else F.array(_hit(path, _text(value, kind)))
+
+
+def occurrences(value: Column, kind: T.DataType, key: str, path: Column | None = None) -> Column:
+    """(path, text) of every member called ``key`` at any depth of a value, in document order."""
+    def member(name: Column, inner: Column, inner_kind: T.DataType) -> Column:
+        at = _member(path, name)
+        own = F.when(name == key, F.array(_hit(at, _text(inner, inner_kind))))
+        return _all([own, occurrences(inner, inner_kind, key, at)])
+
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), _all([member(F.lit(f.name), value[f.name], f.dataType) for f in kind.fields]))
+    if isinstance(kind, T.MapType):
+        return F.flatten(F.transform(F.map_entries(value), lambda e: member(e["key"], e["value"], kind.valueType)))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.StructType, T.ArrayType, T.MapType)):
+        return F.flatten(F.transform(value, lambda x, i: F.coalesce(occurrences(
+            x, kind.elementType, key, F.concat(F.lit("") if path is None else path, F.lit("["), i.cast("string"), F.lit("]"))), _all([]))))
+    return _all([])
+
+
+def cleaned(value: Column, kind: T.DataType) -> Column:
+    """A value with HTML cleaned out of every text in it; names, numbers, times, order and nulls stay."""
+    if isinstance(kind, T.StringType):
+        return clean_html(value)
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*(cleaned(value[f.name], f.dataType).alias(f.name) for f in kind.fields)))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: cleaned(x, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, x: cleaned(x, kind.valueType))
+    return value
 
 
 def unique_fields(fields: Column) -> Column:
@@ -33,17 +90,16 @@ def unique_fields(fields: Column) -> Column:
     return F.filter(fields, lambda f, i: f["name"].isNotNull() & (F.array_position(names, f["name"]) == i + 1))
 
 
-def _json(col: Column) -> Column:
-    return F.to_json(col, {"ignoreNullFields": "false"})
+def ticket_records(latest: DataFrame) -> DataFrame:
+    """(id, record): each ticket as one record whose custom fields are an object from name to value."""
+    fields = F.map_from_entries(F.transform(unique_fields(F.col("custom_fields")), lambda f: F.struct(f["name"], f["value"])))
+    return latest.withColumn("custom_fields", fields).select("id", F.struct(*RECORD_MEMBERS).alias("record"))
 
 
 def flatten_ticket(latest: DataFrame) -> DataFrame:
     """(id, dotted path, text) for every scalar leaf; list-valued members are skipped."""
-    scalars = F.array(*[F.struct(F.lit(n).alias("path"), _leaf_text(n).alias("leaf_value")) for n in SCALAR_FIELDS])
-    fields = F.transform(unique_fields(F.col("custom_fields")), lambda f: F.struct(
-        F.concat(F.lit("custom_fields."), f["name"]).alias("path"), f["value"].alias("leaf_value")))
-    return latest.select("id", F.explode(F.concat(scalars, fields)).alias("leaf")).select(
-        "id", "leaf.path", "leaf.leaf_value")
+    records = ticket_records(latest)
+    return records.select("id", F.explode(leaves(F.col("record"), records.schema["record"].dataType)).alias("leaf")).select("id", "leaf.*")
 
 
 def json_key_scan(latest: DataFrame, key: str, return_all: bool = True) -> DataFrame:
@@ -51,46 +107,35 @@ def json_key_scan(latest: DataFrame, key: str, return_all: bool = True) -> DataF
 
     With ``return_all=False`` only the first occurrence per ticket is kept.
     """
-    parts: list[Column] = []
-    for name in RECORD_MEMBERS:
-        if name == "custom_fields":
-            if name == key:
-                obj = F.map_from_entries(F.transform(unique_fields(F.col(name)), lambda f: F.struct(f["name"], f["value"])))
-                parts.append(F.array(F.struct(F.lit(name).alias("path"), _json(obj).alias("leaf_value"))))
-            hits = F.filter(unique_fields(F.col(name)), lambda f: f["name"] == F.lit(key))
-            parts.append(F.transform(hits, lambda f: F.struct(
-                F.lit(f"custom_fields.{key}").alias("path"), f["value"].alias("leaf_value"))))
-        elif name == "attachments":
-            if name == key:
-                parts.append(F.array(F.struct(F.lit(name).alias("path"), _json(F.col(name)).alias("leaf_value"))))
-            if key in ATTACHMENT_FIELDS:
-                parts.append(F.transform(F.col(name), lambda a, i: F.struct(
-                    F.format_string(f"attachments[%d].{key}", i).alias("path"), a[key].cast("string").alias("leaf_value"))))
-        elif name == "conversation_attachment_ids":
-            if name == key:
-                parts.append(F.array(F.struct(F.lit(name).alias("path"), _json(F.col(name)).alias("leaf_value"))))
-        elif name == key:
-            parts.append(F.array(F.struct(F.lit(name).alias("path"), _leaf_text(name).alias("leaf_value"))))
-    if not parts:
-        return latest.select("id", F.lit(None).cast("string").alias("path"),
-                             F.lit(None).cast("string").alias("leaf_value")).where(F.lit(False))
-    found = F.concat(*[F.coalesce(p, F.array().cast("array<struct<path:string,leaf_value:string>>")) for p in parts])
-    if not return_all:
-        found = F.slice(found, 1, 1)
-    return latest.select("id", F.explode(found).alias("hit")).select("id", "hit.path", "hit.leaf_value")
+    records = ticket_records(latest)
+    found = occurrences(F.col("record"), records.schema["record"].dataType, key)
+    return records.select("id", F.explode(found if return_all else F.slice(found, 1, 1)).alias("hit")).select("id", "hit.*")
 
 
 def sanitize_record(latest: DataFrame) -> DataFrame:
     """Every string in the record cleaned of HTML; names, numbers, times and order kept."""
-    return latest.select(
-        "id",
-        clean_html(F.col("subject")).alias("subject"),
-        clean_html(F.col("description_html")).alias("description_html"),
-        clean_html(F.col("service_item_name")).alias("service_item_name"),
-        F.transform("custom_fields", lambda f: F.struct(
-            f["name"].alias("name"), clean_html(f["value"]).alias("value"))).alias("custom_fields"),
-        F.transform("attachments", lambda a: F.struct(
-            a["id"].alias("id"), clean_html(a["name"]).alias("name"),
-            clean_html(a["content_type"]).alias("content_type"), a["size"].alias("size"),
-            clean_html(a["canonical_url"]).alias("canonical_url"))).alias("attachments"),
-    )
+    parts = {c: cleaned(F.col(c), latest.schema[c].dataType) for c in CLEANED_MEMBERS}
+    parts["custom_fields"] = F.transform("custom_fields", lambda f: F.struct(f["name"].alias("name"), clean_html(f["value"]).alias("value")))
+    return latest.select(*(column.alias(name) for name, column in parts.items()))
+
+
+def find_json_key(records: DataFrame, key: str, id_col: str = "id", json_col: str = "json") -> DataFrame:
+    """Every member called ``key`` at any depth of JSON texts without a known schema: (id, path, leaf_value).
+
+    The values are opened level by level, all records at once, until no object or list is left.
+    Texts that are not JSON, and null ones, have no members.
+    """
+    spark = records.sparkSession
+    level = records.select(F.col(id_col).alias("id"), F.lit("").alias("path"), F.try_parse_json(F.col(json_col)).alias("value"))
+    found = []
+    while True:
+        inner = level.alias("l").lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).alias("m"))
+        at = F.when(F.col("m.key").isNull(), F.concat("path", F.lit("["), F.col("m.pos").cast("string"), F.lit("]"))).otherwise(
+            F.concat("path", F.when(F.col("path") != "", ".").otherwise(""), "m.key"))
+        level = materialize(inner.select("id", at.alias("path"), "m.key", F.col("m.value").alias("value")))
+        nested = F.schema_of_variant("value").rlike("^(OBJECT|ARRAY)")
+        text = F.when(nested, F.to_json("value")).otherwise(F.try_variant_get("value", "$", "string"))
+        found.append(level.where(F.col("key") == key).select("id", "path", text.alias("leaf_value")))
+        level = level.where(nested).select("id", "path", "value")
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, found)
