@@ -13,9 +13,13 @@ from claimcheck.llm.components import components
 from claimcheck.llm.words import LOWER, mix, slices, text_bytes, windows, words
 
 COUNTERS = 16  # bits; frequent n-grams are told by 2 ** COUNTERS counters, whatever the corpus size
-SKETCH_WORDS = 8
+SKETCH_WORDS = 8  # at least; larger sets have longer sketches
 # For every EXTRA n-grams of a set its prefix is one longer, and similar sets share one token more.
 EXTRA = 64
+# Sets of LARGE n-grams or more have prefixes that are longer by a LARGE_EXTRA-th of the set, of which about
+# KEPT / LARGE_EXTRA tokens a set's lists would hold in common are kept: 35, or 28 where sizes differ most.
+# So similar sets have none in common once in 10 ** 12 times.
+LARGE, LARGE_EXTRA, KEPT = 512, 4, 140
 BLOCK_TOKENS = 4 << 20
 MARKS = 18  # bits of the table that tells which texts a second reading needs
 
@@ -147,26 +151,75 @@ class Block:
         return root
 
 
+def prefix_places(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Places of the tokens by which a set is found; two similar sets have at least one of these tokens in common.
+
+    A small set has its first ones. A large set has a sample of more of them, chosen by token, so that
+    its number stays the same however large the set. Sets that may be similar to sets of both kinds have both.
+    """
+    n = len(tokens)
+    first = n - -(-percent * n // 100) + 1
+    places = np.arange(first + n // EXTRA if n < LARGE else 0)
+    if 100 * n >= percent * LARGE:
+        sample = np.flatnonzero(tokens[:first + n // LARGE_EXTRA] < KEPT / n * 2 ** 32)
+        places = np.union1d(places, sample)
+    return places
+
+
+def sketch_of(tokens: np.ndarray) -> bytes:
+    """The parity of the tokens in each of at least 0.75 bits per token, a power of two."""
+    bits = 64 * SKETCH_WORDS
+    while bits < 0.75 * len(tokens):
+        bits *= 2
+    parity = np.bincount((mix(tokens.astype(np.uint64)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(parity.astype(np.uint8)).tobytes()
+
+
+class Sketches:
+    """Sketches of several sets. The halves of a longer one, combined, are the sketch of half the length."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.words = np.array([len(s) // 8 for s in sketches], np.int64)
+        self.start = np.cumsum(self.words) - self.words
+        self.data = np.frombuffer(b"".join(sketches), np.uint64)
+
+    def _folded(self, rows: np.ndarray, words: int) -> np.ndarray:
+        out = np.empty((len(rows), words), np.uint64)
+        for length in np.unique(self.words[rows]).tolist():
+            same = self.words[rows] == length
+            part = self.data[self.start[rows[same], None] + np.arange(length)]
+            while part.shape[1] > words:
+                part = part[:, :part.shape[1] // 2] ^ part[:, part.shape[1] // 2:]
+            out[same] = part
+        return out
+
+    def differ(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In how many bits each two sketches differ, which is no more than the sets differ in tokens, and of how many words."""
+        words, found = np.minimum(self.words[a], self.words[b]), np.zeros(len(a), np.int64)
+        for length in np.unique(words).tolist():
+            same = np.flatnonzero(words == length)
+            for at in np.array_split(same, 1 + len(same) * length // (1 << 22)):
+                found[at] = np.bitwise_count(self._folded(a[at], length) ^ self._folded(b[at], length)).sum(1, dtype=np.int64)
+        return found, words
+
+
 def join_blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Join sets that share their rarest n-gram, and prepare the search for all other links.
 
-    Returns each set once per block as (node, root, size, block, sketch, prefix). Two
-    similar sets share a token of their prefixes. ``sketch`` has the parity of the tokens in each
-    of its bits; two sketches differ in no more bits than the sets differ in tokens.
+    Returns each set once per block as (node, root, size, block, sketch, place, prefix): see
+    ``sketch_of``, and ``prefix_places`` for the places and tokens by which it is found.
     """
     def finish(rows: list[tuple], number: int) -> pa.RecordBatch:
         node, size, key, tokens = zip(*rows)
         root = Block(list(tokens), percent).roots() if len(rows) > 1 else np.zeros(1, np.int64)
-        sketch = []
-        for t in tokens:
-            bits = np.bincount(mix(t.astype(np.uint64)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
-            sketch.append(np.packbits(bits.astype(np.uint8)).tobytes())
-        prefix = [t[:len(t) - -(-percent * len(t) // 100) + 1 + len(t) // EXTRA].view(np.int32) for t in tokens]
+        places = [prefix_places(t, percent) for t in tokens]
+        prefix = [t[at].view(np.int32) for t, at in zip(tokens, places)]
         block = int(mix(np.array([key[0]], np.int64).view(np.uint64) + np.uint64(number)).view(np.int64)[0])
         node = np.array(node)
         return pa.RecordBatch.from_arrays(
-            [pa.array(node), pa.array(node[root]), pa.array(size, pa.int32()), pa.array([block] * len(rows)), pa.array(sketch, pa.binary()),
-             pa.array(prefix, pa.list_(pa.int32()))], names=["node", "root", "size", "block", "sketch", "prefix"])
+            [pa.array(node), pa.array(node[root]), pa.array(size, pa.int32()), pa.array([block] * len(rows)),
+             pa.array(map(sketch_of, tokens), pa.binary()), pa.array(places, pa.list_(pa.int32())), pa.array(prefix, pa.list_(pa.int32()))],
+            names=["node", "root", "size", "block", "sketch", "place", "prefix"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -185,7 +238,7 @@ def join_blocks(sets: DataFrame, percent: int) -> DataFrame:
             yield finish(rows, number)
 
     return sets.repartition("key").sortWithinPartitions("key", "size", "node").mapInArrow(
-        run, "node bigint, root bigint, size int, block bigint, sketch binary, prefix array<int>")
+        run, "node bigint, root bigint, size int, block bigint, sketch binary, place array<int>, prefix array<int>")
 
 
 def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,21 +316,21 @@ def candidates(batches: Iterator[pa.RecordBatch], percent: int, sure: bool) -> I
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         token, place, size, node, group, block = (batch.column(i).to_numpy() for i in range(6))
-        sketch = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+        sketches = Sketches(batch.column(6).to_pylist())
         size, place = size.astype(np.int64), place.astype(np.int64)
         found = []
         for i, j, need in within_reach(token, size, place, percent, old):
             open_pair = np.flatnonzero((group[i] != group[j]) & (block[i] != block[j]))
             a, b = i[open_pair], j[open_pair]
-            differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
+            differ, words = sketches.differ(a, b)
             most = size[a] + size[b] - 2 * need[open_pair]
-            near = (differ <= most) & (not sure or most < 16 * SKETCH_WORDS)
+            near = (differ <= most) & ((not sure) | (most < 24 * words))
             found.append(np.stack([a[near], b[near], differ[near]]))
         a, b, differ = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
         if sure:
             best = nearest(group[a], group[b], differ)
             a, b = a[best], b[best]
-        least = 1 + np.minimum(size[a], size[b]) // EXTRA
+        least = 1 + np.where(np.maximum(size[a], size[b]) < LARGE, np.minimum(size[a], size[b]) // EXTRA, 0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b])), pa.array(least)], names=["a", "b", "least"])
         if len(token):
@@ -311,7 +364,8 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     labels = _map(docs, "id bigint, node bigint, size bigint", label).checkpoint()
     blocks = join_blocks(ordered_sets(docs.select("text"), n, classes), percent).checkpoint()
     first_links = blocks.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    shared = blocks.select(F.posexplode("prefix").alias("place", "token"), "node", "block").select("token", "place", "node", "block")
+    shared = blocks.select(F.explode(F.arrays_zip("prefix", "place")).alias("at"), "node", "block").select(
+        F.col("at.prefix").alias("token"), "at.place", "node", "block")
     shared = shared.repartition("token").sortWithinPartitions("token").mapInArrow(
         shared_only, "token int, place int, node bigint, block bigint")
     held = shared.groupBy("node", "block").agg(F.collect_list(F.struct("token", "place")).alias("at")).checkpoint()

@@ -11,7 +11,7 @@ import pytest
 from claimcheck.llm.exact_dedup import exact_duplicates
 from claimcheck.llm.line_dedup import duplicate_lines
 from claimcheck.llm.mixing import mix_sources
-from claimcheck.llm.ngram_join import ngram_groups, within_reach
+from claimcheck.llm.ngram_join import Sketches, ngram_groups, prefix_places, sketch_of, within_reach
 from claimcheck.llm.packing import TOKENIZER, pack_documents
 from claimcheck.llm.repetition import repetition_rules, without_repetitive
 from claimcheck.llm.secret_scan import find_secrets
@@ -121,9 +121,10 @@ def test_secrets_joined_to_names(spark):
 
 
 def test_similar_texts_are_grouped(spark):
-    base, other = prose(6, 200), prose(7, 90)
+    base, other, large = prose(6, 200), prose(7, 90), prose(69, 1500)
     texts = [*ODD_TEXTS, base, edited(base, 50), edited(edited(base, 50), 150), edited(edited(edited(base, 50), 150), 100), base.upper(),
-             other, edited(other, 0), edited(edited(other, 20), 70), *[prose(8, 60)] * 30, "two words", "Two  words", *(prose(9 + i, 40) for i in range(20))]
+             other, edited(other, 0), edited(edited(other, 20), 70), *[prose(8, 60)] * 30,
+             *(large[k:k + 3000] for k in range(0, 2400, 300)), large, edited(large, 700), prose(70, 1500), "two words", "Two  words", *(prose(9 + i, 40) for i in range(20))]
     sets = []
     for t in texts:
         words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
@@ -138,6 +139,26 @@ def test_similar_texts_are_grouped(spark):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_large_similar_sets_share_a_place_and_are_told_apart():
+    draw = np.random.default_rng(10)
+    for n in (400, 415, 500, 511, 512, 700, 1300, 9000):
+        for percent in (80, 90):
+            for _ in range(20):
+                most = 2 * n * (100 - percent) // (100 + percent) // 2  # replaced tokens that leave the sets similar
+                a = draw.permutation(np.unique(draw.integers(0, 1 << 32, n + 20, np.uint32)))[:n]
+                b = a.copy()
+                b[draw.choice(n, most, replace=False)] = draw.integers(0, 1 << 32, most, np.uint32)
+                # Tokens in one order for all sets, here their own.
+                a, b, other = np.sort(a), np.sort(b), np.sort(draw.integers(0, 1 << 32, n, np.uint32))
+                assert np.intersect1d(a[prefix_places(a, percent)], b[prefix_places(b, percent)]).size
+                differ, _ = Sketches([sketch_of(x) for x in (a, b, other)]).differ(np.array([0, 0]), np.array([1, 2]))
+                assert differ[0] <= 2 * most < differ[1]
+    long, short = draw.integers(0, 1 << 32, 1400, np.uint32), draw.integers(0, 1 << 32, 1300, np.uint32)
+    folded = Sketches([sketch_of(long), sketch_of(short)])
+    assert folded.words.tolist() == [32, 16] and folded.differ(np.array([0]), np.array([1]))[1] == 16
+    assert folded.differ(np.array([0]), np.array([0]))[0] == 0
+
+
 def test_lists_are_skipped_by_position():
     draw = random.Random(9)
     rows = sorted((draw.randrange(3), size := draw.randint(20, 40), draw.randrange(size)) for _ in range(400))
