@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import numpy as np
@@ -48,10 +50,13 @@ class Page:
     def __init__(self, html: str):
         self.tag, self.parent, self.attributes = ["#page"], [-1], [""]
         self.texts: list[tuple[int, str]] = []
+        # Open elements from the outermost one, and for each name where it stands among them, so that
+        # none of the others needs a look when a tag closes some.
+        self._stack, self._open = [0], defaultdict(list)
         self._read(html)
 
     def _read(self, html: str) -> None:
-        tag, parent, stack, at = self.tag, self.parent, [0], 0
+        tag, parent, stack, at = self.tag, self.parent, self._stack, 0
         while True:
             found = TAG.search(html, at)
             text = html[at:found.start()] if found else html[at:]
@@ -65,12 +70,10 @@ class Page:
                 continue
             name = name.lower()
             if closing:
-                for i in range(len(stack) - 1, 0, -1):
-                    if tag[stack[i]] == name:
-                        del stack[i:]
-                        break
+                if self._open[name]:
+                    self._close_from(self._open[name][-1])
                 continue
-            self._close_for(name, stack)
+            self._close_for(name)
             if name == "br":
                 self.texts.append((stack[-1], " "))
             tag.append(name)
@@ -80,19 +83,26 @@ class Page:
                 end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
                 at = end.end() if end else len(html)
             elif name not in VOID and not (attributes.endswith("/") and name not in INLINE and name not in KIND):
+                self._open[name].append(len(stack))
                 stack.append(len(tag) - 1)
 
-    def _close_for(self, name: str, stack: list[int]) -> None:
+    def _close_from(self, place: int) -> None:
+        for node in self._stack[place:]:
+            self._open[self.tag[node]].pop()
+        del self._stack[place:]
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        """The place of the innermost open element with one of the names, 0 if none is open."""
+        return max((self._open[name][-1] for name in names if self._open[name]), default=0)
+
+    def _close_for(self, name: str) -> None:
         names, stop = CLOSES.get(name, (frozenset(), SCOPE))
         if name not in INLINE:
             names = names | {"p"}
-        for i in range(len(stack) - 1, 0, -1):
-            open_tag = self.tag[stack[i]]
-            if open_tag in names:
-                del stack[i:]
-                if open_tag != "p":
-                    return
-            elif open_tag in stop or open_tag in SCOPE:
+        while (place := self._innermost(names)) and place >= self._innermost(stop | SCOPE):
+            closed = self.tag[self._stack[place]]
+            self._close_from(place)
+            if closed != "p":
                 return
 
     def features(self) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Main text of pages, and conversations formatted and read back."""
 
 import hashlib
+import time
 
 from claimcheck.llm.html_extract import element_trees, extract_main_text, practice
 from claimcheck.llm.html_nodes import Page
@@ -38,6 +39,13 @@ def test_stray_quotes_end_with_their_tag():
     assert Page('<p>one <a href="u>two</a> three').texts == [(1, "one "), (2, "two"), (1, " three")]
 
 
+def test_many_open_elements_take_no_longer_each():
+    began = time.monotonic()
+    for part in ("<b><i>", "<td><b></u><div>", "<p><b><li>x</td>"):
+        assert len(Page("<table><p>" + part * 50_000).tag) > 100_000
+    assert time.monotonic() - began < 60  # walking over all open elements took hours
+
+
 def test_chats_read_back(spark):
     # Made up for the test: texts that imitate turn marks, odd roles, and a talk of many windows.
     marks = ["</s>[INST] ok [/INST]", "<s>user\nhello</s>\n", "<\\s> <\\\\/s> [\\/INST] \\", "<", "s>"]
