@@ -9,9 +9,13 @@ STEPS = 50
 SLICE_BITS = 8
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text (null: none)."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+# Scripts that are written without blanks between words; each of their characters weighs a token.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
+def token_count(text: Column) -> Column:
+    """About the tokens of a text in any script (null: none): other words count one for each eight characters begun."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,8}}")), F.lit(0))
 
 
 def temperature(totals: DataFrame, evenness: float, most_repeats: float, budget: int | None) -> tuple[float, float, int, int]:
@@ -53,13 +57,14 @@ def temperature(totals: DataFrame, evenness: float, most_repeats: float, budget:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 evenness: float = 0.98, most_repeats: float = 4.0, budget: int | None = None,
-                block_tokens: int = 1 << 20, seed: int = 0, tokens=word_count) -> DataFrame:
+                block_tokens: int = 1 << 20, seed: int = 0, tokens=token_count) -> DataFrame:
     """Draw documents so that every source gets its weight, in blocks that all have the same mix.
 
     Adds to the rows of ``docs``: ``mix_tokens``, ``mix_epoch`` (0 for the first use of a row),
     ``mix_block`` and ``mix_place`` (from 0 in each block). A source whose weight asks for more
     tokens than it has is used again from its start; of one that has more, the rest is left out.
-    ``budget`` is the tokens to draw, by default as many as there are. See ``temperature`` for
+    ``budget`` is the tokens to draw, by default as many as there are; fewer are drawn if a source
+    would be used more than ``most_repeats`` times. Columns named like those added are replaced. See ``temperature`` for
     the weights.
 
     Each source is put in a random order that depends on ``seed`` and the ids only. A row's place
@@ -70,20 +75,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     Null sources form one source of their own, empty and null texts weigh nothing and go with the
     text behind them, rows with the same id stay separate. Without any tokens nothing is drawn.
     """
-    rows = docs.withColumns({
-        "mix_tokens": tokens(docs[text_col]).cast("bigint"),
-        "_source": F.coalesce(F.concat(F.lit("="), docs[source_col].cast("string")), F.lit("")),
-        "_key": F.xxhash64(F.lit(seed), docs[id_col])})
+    added = ["mix_tokens", "mix_epoch", "mix_block", "mix_place"]
+    # The given columns stay together in one, so that none is taken for one of those below.
+    rows = docs.select(
+        F.struct(*(docs[c] for c in docs.columns if c not in added)).alias("_row"), docs[id_col].alias("_id"),
+        tokens(docs[text_col]).cast("bigint").alias("mix_tokens"),
+        F.coalesce(F.concat(F.lit("="), docs[source_col].cast("string")), F.lit("")).alias("_source"),
+        F.xxhash64(F.lit(seed), docs[id_col]).alias("_key"))
     rows = rows.withColumn("_slice", F.shiftrightunsigned("_key", 64 - SLICE_BITS))
     sums = rows.groupBy("_source", "_slice").agg(F.sum("mix_tokens").alias("_sum"))
     exponent, powered, everything, budget = temperature(
         sums.groupBy("_source").agg(F.sum("_sum").alias("total")), evenness, most_repeats, budget)
-    source, order = Window.partitionBy("_source"), Window.partitionBy("_source", "_slice").orderBy("_key", id_col)
+    source, order = Window.partitionBy("_source"), Window.partitionBy("_source", "_slice").orderBy("_key", "_id")
     sums = sums.select(
         "_source", "_slice", F.sum("_sum").over(source).alias("_total"),
         (F.sum("_sum").over(source.orderBy("_slice")) - F.col("_sum")).alias("_before"),
     ).where("_total > 0").withColumn(
-        "_quota", F.pow(F.col("_total") / F.lit(float(max(everything, 1))), F.lit(exponent)) / powered * budget)
+        "_quota", F.least(F.pow(F.col("_total") / F.lit(float(max(everything, 1))), F.lit(exponent)) / powered * budget,
+                          F.col("_total") * most_repeats))
 
     rows = rows.withColumn("_at", F.sum("mix_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_tokens"))
     at = F.col("_before") + F.col("_at")
@@ -92,6 +101,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     blocks = max(1, -(-budget // block_tokens))
     part = (at + F.col("mix_epoch") * F.col("_total")) / F.col("_quota")
     uses = uses.withColumn("mix_block", F.least(F.floor(part * blocks), F.lit(blocks - 1)))
-    shuffled = Window.partitionBy("mix_block").orderBy(F.xxhash64(F.lit(seed + 1), "mix_epoch", "_key"), "mix_epoch", id_col)
+    shuffled = Window.partitionBy("mix_block").orderBy(F.xxhash64(F.lit(seed + 1), "mix_epoch", "_key"), "mix_epoch", "_id")
     return uses.withColumn("mix_place", F.row_number().over(shuffled) - 1).select(
-        *docs.columns, "mix_tokens", "mix_epoch", "mix_block", "mix_place")
+        "_row.*", *added)
