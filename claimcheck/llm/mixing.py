@@ -9,13 +9,9 @@ STEPS = 50
 SLICE_BITS = 8
 
 
-# Scripts that are written without blanks between words; each of their characters weighs a token.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-
-
 def token_count(text: Column) -> Column:
-    """About the tokens of a text in any script (null: none): other words count one for each eight characters begun."""
-    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,8}}")), F.lit(0))
+    """About the tokens of a text in any script (null: none): one for each four bytes begun."""
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)
 
 
 def temperature(totals: DataFrame, evenness: float, most_repeats: float, budget: int | None) -> tuple[float, float, int, int]:

@@ -273,8 +273,8 @@ def test_sources_reach_their_weights(spark):
 
 
 def test_mixing_keeps_its_limit_and_all_columns(spark):
-    rows = [(i, "w " * 20 if i % 2 else "漢字" * 10, "ab"[i % 2], f"x{i}", i) for i in range(200)]
+    rows = [(i, "w " * 30 if i % 2 else "漢字" * 10, "ab"[i % 2], f"x{i}", i) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _source string, _key bigint")
     drawn = mix_sources(docs, most_repeats=2.0, budget=40_000).collect()
     assert Counter(r.doc_id for r in drawn) == dict.fromkeys(range(200), 2)
-    assert all((r._source, r._key, r.mix_tokens) == (f"x{r.doc_id}", r.doc_id, 20) for r in drawn)
+    assert all((r._source, r._key, r.mix_tokens) == (f"x{r.doc_id}", r.doc_id, 15) for r in drawn)
