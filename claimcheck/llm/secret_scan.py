@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,22 @@ ALLOWED = (
     r"^([A-Za-z]+[-_/=+]+)+[A-Za-z]*[0-9]{0,6}$",  # words joined to a path, slug or name
     r"^[0-9]+([-_/=+]+[0-9]+)*[-_/=+]*[A-Za-z]{0,3}$",  # numbers, dates and dimensions
 )
-_SPANS = "array<struct<start:int,kind:int,stop:int>>"
+_SPANS = "array<struct<start:int,kind:int,stop:int,string:string>>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Join every value of an array with all before it, over distances that double: n * log(n) steps.
+
+    A fold that appends to an array would copy it for each value. ``join`` gets null for a missing value.
+    """
+    return _let(values, lambda every: F.aggregate(
+        F.sequence(F.lit(0), F.log2(F.greatest(F.size(every), F.lit(1)).cast("double")).cast("int")), every,
+        lambda acc, k: F.transform(acc, lambda x, i: join(x, F.get(acc, i - F.call_function("shiftleft", F.lit(1), k))))))
 
 
 def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
@@ -43,15 +59,27 @@ def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"),
                          (F.regexp_extract_all(text, regex, F.lit(group)) if group else whole).alias("secret"))
-    start = lambda acc, x: acc["at"] + F.length(x["gap"])
-    stop = lambda acc, x: start(acc, x) + F.coalesce(F.length(x["whole"]), F.lit(0))
-    span = lambda acc, x: F.array(F.struct(start(acc, x).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                                           stop(acc, x).alias("stop")))
-    return F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-        lambda acc, x: F.struct(stop(acc, x).alias("at"), F.when(
-            F.length(x["secret"]) >= least, F.concat(acc["spans"], span(acc, x))).otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
+    size = lambda x: F.coalesce(F.length(x["whole"]), F.lit(0))
+    span = lambda x: F.struct((x["stop"] - size(x["found"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+                              x["stop"].alias("stop"), x["found"]["whole"].alias("string"))
+    stops = lambda every: _running(F.transform(every, lambda x: F.length(x["gap"]) + size(x)),
+                                   lambda x, before: x + F.coalesce(before, F.lit(0)))
+    return _let(found, lambda every: F.transform(F.filter(
+        F.arrays_zip(every.alias("found"), stops(every).alias("stop")),
+        lambda x: F.length(x["found"]["secret"]) >= least), span))
+
+
+def _apart(spans: Column, others: Column, place: Callable[[Column], Column], free: Callable[[Column, Column], Column]) -> Column:
+    """The spans for which ``free(span, reach)`` holds, by one pass over both arrays in order.
+
+    ``reach`` is the furthest stop of all ``others`` that start before ``place(span)``, or 0.
+    """
+    entry = lambda at, other: lambda x: F.struct(at(x).alias("at"), F.lit(other).alias("other"), x.alias("span"))
+    merged = F.sort_array(F.concat(F.transform(others, entry(lambda x: x["start"], 1)), F.transform(spans, entry(place, 0))))
+    reach = lambda every: _running(F.transform(every, lambda x: x["other"] * x["span"]["stop"]), F.greatest)
+    return _let(merged, lambda every: F.transform(F.filter(
+        F.arrays_zip(every.alias("entry"), reach(every).alias("reach")),
+        lambda x: (x["entry"]["other"] == 0) & free(x["entry"]["span"], x["reach"])), lambda x: x["entry"]["span"]))
 
 
 def _bits(candidate: Column, window: int) -> Column:
@@ -115,19 +143,23 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.when(able, _spans("entropy", pattern, 0, WINDOW)).otherwise(none).alias(name) for name, pattern in (("strings", string), ("runs", run))))
 
     def random(span: Column) -> Column:
-        string = F.col("text").substr(span["start"] + 1, span["stop"] - span["start"])
+        string = span["string"]
         enough = F.lit(None).cast("double")
         for pattern, bits in reversed(classes):
             enough = F.when(string.rlike(pattern), F.lit(bits)).otherwise(enough)
         plain = ~string.rlike("[0-9]") | ~string.rlike("[A-Za-z]")
         for pattern in allowed:
             plain |= string.rlike(pattern)
-        covered = F.exists("known", lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
-        return F.when(plain | covered, F.lit(False)).otherwise(_bits(string, WINDOW) >= enough)
+        return F.when(plain, F.lit(False)).otherwise(_bits(string, WINDOW) >= enough)
 
+    # Spans that overlap no known one, then runs that lie in no string found.
+    for name in ("strings", "runs"):
+        rows = rows.withColumn(name, F.when(F.size(name) > 0, _apart(
+            F.col(name), F.col("known"), lambda s: s["stop"], lambda s, reach: reach <= s["start"])).otherwise(none))
     rows = rows.withColumn("strings", F.filter("strings", random))
-    alone = lambda run: ~F.exists("strings", lambda s: (s["start"] <= run["start"]) & (run["stop"] <= s["stop"]))
-    spans = F.array_sort(F.concat("known", "strings", F.filter(F.filter("runs", alone), random)))
+    rows = rows.withColumn("runs", F.when(F.size("runs") > 0, F.filter(_apart(
+        F.col("runs"), F.col("strings"), lambda s: s["start"] + 1, lambda s, reach: reach < s["stop"]), random)).otherwise(none))
+    spans = F.sort_array(F.concat("known", "strings", "runs"))
     names = F.array(*map(F.lit, KINDS))
     return rows.select(F.col("id").alias(id_col), F.transform(spans, lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"))).alias("secrets"))

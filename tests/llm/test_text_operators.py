@@ -121,6 +121,20 @@ def test_secrets_joined_to_names(spark):
     assert [[t[s.start:s.stop] for s in found[i].secrets] for i, t in enumerate(texts)] == list(texts.values())
 
 
+def test_secrets_in_a_list_of_many(spark):
+    # Made-up digests and tokens, one to a line.
+    digests = [hashlib.md5(b"%d" % i).hexdigest() for i in range(30_000)]
+    lines = [f"token={d}" if i % 3 == 0 else d for i, d in enumerate(digests)]
+    wanted, at = [], 0
+    for line in lines:
+        if len(line) > 32:
+            wanted.append(("assign", at, at + len(line)))
+        wanted.append(("hex", at + len(line) - 32, at + len(line)))
+        at += len(line) + 1
+    found = by_id(find_secrets(table(spark, ["\n".join(lines)])))
+    assert [tuple(s) for s in found[0].secrets] == wanted
+
+
 def test_similar_texts_are_grouped(spark):
     base, other, large = prose(6, 200), prose(7, 90), prose(69, 1500)
     texts = [*ODD_TEXTS, base, edited(base, 50), edited(edited(base, 50), 150), edited(edited(edited(base, 50), 150), 100), base.upper(),
