@@ -167,7 +167,8 @@ class SumOfSquares:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
-                   sequence: int = SEQUENCE, with_ids: bool = False, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+                   sequence: int = SEQUENCE, with_ids: bool = False, pieces_per_task: int = PIECES_PER_TASK,
+                   in_order: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``sequence`` tokens.
 
     Returns one row per piece of a document: the id, ``piece``, ``start`` (ids of the document
@@ -179,11 +180,14 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     task and longest first; each task packs its own with ``SumOfSquares``, so at most the last
     open sequences of each task are not full, however large the corpus.
 
+    With ``in_order`` every partition of ``docs`` is packed as it stands, for documents that were
+    stored in the order of training: neighbours stay near each other, at the cost of a few more
+    sequences. Nothing is shuffled then, and ``pieces_per_task`` has no effect.
+
     Null and empty texts are one piece holding the end id. Rows with the same id are packed
     separately. Other columns are ignored. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, id_col, text_col, tokenizer, sequence, with_ids).checkpoint()
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
+    pieces = token_pieces(docs, id_col, text_col, tokenizer, sequence, with_ids)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id bigint, `offset` bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,4 +197,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0]), pa.array(placed[:, 1])],
                                              names=[*batch.schema.names, "sequence_id", "offset"])
 
+    if in_order:
+        return pieces.mapInArrow(run, schema)
+    pieces = pieces.checkpoint()
+    tasks = max(1, -(-pieces.count() // pieces_per_task))
     return pieces.repartition(tasks).sortWithinPartitions(F.desc("length"), id_col, "piece").mapInArrow(run, schema)

@@ -31,13 +31,16 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources by their target weights; a document of a small source can be drawn again."""
-    return mix_sources(docs).select(docs.columns)
+    """Draw the sources by their target weights; a document of a small source can be drawn again.
+
+    The rows of a block are stored together and in their order, so packing finds the mix in every part of the table.
+    """
+    return mix_sources(docs).sortWithinPartitions("mix_block", "mix_place").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
-    return pack_documents(docs)
+    """Tokenise the documents and pack them into sequences in the order of the mix."""
+    return pack_documents(docs, in_order=True)
 
 
 STAGES = [
