@@ -18,7 +18,9 @@ SEQUENCE = 4096
 END_ID = 1
 PIECES_PER_TASK = 100_000
 TOKENIZER = "word_bpe_49k.json"
+SLICE_BYTES = 1 << 20  # text tokenised at once
 CACHED_WORDS = 4_000_000
+ENCODED_AT_ONCE = 1 << 13  # words; the tokenizer's results are far larger than their ids
 # Letters (ASCII, and Latin-1 by their second byte) and signs between which the tokenizer always
 # splits. The apostrophe and the signs of its special strings are left out: they can join letters.
 LETTER, LATIN, SIGN = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
@@ -67,9 +69,9 @@ class WordEncoder:
         if not len(new):
             return
         raw = data.tobytes()
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())],
-            add_special_tokens=False)]
+        texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())]
+        ids = [e.ids for i in range(0, len(texts), ENCODED_AT_ONCE) for e in self.tokenizer.encode_batch_fast(
+            texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         self.hash = np.insert(self.hash, at, new)
         self.start = np.insert(self.start, at, len(self.pool) + np.cumsum(size) - size)
@@ -109,7 +111,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str | N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 length = np.diff(bounds)
                 count = -(-length // sequence)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from claimcheck.llm.words import keys, repeated, slices, span_hashes, split_spans, text_bytes, windows, words
 
+SLICE_BYTES = 1 << 20  # text measured at once; its arrays take about forty times as much
 BASE_WORDS = 5
 # Largest share of a text's word characters that may lie in sequences of so many words found
 # more than once. Longer sequences repeat less by chance, so less of them is allowed. A notice
@@ -79,7 +80,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Null and empty texts have no words and fail. Repeated rows each get their own result. Other
     columns of ``docs`` are ignored, so their names cannot clash. No shuffle is needed: each text
-    is judged alone, in slices of a few megabytes.
+    is judged alone, in slices of about a megabyte.
     """
     kind = dict(docs.dtypes)[id_col]
     longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -89,7 +90,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = measure(part.column("text"), most_repeated, most_in_lines)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(found[c]) for c in [*longs, "base_failed", "kept", *shares])],
@@ -103,7 +104,7 @@ def without_repetitive(docs: DataFrame, text_col: str = "text", most_repeated: d
     """The rows of ``docs`` whose texts pass ``repetition_rules``, with all their columns and without a shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SLICE_BYTES):
                 yield part.filter(pa.array(measure(part.column(text_col), most_repeated, most_in_lines)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)
