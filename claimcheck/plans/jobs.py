@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.functions.times import utc
-from claimcheck.operators import checks, headers, tickets, truth, worklists
+from claimcheck.operators import checks, headers, items, tickets, truth, worklists
 from claimcheck.params import DEFAULT_AS_OF, AuditParams, request_window
 from claimcheck.plans.pipeline import AuditPipeline
 from claimcheck.sources.published import PublishedTables
@@ -171,6 +171,23 @@ def merged_claim_lines(spark: SparkSession, tables_dir: str, params: AuditParams
         "merged_key", "replaced_keys", "original_key", *ATTACH_COLUMNS)
 
 
+def claim_item_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claim line against the item master: unknown items, items of another style or vendor, barcodes of other items."""
+    p = pipeline(spark, tables_dir)
+    return items.claim_item_check(p.attach_lines, p.source.item_master())
+
+
+def overlapping_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tickets that claim largely the same products: one price change may have been requested twice."""
+    return items.overlapping_tickets(pipeline(spark, tables_dir).attach_lines)
+
+
+def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ticket price of every item held from when to when, and where worksheets contradict each other."""
+    source = TableSource(spark, tables_dir)
+    return items.item_price_history(source.price_worksheets(), source.price_worksheet_lines(), source.item_master())
+
+
 def file_intake_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: files, ready files, issue files and rate, lines and distinct products."""
     p = pipeline(spark, tables_dir)
