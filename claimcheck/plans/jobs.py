@@ -19,7 +19,7 @@ from claimcheck.params import DEFAULT_AS_OF, AuditParams, request_window
 from claimcheck.plans.pipeline import AuditPipeline
 from claimcheck.sources.published import PublishedTables
 from claimcheck.sources.storage import fingerprint, run_folder, write_once
-from claimcheck.sources.tables import TableSource
+from claimcheck.sources.tables import EarlierTables, TableSource
 from claimcheck.sources.ticket_archive import TicketArchive
 
 LINE_ID = ["fs_uk", "fs_ticketid", "source_file", "sheet_no", "row_no"]
@@ -399,6 +399,16 @@ def exploded_summary(spark: SparkSession, tables_dir: str, params: AuditParams |
     return pipeline(spark, tables_dir, params).exploded_summary
 
 
+def audit_changes(spark: SparkSession, tables_dir: str, params: AuditParams | None = None,
+                  cutoff: dt.datetime = dt.datetime(2026, 12, 15)) -> DataFrame:
+    """What changed since an audit at ``cutoff`` (UTC): checks newly passed or failed, tickets that came or went."""
+    now = pipeline(spark, tables_dir, params)
+    then = AuditPipeline(spark, EarlierTables(spark, tables_dir, cutoff), params)
+    # Workbooks are the same in both, so their claim lines are read once.
+    then.file_status, then.attach_lines = now.file_status, now.attach_lines
+    return worklists.verdict_changes(then.full_audit, now.full_audit)
+
+
 def correction_list(spark: SparkSession, tables_dir: str, params: AuditParams | None = None) -> DataFrame:
     """For every failed value check, what the ticket asks for and what the warehouse holds."""
     p = pipeline(spark, tables_dir, params)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimcheck.functions.times import utc
 from claimcheck.session import apply_runtime_conf
 from claimcheck.sources.schemas import SCHEMAS
 
@@ -51,3 +54,18 @@ class TableSource:
 
     def item_master(self) -> DataFrame:
         return self.read("item_master")
+
+
+class EarlierTables(TableSource):
+    """The tables as they were at a past moment: without tickets, worksheets and cost changes that arrived since."""
+
+    ARRIVAL = {"tickets": "fetched_at", "price_worksheets": "insert_ts", "cost_changes": "synced_at"}
+
+    def __init__(self, spark: SparkSession, base_dir: str, cutoff: dt.datetime):
+        super().__init__(spark, base_dir)
+        self.cutoff = cutoff
+
+    def read(self, name: str) -> DataFrame:
+        table = super().read(name)
+        arrival = self.ARRIVAL.get(name)
+        return table.where(F.col(arrival).cast("timestamp") < utc(self.cutoff)) if arrival else table

@@ -1,5 +1,6 @@
 """Work lists of an audit against plain Python over the rows they are built from."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.operators import legacy, worklists
+from claimcheck.plans import jobs
 from claimcheck.plans.pipeline import AuditPipeline
 
 
@@ -95,3 +97,19 @@ def test_wide_report_joins_the_parts_of_the_audit(run):
             assert row[f"summary_{name}"] == " | ".join(sorted(texts[ticket, name]))
     for r in lists.collect():
         assert rows[r.fs_ticketid].status_list == r.status_list
+
+
+def test_changes_between_built_audits(spark):
+    columns = ["fs_ticketid", *(f"pass_{c}" for c in config.CHECKS)]
+    audit = lambda failed: spark.createDataFrame([(t, *(c not in bad for c in config.CHECKS)) for t, bad in failed.items()], columns)
+    found = worklists.verdict_changes(audit({1: ["perc"], 2: [], 3: []}), audit({1: ["reg_price"], 2: [], 4: ["perc"]})).collect()
+    assert {tuple(r) for r in found if r.fs_ticketid < 3} == {(1, "perc", False, True, "fixed"), (1, "reg_price", True, False, "broken")}
+    assert {tuple(r) for r in found if r.fs_ticketid > 2} == {(3, c, True, None, "gone") for c in config.CHECKS} | {
+        (4, c, None, c != "perc", "new") for c in config.CHECKS}
+
+
+def test_changes_since_a_past_moment(spark, sf001, run):
+    assert jobs.audit_changes(spark, sf001, cutoff=dt.datetime(2100, 1, 1)).collect() == []
+    found = jobs.audit_changes(spark, sf001, cutoff=dt.datetime(1990, 1, 1)).collect()
+    assert {(r.fs_ticketid, r.change) for r in found} == {(r.fs_ticketid, "new") for r in run.full_audit.collect()}
+    assert len(found) == len(config.CHECKS) * len({r.fs_ticketid for r in found})
