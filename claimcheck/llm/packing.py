@@ -18,7 +18,7 @@ SEQUENCE = 4096
 END_ID = 1
 PIECES_PER_TASK = 100_000
 TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 1 << 20  # text tokenised at once
+SLICE_BYTES = 4 << 20  # text tokenised at once
 CACHED_WORDS = 4_000_000
 ENCODED_AT_ONCE = 1 << 13  # words; the tokenizer's results are far larger than their ids
 # Letters (ASCII, and Latin-1 by their second byte) and signs between which the tokenizer always
