@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from claimcheck import config
 from claimcheck.functions.numbers import round_half_even
+from claimcheck.operators.tickets import with_ticket_totals
+
+# A workbook can hold a large share of all lines, so its lines meet their ticket in so many parts.
+WORKBOOK_PARTS = 16
 
 
 def _text(col: Column) -> Column:
@@ -33,7 +37,7 @@ def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame)
         "source_file", "sheet_no", "row_no", "department_number", "manufacturer_number",
         "fashion_style_number", "static_skn", "upc", "self_prod_id2", "change_perc",
         "new_retail_price", "new_cost_price", "filled_cols")
-    joined = rows.join(line_cols, ["fs_ticketid", "_att"], "left").drop("_att")
+    joined = _with_lines(rows, line_cols, ["fs_ticketid", "_att"]).drop("_att")
 
     t = F.col("fs_price_change_type_cleaned")
     dept, mfg = F.col("department_number"), F.col("manufacturer_number")
@@ -50,20 +54,32 @@ def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame)
     ).withColumn("attach_perc_list", F.when(F.size("_percs") > 0, F.col("_percs"))).drop("_percs")
     per_vendor = joined.groupBy("fs_ticketid", "department_number", "manufacturer_number").agg(
         F.count_distinct(vendor_key).alias("fs_count_ws"))
-    out = _join_vendor(joined.join(per_ticket, "fs_ticketid", "left"), per_vendor)
+    out = _join_vendor(with_ticket_totals(joined, per_ticket), per_vendor)
     return out.withColumn(
         "change_perc2",
         F.coalesce(round_half_even(F.col("change_perc")), round_half_even(F.col("fs_percent_off2"))),
     )
 
 
+def _with_lines(rows: DataFrame, lines: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` left-joined to ``lines``, with the lines of one workbook dealt over several tasks.
+
+    Each row of a ticket goes to every part, where it meets the lines of that part.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(WORKBOOK_PARTS - 1)))
+    matched = rows.withColumn("_part", parts).join(
+        lines.withColumn("_part", F.pmod("row_no", F.lit(WORKBOOK_PARTS))), [*key, "_part"]).drop("_part")
+    empty = rows.join(lines.select(*key).distinct(), key, "left_anti")
+    return matched.unionByName(empty, allowMissingColumns=True)
+
+
 def _join_vendor(rows: DataFrame, per_vendor: DataFrame) -> DataFrame:
     pv = per_vendor.select(
         F.col("fs_ticketid").alias("_t"), F.col("department_number").alias("_d"),
         F.col("manufacturer_number").alias("_m"), "fs_count_ws")
     cond = ((rows["fs_ticketid"] == pv["_t"]) & rows["department_number"].eqNullSafe(pv["_d"])
             & rows["manufacturer_number"].eqNullSafe(pv["_m"]))
-    return rows.join(pv, cond, "left").drop("_t", "_d", "_m")
+    return rows.join(F.broadcast(pv), cond, "left").drop("_t", "_d", "_m")
 
 
 def claim_probe(cost: bool = False) -> Column:
@@ -94,7 +110,7 @@ def match_price(claims: DataFrame, price: DataFrame) -> DataFrame:
     joined = _price_pairs(claims, price)
     per_ticket = joined.groupBy("fs_ticketid").agg(
         F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"))
-    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
+    return with_ticket_totals(joined, per_ticket).withColumn(
         "sql_exists", F.col("sql_shape_orig") > 0).drop("_probe")
 
 
@@ -119,7 +135,7 @@ def match_cost(rows: DataFrame, cost: DataFrame) -> DataFrame:
     joined = _cost_pairs(rows, cost)
     per_ticket = joined.groupBy("fs_ticketid").agg(
         F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"))
-    return joined.join(per_ticket, "fs_ticketid", "left").withColumn(
+    return with_ticket_totals(joined, per_ticket).withColumn(
         "cs_sql_exists", F.col("cs_sql_shape_orig") > 0).drop("_cprobe")
 
 
@@ -152,5 +168,5 @@ def line_audit(claims: DataFrame, price: DataFrame, cost: DataFrame) -> DataFram
         F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"),
         F.count(F.lit(1)).alias("ticket_shape"),
     )
-    return full.join(per_ticket, "fs_ticketid", "left").withColumn(
+    return with_ticket_totals(full, per_ticket).withColumn(
         "sql_exists", F.col("sql_shape_orig") > 0).withColumn("cs_sql_exists", F.col("cs_sql_shape_orig") > 0)

@@ -195,6 +195,15 @@ def ticket_worksheet_bridge(projection: DataFrame, ticket_table: DataFrame) -> D
         F.length("worksheet") > 3)
 
 
+def with_ticket_totals(rows: DataFrame, totals: DataFrame, ticket: str = "fs_ticketid") -> DataFrame:
+    """``rows`` with the totals of their ticket, where ``totals`` has one short row per ticket.
+
+    The totals go to the rows: dealing the rows by ticket would put all lines of a very large
+    ticket into one task.
+    """
+    return rows.join(F.broadcast(totals), ticket, "left")
+
+
 def custom_fields_by_prefix(latest: DataFrame, prefix: str) -> DataFrame:
     """Every non-null custom field whose name starts with ``prefix``, with its 1-based position."""
     return latest.select("id", F.posexplode("custom_fields").alias("pos", "f")).where(

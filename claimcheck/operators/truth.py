@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimcheck.functions.numbers import round_half_even, scale_pct
 from claimcheck.functions.text import strip_ws
 from claimcheck.functions.times import utc
-from claimcheck.operators.tickets import LATEST_TICKETS_SQL, TICKET_PROJECTION_SQL
+from claimcheck.operators.tickets import LATEST_TICKETS_SQL, TICKET_PROJECTION_SQL, with_ticket_totals
 
 
 def _nan_text(col: Column) -> Column:
@@ -54,8 +54,8 @@ def price_truth(worksheets: DataFrame, lines: DataFrame, ws_set: DataFrame, brid
     per_vendor = paired.where(F.col("sql_ticketid").isNotNull()).groupBy(
         "sql_ticketid", "department_number", "manufacturer_number").agg(
         F.count_distinct("fashion_style_number").alias("sql_fhs_ws_count"))
-    out = paired.join(per_ticket, "sql_ticketid", "left").join(
-        per_vendor,
+    out = with_ticket_totals(paired, per_ticket, "sql_ticketid").join(
+        F.broadcast(per_vendor),
         (paired["sql_ticketid"] == per_vendor["sql_ticketid"])
         & paired["department_number"].eqNullSafe(per_vendor["department_number"])
         & paired["manufacturer_number"].eqNullSafe(per_vendor["manufacturer_number"]),
@@ -105,7 +105,7 @@ def cost_truth(changes: DataFrame, lines: DataFrame, items: DataFrame, ws_set: D
         F.count_distinct(product_text(F.col("fashion_style_no"), F.col("dept_no"), F.col("mfg_no"))).alias(
             "cs_sql_fhs_count"),
     )
-    out = paired.join(per_ticket, "cs_sql_ticketid", "left")
+    out = with_ticket_totals(paired, per_ticket, "cs_sql_ticketid")
     return out.select(
         "cs_sql_ticketid", "fs_uk", "cost_change",
         F.col("dept_no").alias("cs_dept_no"),
