@@ -1,5 +1,7 @@
 """Header column classifier: held-out accuracy and the shape of its suggestions."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from claimcheck.operators import classifier
@@ -59,3 +61,15 @@ def test_hand_built_workbooks(spark):
     out = {(r["file"], r["col_no"]): r for r in classifier.classify_unmapped_headers(df, synonyms).collect()}
     assert set(out) == {("att_3_12.xlsx", 1)}
     assert out[("att_3_12.xlsx", 1)]["predicted"] == "upc"
+
+
+def test_cells_are_not_shuffled_to_meet_their_header_row(spark, sf001):
+    source = TableSource(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as on tables too large for a chosen broadcast
+    try:
+        plan = classifier.column_features(source.sheet_cells(), source.header_synonyms())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"BroadcastHashJoin \[file#\d+, sheet_no#\d+\]", plan)
+    assert not re.search(r"SortMergeJoin \[file#\d+, sheet_no#\d+\]", plan)
