@@ -10,6 +10,8 @@ probe), so no bucket is ever paired all-against-all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,23 @@ from claimcheck.operators.tickets import with_ticket_totals
 # A workbook can hold a large share of all lines, so its lines meet their ticket in so many parts.
 WORKBOOK_PARTS = 16
 
+Store = Callable[[DataFrame, str], DataFrame]
+
+
+def _unstored(df: DataFrame, name: str) -> DataFrame:
+    return df
+
 
 def _text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("nan"))
 
 
-def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame) -> DataFrame:
+def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame, store: Store = _unstored) -> DataFrame:
     """Ticket rows of the audited types whose attachment is a ready file, with its lines
-    and per-ticket claim counts (attach_shape, attach_perc_list, fs_count, fs_count_ws)."""
+    and per-ticket claim counts (attach_shape, attach_perc_list, fs_count, fs_count_ws).
+
+    ``store`` keeps the joined rows, from which the counts are taken, so they are joined once.
+    """
     tickets = projection.where(F.col("fs_price_change_type_cleaned").isin(config.AUDITED_TYPES)).withColumn(
         "_att", F.col("url_last_part").try_cast("bigint"))
     ready = ready_files.select(F.col("ticket_id").alias("fs_ticketid"), F.col("attachment_id").alias("_att"))
@@ -37,7 +48,7 @@ def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame)
         "source_file", "sheet_no", "row_no", "department_number", "manufacturer_number",
         "fashion_style_number", "static_skn", "upc", "self_prod_id2", "change_perc",
         "new_retail_price", "new_cost_price", "filled_cols")
-    joined = _with_lines(rows, line_cols, ["fs_ticketid", "_att"]).drop("_att")
+    joined = store(_with_lines(rows, line_cols, ["fs_ticketid", "_att"]).drop("_att"), "claims")
 
     t = F.col("fs_price_change_type_cleaned")
     dept, mfg = F.col("department_number"), F.col("manufacturer_number")
@@ -54,7 +65,7 @@ def claim_rows(projection: DataFrame, ready_files: DataFrame, lines: DataFrame)
     ).withColumn("attach_perc_list", F.when(F.size("_percs") > 0, F.col("_percs"))).drop("_percs")
     per_vendor = joined.groupBy("fs_ticketid", "department_number", "manufacturer_number").agg(
         F.count_distinct(vendor_key).alias("fs_count_ws"))
-    out = _join_vendor(with_ticket_totals(joined, per_ticket), per_vendor)
+    out = _join_vendor(with_ticket_totals(joined, store(per_ticket, "claim_counts")), store(per_vendor, "vendor_counts"))
     return out.withColumn(
         "change_perc2",
         F.coalesce(round_half_even(F.col("change_perc")), round_half_even(F.col("fs_percent_off2"))),
@@ -94,6 +105,17 @@ def claim_probe(cost: bool = False) -> Column:
     return probe
 
 
+def _with_probe(rows: DataFrame) -> DataFrame:
+    """Claim rows with the columns that truth is joined on: ``_dept``, ``_mfg`` and ``_probe``.
+
+    A row that can match nothing gets its row number as probe, which no truth line answers to;
+    with null, all such rows of a vendor would meet in one task.
+    """
+    return rows.withColumns({
+        "_dept": F.col("department_number").try_cast("bigint"), "_mfg": F.col("manufacturer_number").try_cast("bigint"),
+        "_probe": F.coalesce(claim_probe(), F.col("row_no").cast("string"))})
+
+
 def truth_probes(style: Column, skn: Column) -> Column:
     """All probe keys a truth line answers to (style and skn as text, null skn 'nan')."""
     s, k = _text(style), _text(skn)
@@ -107,14 +129,14 @@ def truth_probes(style: Column, skn: Column) -> Column:
 
 def match_price(claims: DataFrame, price: DataFrame) -> DataFrame:
     """Claim rows left-joined to price truth: one row per matching pair, unmatched once."""
-    joined = _price_pairs(claims, price)
+    joined = _price_pairs(_with_probe(claims), price).drop("_probe")
     per_ticket = joined.groupBy("fs_ticketid").agg(
         F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"))
     return with_ticket_totals(joined, per_ticket).withColumn(
-        "sql_exists", F.col("sql_shape_orig") > 0).drop("_probe")
+        "sql_exists", F.col("sql_shape_orig") > 0)
 
 
-def _price_pairs(claims: DataFrame, price: DataFrame) -> DataFrame:
+def _price_pairs(probes: DataFrame, price: DataFrame) -> DataFrame:
     truth = price.select(
         F.col("sql_ticketid").alias("fs_ticketid"), "fs_uk",
         F.col("department_number").alias("_dept"), F.col("manufacturer_number").alias("_mfg"),
@@ -123,50 +145,46 @@ def _price_pairs(claims: DataFrame, price: DataFrame) -> DataFrame:
           and not c.startswith("sql_")],
         *[c for c in price.columns if c.startswith("sql_") and c != "sql_ticketid"],
     ).where(F.col("fs_ticketid").isNotNull())
-    probes = claims.withColumn("_probe", claim_probe()).withColumn(
-        "_dept", F.col("department_number").try_cast("bigint")).withColumn(
-        "_mfg", F.col("manufacturer_number").try_cast("bigint"))
     joined = probes.join(truth, ["fs_ticketid", "fs_uk", "_dept", "_mfg", "_probe"], "left")
     return joined.withColumn("sql_not_missing", F.col("sql_worksheet_no").isNotNull())
 
 
 def match_cost(rows: DataFrame, cost: DataFrame) -> DataFrame:
     """Rows left-joined to cost truth (only for tickets needing cost updates)."""
-    joined = _cost_pairs(rows, cost)
+    joined = _cost_pairs(_with_probe(rows), cost).drop("_probe")
     per_ticket = joined.groupBy("fs_ticketid").agg(
         F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"))
     return with_ticket_totals(joined, per_ticket).withColumn(
-        "cs_sql_exists", F.col("cs_sql_shape_orig") > 0).drop("_cprobe")
+        "cs_sql_exists", F.col("cs_sql_shape_orig") > 0)
 
 
-def _cost_pairs(rows: DataFrame, cost: DataFrame) -> DataFrame:
+def _cost_pairs(probes: DataFrame, cost: DataFrame) -> DataFrame:
+    """Probed rows with their cost truth. It is joined on the same columns as price truth, so rows
+    that come from that join stay where they are."""
     truth = cost.select(
-        F.col("cs_sql_ticketid").alias("fs_ticketid"), "fs_uk",
-        F.col("cs_dept_no").alias("_dept"), F.col("cs_mfg_no").alias("_mfg"),
-        F.explode(truth_probes(F.col("cs_fashion_style_no"), F.col("cs_item_id"))).alias("_cprobe"),
-        *[c for c in cost.columns if c not in ("cs_sql_ticketid", "fs_uk")],
-    ).where(F.col("fs_ticketid").isNotNull())
-    probes = rows.withColumn("_cprobe", claim_probe(cost=True))
-    if "_dept" not in rows.columns:
-        probes = probes.withColumn("_dept", F.col("department_number").try_cast("bigint")).withColumn(
-            "_mfg", F.col("manufacturer_number").try_cast("bigint"))
-    joined = probes.join(truth, ["fs_ticketid", "fs_uk", "_dept", "_mfg", "_cprobe"], "left")
-    return joined.withColumn("cs_sql_not_missing", F.col("cost_change").isNotNull()).drop("_cprobe")
+        F.col("cs_sql_ticketid").alias("_t"), F.col("fs_uk").alias("_u"), F.col("cs_dept_no").alias("_d"), F.col("cs_mfg_no").alias("_m"),
+        F.explode(truth_probes(F.col("cs_fashion_style_no"), F.col("cs_item_id"))).alias("_p"),
+        *[F.col(c) for c in cost.columns if c not in ("cs_sql_ticketid", "fs_uk")],
+    ).where(F.col("_t").isNotNull())
+    same = [F.col(a) == F.col(b) for a, b in
+            [("fs_ticketid", "_t"), ("fs_uk", "_u"), ("_dept", "_d"), ("_mfg", "_m"), ("_probe", "_p")]]
+    joined = probes.join(truth, [*same, F.col("fs_cost_updates_req_flag")], "left").drop("_t", "_u", "_d", "_m", "_p")
+    return joined.withColumn("cs_sql_not_missing", F.col("cost_change").isNotNull())
 
 
-def line_audit(claims: DataFrame, price: DataFrame, cost: DataFrame) -> DataFrame:
+def line_audit(claims: DataFrame, price: DataFrame, cost: DataFrame, store: Store = _unstored) -> DataFrame:
     """Every claim line with its price matches and, for each, its cost matches.
 
     The cost join multiplies price rows without dropping any, so the per-ticket largest
-    price and cost truth shapes and the row count all come from one grouped aggregate
-    over the joined rows (partial aggregation map-side), joined back once.
+    price and cost truth shapes and the row count all come from one grouped aggregate over the
+    joined rows. ``store`` keeps these rows, so they are joined once.
     """
-    pcw = _price_pairs(claims, price).drop("_probe")
-    full = _cost_pairs(pcw, cost).drop("_dept", "_mfg")
+    pairs = _cost_pairs(_price_pairs(_with_probe(claims), price), cost).drop("_dept", "_mfg", "_probe")
+    full = store(pairs, "line_audit")
     per_ticket = full.groupBy("fs_ticketid").agg(
         F.max(F.coalesce(F.col("sql_shape"), F.lit(0))).alias("sql_shape_orig"),
         F.max(F.coalesce(F.col("cs_sql_shape"), F.lit(0))).alias("cs_sql_shape_orig"),
         F.count(F.lit(1)).alias("ticket_shape"),
     )
-    return with_ticket_totals(full, per_ticket).withColumn(
+    return with_ticket_totals(full, store(per_ticket, "truth_shapes")).withColumn(
         "sql_exists", F.col("sql_shape_orig") > 0).withColumn("cs_sql_exists", F.col("cs_sql_shape_orig") > 0)

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every audit job relies on: UTC for all timestamp text, adaptive execution so
 # the optimiser can coalesce partitions, turn small joins into broadcasts after measuring
-# them and split skewed join partitions at run time.
+# them and split skewed join partitions at run time. Shuffle files go when their execution
+# ends; otherwise those of all stages of a run stay until the driver collects its garbage.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +15,7 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

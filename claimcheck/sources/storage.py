@@ -52,6 +52,12 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def fingerprint(spark: SparkSession, folder: str, *parameters: object) -> str:
     """A name for the files now in ``folder`` (path, size, time of change) and the given parameters."""
     root, fs = _hadoop_path(spark, folder)

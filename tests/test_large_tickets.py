@@ -36,3 +36,19 @@ def test_lines_of_one_workbook_meet_their_ticket_in_several_tasks(spark, shuffle
     plain = rows.join(lines, ["t", "a"], "left")
     assert tasks(out.where("row_no is not null")) > 1
     assert sorted(map(str, out.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
+def test_lines_that_match_no_cost_change_stay_dealt_over_tasks(spark, shuffled_joins):
+    lines = spark.range(1000).select(
+        F.lit(7).cast("bigint").alias("fs_ticketid"), F.lit("k").alias("fs_uk"), F.col("id").cast("int").alias("row_no"),
+        F.lit("regular / regular").alias("fs_price_change_type_cleaned"), (F.col("id") < 2).alias("fs_cost_updates_req_flag"),
+        F.lit("1").alias("department_number"), F.lit("2").alias("manufacturer_number"),
+        F.col("id").cast("string").alias("fashion_style_number"), F.lit("5").alias("static_skn"))
+    cost = spark.createDataFrame(
+        [(7, "k", 70001, 1, 2, n, 5, 3) for n in (0, 1, 2)],
+        "cs_sql_ticketid long, fs_uk string, cost_change long, cs_dept_no long, cs_mfg_no long, cs_fashion_style_no long, "
+        "cs_item_id long, cs_sql_shape long")
+    out = matching.match_cost(lines, cost)
+    assert tasks(out.where("cost_change is null")) > 1
+    assert out.count() == 1000
+    assert sorted(r.row_no for r in out.where("cs_sql_not_missing").collect()) == [0, 1]
