@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 
+from claimcheck.operators import headers
 from claimcheck.params import AuditParams, request_window
 from claimcheck.plans import jobs, report
+from claimcheck.sources.storage import list_dirs, run_folder
 
 AS_OF = dt.date(2027, 1, 1)
 
@@ -73,6 +75,16 @@ def test_runs_are_published_whole_or_not_at_all(spark, tables):
     assert counts["full_audit"] == jobs.full_audit(spark, tables, AuditParams(as_of=AS_OF, start=start, end=end)).count() > 0
 
 
+def test_published_runs_read_workbooks_once_and_leave_no_stages(spark, tables, monkeypatch):
+    stages, read, parse = run_folder(spark, "stages"), [], headers.normalize_claim_rows
+    monkeypatch.setattr(headers, "normalize_claim_rows", lambda rows: read.append(rows) or parse(rows))
+    before = list_dirs(spark, stages)
+    runs = [report.AuditRun("first", AS_OF), report.AuditRun("half", AS_OF, "first", False)]
+    rows = report.publish_audit_runs(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp"), runs, start_text="60").collect()
+    assert len(read) == 1 and {r.current_run for r in rows} == {"first"}
+    assert list_dirs(spark, stages) == before
+
+
 def test_upsert_merges_changed_runs_and_input(spark, tables):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     empty = AuditParams(start=dt.datetime(2030, 1, 1))
