@@ -17,6 +17,7 @@ from claimcheck.llm.packing import TOKENIZER, pack_documents
 from claimcheck.llm.repetition import repetition_rules, without_repetitive
 from claimcheck.llm.secret_scan import find_secrets
 from claimcheck.llm.substring_dedup import remove_repeats
+from claimcheck.sources.storage import list_dirs, run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "Ünï cödé 漢字 \U0001F600 text", "a\x00b \x0b c"]
@@ -244,6 +245,14 @@ def test_similar_lines_are_dropped(spark):
     assert dropped[8] == [1] and dropped[10] == [0]
 
 
+def test_similar_lines_leave_only_the_table_they_read(spark):
+    stages = run_folder(spark, "stages")
+    before = set(list_dirs(spark, stages))
+    assert duplicate_lines(table(spark, [prose(44, 30), edited(prose(44, 30), 3)])).count() == 2
+    new, = set(list_dirs(spark, stages)) - before
+    assert list_dirs(spark, f"{stages}/{new}") == ["placed"]
+
+
 def test_similar_long_lines_meet_past_others(spark):
     """A bucket of several megabytes whose middle line, by hash, is similar to neither of the others."""
     text = '7s*^}<?[l(o)j>]-@ie8n|b1/$ar{fq2&4,z%.hp!=_0vkdu5~6y9ct;wm:'
