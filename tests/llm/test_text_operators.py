@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimcheck.llm.exact_dedup import exact_duplicates
-from claimcheck.llm.line_dedup import duplicate_lines
+from claimcheck.llm.line_dedup import duplicate_lines, with_neighbour
 from claimcheck.llm.mixing import mix_sources
 from claimcheck.llm.ngram_join import Sketches, ngram_groups, prefix_places, sketch_of, within_reach
 from claimcheck.llm.packing import TOKENIZER, pack_documents
@@ -245,6 +246,14 @@ def test_similar_lines_are_dropped(spark):
     assert dropped[8] == [1] and dropped[10] == [0]
 
 
+def test_sketches_that_differ_in_the_highest_bit_are_near():
+    """Two lines of 100 shingles in a bucket of their own, whose sketches differ in two bits."""
+    columns = [[1, 2, 2, 3], [10, 20, 21, 30], [100] * 4, [104] * 4, [0, 0, 1 - 2 ** 63, 0], *[[0] * 4] * 7]
+    rows = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list("abcdefghijkl"))
+    near, = with_neighbour(iter([rows]), 80, 1 << 20)
+    assert near.column("line").to_pylist() == [10, 20, 21, 30]
+
+
 def test_similar_lines_leave_only_the_table_they_read(spark):
     stages = run_folder(spark, "stages")
     before = set(list_dirs(spark, stages))
