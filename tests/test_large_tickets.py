@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcheck.operators import matching, tickets
+from claimcheck.plans.pipeline import AuditPipeline
 
 
 @pytest.fixture
@@ -52,3 +53,17 @@ def test_lines_that_match_no_cost_change_stay_dealt_over_tasks(spark, shuffled_j
     assert tasks(out.where("cost_change is null")) > 1
     assert out.count() == 1000
     assert sorted(r.row_no for r in out.where("cs_sql_not_missing").collect()) == [0, 1]
+
+
+def test_tasks_read_no_more_of_a_larger_shuffle(spark, tmp_path):
+    """A shuffle is cut by its size, also into more parts than spark.sql.shuffle.partitions names."""
+    AuditPipeline(spark, str(tmp_path))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "64k")
+    try:
+        read = spark.range(400_000).groupBy(F.xxhash64("id")).count().select(F.spark_partition_id().alias("part")).distinct().count()
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert read > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
